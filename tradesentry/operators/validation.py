@@ -82,10 +82,15 @@ def valid_trades(trades: DataFrame) -> DataFrame:
     )
 
 
+def checked_trades(trades: DataFrame) -> DataFrame:
+    """Distinct stored trades, each with the array of rules it breaks (empty when valid)."""
+    checked = _distinct_with_id_rows(trades).withColumn("reasons", _reasons(F.col("_id_rows")))
+    return checked.select(*_STORED, "reasons")
+
+
 def invalid_trades(trades: DataFrame) -> DataFrame:
     """Distinct stored trades set aside by the integrity rules, with their reasons."""
-    checked = _distinct_with_id_rows(trades).withColumn("reasons", _reasons(F.col("_id_rows")))
-    return checked.where(F.size("reasons") > 0).select(*_STORED, "reasons")
+    return checked_trades(trades).where(F.size("reasons") > 0)
 
 
 def trade_value_mismatches(valid: DataFrame) -> DataFrame:

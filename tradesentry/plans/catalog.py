@@ -12,8 +12,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tradesentry.operators import analytics, logs, pnl, rules, validation
+from tradesentry import schema
+from tradesentry.operators import analytics, logs, pnl, rules, trade_files, validation
+from tradesentry.plans import load, report, risk
+from tradesentry.plans.storage import CommitTable
+from tradesentry.session import scratch_table
 from tradesentry.sources import tables
 
 DEFAULT_DAY = dt.date(2024, 1, 15)
@@ -194,3 +199,106 @@ def day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.day_coverage(
         _valid(spark, data_dir), _log_by_day(spark, data_dir), tables.read_pnl_report(spark, data_dir)
     )
+
+
+# Jobs that write tables. Each call writes into a new folder under the
+# session's shared working folder and returns what it wrote, read back.
+
+FEBRUARY = (dt.date(2024, 2, 1), dt.date(2024, 2, 29))
+
+
+def breach_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the stored breach log without rerun copies, as a new table version."""
+    table = CommitTable(spark, scratch_table(spark, "breach_log_dedup"), schema.BREACH_LOG)
+    table.commit(logs.breach_log_dedup(tables.read_breach_log(spark, data_dir)))
+    return table.read()
+
+
+def trades_validated_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_table(spark, "trades_validated")
+    load.write_validated_trades(spark, tables.read_trades(spark, data_dir), root)
+    return load.read_validated_trades(spark, root).select(*load.VALIDATED.fieldNames())
+
+
+def risk_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_table(spark, "breach_log")
+    risk.run_risk(spark, _valid(spark, data_dir), root)
+    return risk.read_breach_log(spark, root)
+
+
+def risk_run_day(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
+    root = scratch_table(spark, "breach_log")
+    risk.run_risk(spark, _valid(spark, data_dir), root, day, day)
+    return risk.read_breach_log(spark, root).where(F.col("trade_date") == F.lit(day))
+
+
+def risk_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill day by day, stopping after a few days, then resume to the end."""
+    root = scratch_table(spark, "backfill")
+    load.write_validated_trades(spark, tables.read_trades(spark, data_dir), f"{root}/trades")
+    valid = load.read_validated_trades(spark, f"{root}/trades")
+    risk.backfill_risk(spark, valid, f"{root}/breach_log", max_days=3)
+    risk.backfill_risk(spark, valid, f"{root}/breach_log")
+    return risk.read_breach_log(spark, f"{root}/breach_log")
+
+
+def breach_log_rerun(
+    spark: SparkSession, data_dir: str, first: dt.date = FEBRUARY[0], last: dt.date = FEBRUARY[1]
+) -> DataFrame:
+    root = scratch_table(spark, "breach_log_rerun")
+    valid = _valid(spark, data_dir)
+    risk.import_stored_log(spark, tables.read_breach_log(spark, data_dir), valid, root)
+    risk.rerun_breach_log(spark, valid, root, first, last)
+    return risk.dated_log_table(spark, root).read()
+
+
+def pnl_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_table(spark, "pnl_report")
+    run = report.run_report(
+        spark, _valid(spark, data_dir), tables.read_breach_log(spark, data_dir), f"{root}/table", f"{root}/csv"
+    )
+    return run.written
+
+
+def pnl_report_day(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
+    root = scratch_table(spark, "pnl_report")
+    run = report.run_report(
+        spark,
+        _valid(spark, data_dir),
+        tables.read_breach_log(spark, data_dir),
+        f"{root}/table",
+        f"{root}/csv",
+        day,
+        day,
+    )
+    return run.written
+
+
+def pnl_report_rerun(
+    spark: SparkSession, data_dir: str, first: dt.date = FEBRUARY[0], last: dt.date = FEBRUARY[1]
+) -> DataFrame:
+    root = scratch_table(spark, "pnl_report_rerun")
+    report.import_stored_report(spark, tables.read_pnl_report(spark, data_dir), root)
+    report.rerun_report(spark, _valid(spark, data_dir), tables.read_breach_log(spark, data_dir), root, first, last)
+    return report.serial_report_table(spark, root).read()
+
+
+def pnl_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_table(spark, "pnl_csv")
+    out = report.export_csv(_report(spark, data_dir), root)
+    return report.read_csv_export(spark, out)
+
+
+# Landed trade files.
+
+
+def trade_file_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = trade_files.parsed_lines(tables.read_trade_drops(spark, data_dir))
+    decided = trade_files.decide_files(lines, tables.read_trades(spark, data_dir))
+    return trade_files.file_violations(decided)
+
+
+def trade_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_table(spark, "trade_load")
+    load.load_trade_files(spark, tables.read_trade_drops(spark, data_dir), tables.read_trades(spark, data_dir), root)
+    return load.read_loaded_trades(spark, root).select(*load.LOADED_COLUMNS)
