@@ -9,14 +9,15 @@ or symbol is reduced before any shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradesentry import schema
-from tradesentry.functions.columns import is_buy, is_sell, money, side_value, signed_quantity
+from tradesentry.functions.columns import epoch_micros, is_buy, is_sell, money, side_value, signed_quantity
 from tradesentry.operators import rules
 from tradesentry.schema import DEFAULT_LIMITS, MONEY, RiskLimits
 from tradesentry.session import ensure_checkpoint_dir
@@ -243,3 +244,44 @@ def approx_distinct_traders(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("trade_count"),
         F.approx_count_distinct("trader_id", rsd).alias("traders_estimate"),
     )
+
+
+def intraday_position_peaks(valid: DataFrame, bucket: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """Per trade day, trader and symbol: the running net position farthest from flat, and when.
+
+    The position limit is tested at the close; this shows excursions unwound
+    before it. The running position at a time includes every trade up to
+    and at that time. It is a prefix sum computed in two levels so that no
+    task holds more than one bucket of one group: bucket totals are summed
+    in bucket order per group (a handful of rows), and each bucket's running
+    sum starts from that offset.
+    """
+    width = int(bucket.total_seconds() * 1_000_000)
+    key = list(rules.KEY)
+    at_time = valid.groupBy(*key, "timestamp").agg(F.sum(signed_quantity()).alias("_q")).withColumn(
+        "_b", F.floor(epoch_micros("timestamp") / F.lit(width))
+    )
+    totals = at_time.groupBy(*key, "_b").agg(F.sum("_q").alias("_bq"))
+    before = Window.partitionBy(*key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_bq").over(before), F.lit(0).cast("bigint")))
+    running = Window.partitionBy(*key, "_b").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, 0)
+    positions = at_time.join(offsets.select(*key, "_b", "_off"), key + ["_b"]).withColumn(
+        "_pos", F.col("_off") + F.sum("_q").over(running)
+    )
+    peak = F.max(
+        F.struct(
+            F.abs("_pos").alias("size"),
+            (-epoch_micros("timestamp")).alias("neg_t"),
+            F.col("_pos").alias("pos"),
+            F.col("timestamp").alias("ts"),
+        )
+    )
+    per_group = positions.groupBy(*key).agg(peak.alias("_p"), F.sum("_q").alias("close_position"))
+    counts = valid.groupBy(*key).agg(F.count(F.lit(1)).alias("trade_count"))
+    return per_group.join(counts, key).select(
+        *key,
+        F.col("_p.pos").alias("peak_position"),
+        F.col("_p.ts").alias("peak_time"),
+        "close_position",
+        "trade_count",
+    )

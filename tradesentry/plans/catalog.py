@@ -302,3 +302,16 @@ def trade_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_table(spark, "trade_load")
     load.load_trade_files(spark, tables.read_trade_drops(spark, data_dir), tables.read_trades(spark, data_dir), root)
     return load.read_loaded_trades(spark, root).select(*load.LOADED_COLUMNS)
+
+
+# Further reviews of positions and of the stored log.
+
+
+def intraday_position_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.intraday_position_peaks(_valid(spark, data_dir))
+
+
+def breach_log_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    valid = _valid(spark, data_dir)
+    log_by_day = pnl.breach_log_by_day(tables.read_breach_log(spark, data_dir), valid)
+    return logs.breach_log_drift(log_by_day, rules.all_breaches(valid))
