@@ -90,7 +90,7 @@ def run_report(
     )
     days = covered_days(spark, valid, first, last, column="report_date")
     commit_id = table.commit(rows, days)
-    written = table.read().join(days, "report_date", "left_semi")
+    written = table.data().where(F.col("commit_id") == F.lit(commit_id)).select(*STORED_REPORT.fieldNames())
     csv_dir = export_csv(written, csv_root) if csv_root else None
     return ReportRun(commit_id, written, pnl.top_pnl(written, top_k), csv_dir)
 

@@ -56,14 +56,10 @@ def covered_days(
     last: dt.date | None,
     column: str = "trade_date",
 ) -> DataFrame:
-    """Days a run covers: its range's days with trades, and every day of a closed range."""
-    days = in_range(valid, first, last).select(F.col("trade_date").alias(column)).distinct()
+    """Days a run covers: every day of a closed range, else the range's days with trades."""
     if first is not None and last is not None:
-        span = spark.range(1).select(
-            F.explode(F.sequence(F.lit(first), F.lit(last))).alias(column)
-        )
-        days = days.unionByName(span).distinct()
-    return days
+        return spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias(column))
+    return in_range(valid, first, last).select(F.col("trade_date").alias(column)).distinct()
 
 
 @dataclass
@@ -100,7 +96,7 @@ def run_risk(
     )
     days = covered_days(spark, valid, first, last)
     commit_id = table.commit(breaches, days)
-    written = table.read().join(days, "trade_date", "left_semi")
+    written = table.data().where(F.col("commit_id") == F.lit(commit_id))
     counts = _daily_counts(written, days)
     log.info("risk run %s committed days %s..%s", commit_id, first, last)
     return RunSummary(commit_id, counts)

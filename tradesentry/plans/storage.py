@@ -17,13 +17,14 @@ A run that stops before publishing leaves only unreferenced files, so a
 restart simply writes again under a new commit id. Old commits stay on disk
 as history; nothing is removed by the library.
 
-Commit records are written by Spark itself (one small JSON file per commit)
-and the set of key values per table is small (one per trade day), which is
-what the read path broadcasts.
+Commit records are written by Spark itself (one small JSON file per commit).
+A read resolves the visible commits once; their number is bounded by the
+table's key values (one per trade day) for replace tables.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -32,6 +33,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 COMMIT = "commit_id"
+# Largest visible-commit set read as a literal partition filter.
+LITERAL_LIMIT = 10_000
 
 
 def new_commit_id() -> str:
@@ -46,6 +49,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def _write_atomically(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Write ``text`` to ``folder/name`` through a hidden temporary file and a rename."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    Path = jvm.org.apache.hadoop.fs.Path
+    final = Path(f"{folder}/{name}")
+    fs = final.getFileSystem(conf)
+    fs.mkdirs(Path(folder))
+    temp = Path(f"{folder}/.{name}.{uuid.uuid4().hex}.tmp")
+    stream = fs.create(temp, False)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+    if not fs.rename(temp, final):
+        raise OSError(f"could not publish {final}")
+
+
 class CommitTable:
     """A Parquet table of ``schema`` under ``root`` with atomic commits.
 
@@ -97,7 +118,11 @@ class CommitTable:
         """Make a staged commit visible.
 
         ``records`` lists the key values the commit covers (and any extra
-        record fields); for whole-table commits it may be omitted.
+        record fields); for whole-table commits it may be omitted. The record
+        is metadata (one line per trade day or landed file): it is collected
+        and written from the driver as one JSON-lines file, first under a
+        hidden name and then renamed into place, so it appears whole or not
+        at all.
         """
         if records is None:
             records = self.spark.range(1).select()
@@ -108,7 +133,8 @@ class CommitTable:
                 for f in self.record_schema.fields
             ]
         )
-        out.coalesce(1).write.mode("append").json(self.commits_path)
+        lines = [json.dumps(r.asDict(), default=str) for r in out.collect()]
+        _write_atomically(self.spark, self.commits_path, f"{commit_id}.json", "\n".join(lines) + "\n")
 
     def commit(self, rows: DataFrame, records: DataFrame | None = None) -> str:
         commit_id = self.stage(rows)
@@ -145,15 +171,44 @@ class CommitTable:
         return commits.groupBy(self.key).agg(F.max(COMMIT).alias(COMMIT))
 
     def read(self) -> DataFrame:
-        """The committed rows, in ``schema``'s columns."""
+        """The committed rows as of now, in ``schema``'s columns.
+
+        The visible commits are resolved when ``read`` is called (a snapshot):
+        commits published later do not change the returned DataFrame. The
+        resolved set has one entry per key value (trade day) or per commit;
+        up to ``LITERAL_LIMIT`` entries it becomes a partition filter, so
+        the scan lists only the visible folders; beyond that it is joined.
+        """
         data = self._data()
-        # One row per key value (trade day) or per commit: a calendar-bounded set.
-        winners = F.broadcast(self.visible_commits())
-        cond = data[COMMIT] == winners[COMMIT]
-        if self.mode == "replace" and self.key is not None:
-            cond = cond & data[self.key].eqNullSafe(winners[self.key])
-        visible = data.join(winners, cond, "left_semi")
-        return visible.select(*[f.name for f in self.schema.fields])
+        visible = self.visible_commits()
+        entries = visible.limit(LITERAL_LIMIT + 1).collect()
+        if len(entries) <= LITERAL_LIMIT:
+            keep = self._partition_filter(entries)
+            rows = data.where(keep) if keep is not None else data.limit(0)
+        else:
+            cond = data[COMMIT] == visible[COMMIT]
+            if self.mode == "replace" and self.key is not None:
+                cond = cond & data[self.key].eqNullSafe(visible[self.key])
+            rows = data.join(visible, cond, "left_semi")
+        return rows.select(*[f.name for f in self.schema.fields])
+
+    def _partition_filter(self, entries) -> F.Column | None:
+        if not entries:
+            return None
+        if self.mode == "append" or self.key is None:
+            return F.col(COMMIT).isin([e[COMMIT] for e in entries])
+        by_commit: dict[str, list] = {}
+        for e in entries:
+            by_commit.setdefault(e[COMMIT], []).append(e[self.key])
+        test = None
+        for commit_id, keys in by_commit.items():
+            values = [k for k in keys if k is not None]
+            on_key = F.col(self.key).isin(values) if values else F.lit(False)
+            if len(values) < len(keys):
+                on_key = on_key | F.col(self.key).isNull()
+            part = (F.col(COMMIT) == F.lit(commit_id)) & on_key
+            test = part if test is None else test | part
+        return test
 
     def covered_keys(self) -> DataFrame:
         """Key values that some published commit covers."""
