@@ -6,11 +6,14 @@ Every file and line here is made up for the tests, including the faulty ones.
 import datetime as dt
 import os
 import re
-from decimal import Decimal, InvalidOperation
+from decimal import Decimal
+
+import pytest
 
 from tradesentry import schema
 from tradesentry.operators import trade_files
 from tradesentry.plans import load
+from tradesentry.sources import tables
 from tradesentry.sources.landed import read_landed_files
 
 T0 = dt.datetime(2024, 1, 5, 18, 0)
@@ -171,3 +174,17 @@ def test_landed_csv_files_are_read_with_line_numbers(spark, scratch):
     assert [r.line_no for r in got] == [2, 3]
     assert got[0].symbol == " AAA " and got[0].trade_value is None
     assert got[1].symbol == "A,B" and got[1].source_file.endswith("desk-01.csv")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_given_landed_lines_are_decided_as_one_file_at_a_time_would(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    drops = tables.read_trade_drops(spark, data_dir)
+    trades = tables.read_trades(spark, data_dir)
+    stored = {r.trade_id for r in trades.select("trade_id").collect()}
+    status, faults = brute_force([tuple(r) for r in drops.collect()], stored)
+    decided = trade_files.decide_files(trade_files.parsed_lines(drops), trades)
+    got_status = {r.source_file: r.status for r in decided.select("source_file", "status").distinct().collect()}
+    assert got_status == status
+    got = {(r.source_file, r.line_no, r.reason) for r in trade_files.file_violations(decided).collect()}
+    assert got == {(f, n, reason) for (f, n), reasons in faults.items() for reason in reasons}
