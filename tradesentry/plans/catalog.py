@@ -222,13 +222,13 @@ def trades_validated_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_run(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_table(spark, "breach_log")
-    risk.run_risk(spark, _valid(spark, data_dir), root)
+    risk.log_counts(risk.run_risk(spark, _valid(spark, data_dir), root))
     return risk.read_breach_log(spark, root)
 
 
 def risk_run_day(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
     root = scratch_table(spark, "breach_log")
-    risk.run_risk(spark, _valid(spark, data_dir), root, day, day)
+    risk.log_counts(risk.run_risk(spark, _valid(spark, data_dir), root, day, day))
     return risk.read_breach_log(spark, root).where(F.col("trade_date") == F.lit(day))
 
 
@@ -271,6 +271,7 @@ def pnl_report_day(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_DA
         day,
         day,
     )
+    report.log_top(run)
     return run.written
 
 

@@ -10,6 +10,7 @@ neither reloads nor rejects a file twice.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -22,6 +23,8 @@ from tradesentry.functions.columns import trade_date
 from tradesentry.operators import trade_files, validation
 from tradesentry.plans.storage import CommitTable
 
+log = logging.getLogger(__name__)
+
 VALIDATED = StructType([StructField("trade_date", schema.DateType())] + list(schema.TRADES.fields))
 SET_ASIDE = StructType(list(schema.TRADES.fields) + [StructField("reasons", ArrayType(StringType()))])
 
@@ -86,7 +89,9 @@ def write_validated_trades(spark: SparkSession, trades: DataFrame, root: str) ->
         aside = checked.where(F.size("reasons") > 0).select(*[f.name for f in SET_ASIDE.fields])
         aside = aside.observe(seen_aside, F.count(F.lit(1)).alias("rows"))
         set_aside_table(spark, root).commit(aside)
-        return WriteCounts(seen_valid.get["rows"], seen_aside.get["rows"])
+        counts = WriteCounts(seen_valid.get["rows"], seen_aside.get["rows"])
+        log.info("validated trades: %d written, %d set aside", counts.valid_rows, counts.set_aside_rows)
+        return counts
     finally:
         checked.unpersist()
 
@@ -144,6 +149,7 @@ def load_trade_files(spark: SparkSession, drops: DataFrame, stored_trades: DataF
     # Quarantined lines share the load's commit id and become visible with it.
     quarantine_table(spark, root).stage(trade_files.rejected_lines(decided), commit_id)
     table.publish(commit_id, decided.select("source_file", "status").distinct())
+    log.info("load %s: %d lines read, %d accepted, %d rejected", commit_id, counts["read"], counts["accepted"], counts["rejected"])
     return LoadResult(commit_id, counts["read"], counts["accepted"], counts["rejected"], decided)
 
 

@@ -14,12 +14,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import logging
+
 from tradesentry import schema
 from tradesentry.operators import pnl
 from tradesentry.plans.risk import covered_days, in_range
 from tradesentry.plans.storage import CommitTable
 from tradesentry.schema import CSV_COLUMNS
 
+log = logging.getLogger(__name__)
+
 STORED_REPORT = schema.StructType(
     [
         schema.StructField("report_date", schema.DateType()),
@@ -95,6 +99,19 @@ def run_report(
     return ReportRun(commit_id, written, pnl.top_pnl(written, top_k), csv_dir)
 
 
+def log_top(run: ReportRun) -> list[tuple]:
+    """Log, and return, the top rows per report day (at most k rows per day are collected)."""
+    rows = [
+        tuple(r)
+        for r in run.top.select("report_date", "rank", "trader_id", "symbol", "net_pnl_text", "trade_count", "breach_count")
+        .orderBy("report_date", "rank")
+        .collect()
+    ]
+    for day, rank, trader, symbol, amount, trades, breaches in rows:
+        log.info("%s %2d  %-10s %-12s %18s %8d %8d", day, rank, trader, symbol, amount, trades, breaches)
+    return rows
+
+
 def export_csv(report: DataFrame, csv_root: str) -> str:
     """Write one folder per report day, each with one CSV file and a header line.
 

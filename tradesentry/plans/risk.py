@@ -102,6 +102,19 @@ def run_risk(
     return RunSummary(commit_id, counts)
 
 
+def log_counts(summary: RunSummary) -> list[tuple]:
+    """Log, and return, the run's breaches per rule and in total for each covered day.
+
+    One row per covered trade day is collected: bounded by the calendar.
+    """
+    rows = [tuple(r) for r in summary.counts.orderBy("trade_date").collect()]
+    for day, position, exposure, frequency, total in rows:
+        log.info(
+            "%s  position %d  exposure %d  frequency %d  total %d", day, position, exposure, frequency, total
+        )
+    return rows
+
+
 def read_breach_log(spark: SparkSession, log_root: str) -> DataFrame:
     return breach_log_table(spark, log_root).read()
 
