@@ -168,18 +168,40 @@ def breach_counts_by_type(breaches: DataFrame, *keys: str) -> DataFrame:
 
 
 def breach_summary(valid: DataFrame, limits: RiskLimits = DEFAULT_LIMITS) -> DataFrame:
-    """Breaches per rule and in total for every trade day with trades, zeros included."""
-    days = valid.groupBy("trade_date").agg(F.count(F.lit(1)).alias("trade_count"))
-    per_day = breach_counts_by_type(all_breaches(valid, limits), "trade_date")
-    joined = days.join(per_day, "trade_date", "left")
+    """Breaches per rule and in total for every trade day with trades, zeros included.
+
+    The counts equal counting ``all_breaches`` by day and rule, but come
+    from the rules' measures instead of the breach rows: one aggregate per
+    (day, trader, symbol) gives the net positions, the over-cap trades and
+    the trade count, and the frequency peaks give one flag per trader-day.
+    """
+    cap = money(limits.exposure_cap)
+    per_key = valid.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(signed_quantity()).alias("_net"),
+        F.count_if(F.col("trade_value") > cap).alias("_over_cap"),
+    )
+    per_day = per_key.groupBy("trade_date").agg(
+        F.sum("_n").alias("trade_count"),
+        F.count_if(F.abs("_net") > F.lit(limits.position_limit)).alias("position_breaches"),
+        F.sum("_over_cap").alias("exposure_breaches"),
+    )
+    frequency = (
+        peak_trade_frequency(valid, limits)
+        .groupBy("trade_date")
+        .agg(F.count_if(F.col("peak_count") > F.lit(limits.frequency_limit)).alias("frequency_breaches"))
+    )
+    joined = per_day.join(frequency, "trade_date", "left")
     z = F.lit(0).cast("bigint")
     return joined.select(
         "trade_date",
         "trade_count",
-        F.coalesce("position_breaches", z).alias("position_breaches"),
-        F.coalesce("exposure_breaches", z).alias("exposure_breaches"),
-        F.coalesce("frequency_breaches", z).alias("frequency_breaches"),
-        F.coalesce("breaches", z).alias("total_breaches"),
+        F.col("position_breaches").cast("bigint").alias("position_breaches"),
+        F.col("exposure_breaches").cast("bigint").alias("exposure_breaches"),
+        F.coalesce(F.col("frequency_breaches"), z).alias("frequency_breaches"),
+        (
+            F.col("position_breaches") + F.col("exposure_breaches") + F.coalesce(F.col("frequency_breaches"), z)
+        ).cast("bigint").alias("total_breaches"),
     )
 
 
