@@ -102,26 +102,13 @@ DEFAULT_CAP_GRID = (1_000_000, 2_500_000, 5_000_000, 10_000_000, 20_000_000)
 DEFAULT_FREQUENCY_GRID = (5, 10, 15, 20, 30)
 
 
-def _grid_counts(measured: DataFrame, value, breach_type: str, grid) -> DataFrame:
-    """Rows over each limit of ``grid`` and the days holding at least one, in two aggregates.
-
-    First per day (one count per limit and the day's largest value), then
-    over the few day rows; a day has a breach under a limit exactly when its
-    largest value exceeds it.
-    """
-    per_day = measured.groupBy("trade_date").agg(
-        F.max(value).alias("_day_max"),
-        *[F.count_if(value > F.lit(g)).alias(f"_n{i}") for i, g in enumerate(grid)],
-    )
-    totals = per_day.agg(
-        *[F.sum(f"_n{i}").alias(f"_n{i}") for i in range(len(grid))],
-        *[F.count_if(F.col("_day_max") > F.lit(g)).alias(f"_d{i}") for i, g in enumerate(grid)],
-    )
+def _grid_rows(totals: DataFrame, breach_type: str, grid, prefix: str) -> DataFrame:
+    """One row per grid value from a one-row frame of ``<prefix>n<i>`` and ``<prefix>d<i>`` counts."""
     entries = [
         F.struct(
             money(g).alias("limit_value"),
-            F.coalesce(F.col(f"_n{i}"), F.lit(0)).cast("bigint").alias("breaches"),
-            F.col(f"_d{i}").cast("bigint").alias("breach_days"),
+            F.coalesce(F.col(f"{prefix}n{i}"), F.lit(0)).cast("bigint").alias("breaches"),
+            F.coalesce(F.col(f"{prefix}d{i}"), F.lit(0)).cast("bigint").alias("breach_days"),
         )
         for i, g in enumerate(grid)
     ]
@@ -130,6 +117,14 @@ def _grid_counts(measured: DataFrame, value, breach_type: str, grid) -> DataFram
     )
 
 
+def _over_days(day_rows: DataFrame, counts: str, day_max: str, grid, prefix: str) -> DataFrame:
+    """Fold per-day counts over the days: breaches add up; a day counts when its maximum exceeds."""
+    return day_rows.agg(
+        *[F.sum(f"{counts}{i}").alias(f"{prefix}n{i}") for i in range(len(grid))],
+        *[F.count_if(F.col(day_max) > F.lit(g)).alias(f"{prefix}d{i}") for i, g in enumerate(grid)],
+    )
+
+
 def limit_sensitivity(
     valid: DataFrame,
     position_limits=DEFAULT_POSITION_GRID,
@@ -139,17 +134,42 @@ def limit_sensitivity(
 ) -> DataFrame:
     """Breach counts and breach days per rule under each alternative limit.
 
-    Each rule's measure is computed once (net positions, trade values,
-    frequency peaks) and every grid value is a conditional count over it.
+    Each rule's measure is computed once and every grid value is a
+    conditional count over it. Positions and single-trade values come from
+    one aggregate per (day, trader, symbol), folded per day; frequency peaks
+    from the rolling counts. A day has a breach under a limit exactly when
+    its largest measure exceeds it, so breach days need no distinct count.
     """
-    positions = rules.net_positions(valid).withColumn("_m", F.abs("net_position"))
-    peaks = rules.peak_trade_frequency(valid, limits).withColumn("_m", F.col("peak_count"))
-    values = valid.select("trade_date", F.col("trade_value").alias("_m"))
-    cap_grid = [Decimal(str(c)) for c in exposure_caps]
+    caps = [Decimal(str(c)) for c in exposure_caps]
+    value = F.col("trade_value")
+    per_key = valid.groupBy(*rules.KEY).agg(
+        F.sum(signed_quantity()).alias("_net"),
+        F.max(value).alias("_vmax"),
+        *[F.count_if(value > money(c)).alias(f"_e{i}") for i, c in enumerate(caps)],
+    )
+    net = F.abs(F.col("_net"))
+    per_day = per_key.groupBy("trade_date").agg(
+        F.max(net).alias("_pmax"),
+        *[F.count_if(net > F.lit(g)).alias(f"_p{i}") for i, g in enumerate(position_limits)],
+        F.max("_vmax").alias("_emax"),
+        *[F.sum(f"_e{i}").alias(f"_e{i}") for i in range(len(caps))],
+    )
+    peak = F.col("peak_count")
+    peaks_per_day = (
+        rules.peak_trade_frequency(valid, limits)
+        .groupBy("trade_date")
+        .agg(
+            F.max(peak).alias("_fmax"),
+            *[F.count_if(peak > F.lit(g)).alias(f"_f{i}") for i, g in enumerate(frequency_limits)],
+        )
+    )
+    positions = _over_days(per_day, "_p", "_pmax", position_limits, "p")
+    exposures = _over_days(per_day, "_e", "_emax", [money(c) for c in caps], "e")
+    frequencies = _over_days(peaks_per_day, "_f", "_fmax", frequency_limits, "f")
     return (
-        _grid_counts(positions, F.col("_m"), schema.POSITION_LIMIT, position_limits)
-        .unionByName(_grid_counts(values, F.col("_m"), schema.EXPOSURE_CAP, cap_grid))
-        .unionByName(_grid_counts(peaks, F.col("_m"), schema.TRADE_FREQUENCY, frequency_limits))
+        _grid_rows(positions, schema.POSITION_LIMIT, position_limits, "p")
+        .unionByName(_grid_rows(exposures, schema.EXPOSURE_CAP, caps, "e"))
+        .unionByName(_grid_rows(frequencies, schema.TRADE_FREQUENCY, frequency_limits, "f"))
     )
 
 
