@@ -57,3 +57,20 @@ def test_stream_restart_skips_processed_files(spark, scratch):
     _land(spark, f"{scratch}/landing2", [])
     again = jobs.exposure_alerts(spark, landing, f"{scratch}/state", files_per_batch=1).count()
     assert first == again
+
+
+def test_rows_cross_the_keyed_state_exactly(spark):
+    from pyspark.sql import functions as F
+
+    from tradesentry.streaming.incremental import JSON_OPTIONS, untag
+
+    # Made-up rows with microseconds, nulls and the largest stored value.
+    rows = [
+        ("a", "S", "T", "BUY", None, Decimal("1.05"), Decimal("99999999999999.99"),
+         dt.datetime(2024, 1, 1, 23, 59, 59, 999999), dt.datetime(2024, 1, 2, 0, 0, 0, 1)),
+        ("b", None, "T", "SELL", -5, None, None, None, dt.datetime(2024, 1, 2)),
+    ]
+    df = spark.createDataFrame(rows, schema.TRADES)
+    tagged = df.select("trade_id", F.to_json(F.struct(*df.columns), JSON_OPTIONS).alias("row_json"))
+    back = untag(tagged).drop("trade_date")
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)

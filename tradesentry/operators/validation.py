@@ -82,6 +82,18 @@ def valid_trades(trades: DataFrame) -> DataFrame:
     )
 
 
+def valid_trades_excluding(trades: DataFrame, repeated_ids: DataFrame) -> DataFrame:
+    """Valid trades of ``trades`` when the ids held by more than one distinct row are known.
+
+    ``repeated_ids`` lists every such ``trade_id`` (also across rows outside
+    ``trades``); this avoids reading all rows that share ids with ``trades``,
+    which is what a stream that tracks ids in its state provides.
+    """
+    distinct = trades.select(*_STORED).distinct()
+    unique = distinct.join(repeated_ids.select("trade_id").distinct(), "trade_id", "left_anti")
+    return unique.where(_is_valid(F.lit(1))).select(trade_date().alias("trade_date"), *_STORED)
+
+
 def checked_trades(trades: DataFrame) -> DataFrame:
     """Distinct stored trades, each with the array of rules it breaks (empty when valid)."""
     checked = _distinct_with_id_rows(trades).withColumn("reasons", _reasons(F.col("_id_rows")))
