@@ -110,8 +110,14 @@ def _with_id_reasons(lines: DataFrame, stored_ids: DataFrame) -> DataFrame:
         .groupBy("source_file", "trade_id")
         .agg(F.count(F.lit(1)).alias("_in_file"))
     )
-    stored = stored_ids.where(F.col("trade_id").isNotNull()).select("trade_id").distinct().withColumn(
-        "_stored", F.lit(True)
+    # Only stored ids that occur on a line matter: the lines' ids are few, so
+    # the stored side is scanned and filtered, never shuffled whole.
+    line_ids = lines.where(has_id).select("trade_id").distinct()
+    stored = (
+        stored_ids.select("trade_id")
+        .join(line_ids, "trade_id", "left_semi")
+        .distinct()
+        .withColumn("_stored", F.lit(True))
     )
     marked = lines.join(per_file, ["source_file", "trade_id"], "left").join(stored, "trade_id", "left")
     dup = has_id & ((F.col("_in_file") > 1) | F.col("_stored").isNotNull())
