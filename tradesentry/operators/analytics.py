@@ -102,27 +102,24 @@ DEFAULT_CAP_GRID = (1_000_000, 2_500_000, 5_000_000, 10_000_000, 20_000_000)
 DEFAULT_FREQUENCY_GRID = (5, 10, 15, 20, 30)
 
 
-def _grid_rows(totals: DataFrame, breach_type: str, grid, prefix: str) -> DataFrame:
-    """One row per grid value from a one-row frame of ``<prefix>n<i>`` and ``<prefix>d<i>`` counts."""
-    entries = [
+def _grid_entries(breach_type: str, grid, prefix: str) -> list:
+    """One struct per grid value, from the ``<prefix>n<i>`` and ``<prefix>d<i>`` totals."""
+    return [
         F.struct(
+            F.lit(breach_type).alias("breach_type"),
             money(g).alias("limit_value"),
             F.coalesce(F.col(f"{prefix}n{i}"), F.lit(0)).cast("bigint").alias("breaches"),
             F.coalesce(F.col(f"{prefix}d{i}"), F.lit(0)).cast("bigint").alias("breach_days"),
         )
         for i, g in enumerate(grid)
     ]
-    return totals.select(F.explode(F.array(*entries)).alias("e")).select(
-        F.lit(breach_type).alias("breach_type"), "e.limit_value", "e.breaches", "e.breach_days"
-    )
 
 
-def _over_days(day_rows: DataFrame, counts: str, day_max: str, grid, prefix: str) -> DataFrame:
-    """Fold per-day counts over the days: breaches add up; a day counts when its maximum exceeds."""
-    return day_rows.agg(
-        *[F.sum(f"{counts}{i}").alias(f"{prefix}n{i}") for i in range(len(grid))],
-        *[F.count_if(F.col(day_max) > F.lit(g)).alias(f"{prefix}d{i}") for i, g in enumerate(grid)],
-    )
+def _over_days(counts: str, day_max: str, grid, prefix: str) -> list:
+    """Folds of per-day counts over the days: breaches add up; a day counts when its maximum exceeds."""
+    return [F.sum(f"{counts}{i}").alias(f"{prefix}n{i}") for i in range(len(grid))] + [
+        F.count_if(F.col(day_max) > F.lit(g)).alias(f"{prefix}d{i}") for i, g in enumerate(grid)
+    ]
 
 
 def limit_sensitivity(
@@ -137,7 +134,9 @@ def limit_sensitivity(
     Each rule's measure is computed once and every grid value is a
     conditional count over it. Positions and single-trade values come from
     one aggregate per (day, trader, symbol), folded per day; frequency peaks
-    from the rolling counts. A day has a breach under a limit exactly when
+    from the rolling counts, folded per day. The two per-day frames (one row
+    per trade day) are joined and folded once more into one row, which
+    yields every output row. A day has a breach under a limit exactly when
     its largest measure exceeds it, so breach days need no distinct count.
     """
     caps = [Decimal(str(c)) for c in exposure_caps]
@@ -163,14 +162,18 @@ def limit_sensitivity(
             *[F.count_if(peak > F.lit(g)).alias(f"_f{i}") for i, g in enumerate(frequency_limits)],
         )
     )
-    positions = _over_days(per_day, "_p", "_pmax", position_limits, "p")
-    exposures = _over_days(per_day, "_e", "_emax", [money(c) for c in caps], "e")
-    frequencies = _over_days(peaks_per_day, "_f", "_fmax", frequency_limits, "f")
-    return (
-        _grid_rows(positions, schema.POSITION_LIMIT, position_limits, "p")
-        .unionByName(_grid_rows(exposures, schema.EXPOSURE_CAP, caps, "e"))
-        .unionByName(_grid_rows(frequencies, schema.TRADE_FREQUENCY, frequency_limits, "f"))
+    days = per_day.join(peaks_per_day, "trade_date", "full")
+    totals = days.agg(
+        *_over_days("_p", "_pmax", position_limits, "p"),
+        *_over_days("_e", "_emax", [money(c) for c in caps], "e"),
+        *_over_days("_f", "_fmax", frequency_limits, "f"),
+    )
+    entries = (
+        _grid_entries(schema.POSITION_LIMIT, position_limits, "p")
+        + _grid_entries(schema.EXPOSURE_CAP, caps, "e")
+        + _grid_entries(schema.TRADE_FREQUENCY, frequency_limits, "f")
     )
+    return totals.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
 def kth_largest(values: DataFrame, column: str, k: int, bins: int = 4096) -> tuple[int, int]:
