@@ -147,3 +147,13 @@ def test_validated_write_counts_and_sets_aside(spark, scratch):
     assert counts.valid_rows == len(golden.rows()) - 1
     assert counts.set_aside_rows == 2
     assert load.read_validated_trades(spark, scratch).count() == counts.valid_rows
+
+
+def test_a_rerun_with_the_same_write_time_is_identical(spark, scratch):
+    valid = validation.valid_trades(golden.trades(spark))
+    at = dt.datetime(2024, 6, 14, 18, 0)
+    risk.run_risk(spark, valid, scratch, flagged_at=at)
+    first = sorted(map(tuple, risk.read_breach_log(spark, scratch).collect()))
+    risk.run_risk(spark, valid, scratch, flagged_at=at)
+    assert sorted(map(tuple, risk.read_breach_log(spark, scratch).collect())) == first
+    assert {row[-1] for row in first} == {at}

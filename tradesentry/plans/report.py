@@ -19,7 +19,7 @@ import logging
 from tradesentry import schema
 from tradesentry.operators import pnl
 from tradesentry.plans.risk import covered_days, in_range
-from tradesentry.plans.storage import CommitTable
+from tradesentry.plans.storage import CommitTable, written_at
 from tradesentry.schema import CSV_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -85,12 +85,13 @@ def run_report(
     first: dt.date | None = None,
     last: dt.date | None = None,
     top_k: int = 15,
+    generated_at: dt.datetime | None = None,
 ) -> ReportRun:
     """Store the report of ``[first, last]`` (every day when open), replacing those days;
     then export the written days as CSV and derive the top rows from them."""
     table = report_table(spark, report_root)
     rows = build_report(valid, log, first, last).select(
-        *schema.REPORT_COLUMNS, report_id().alias("report_id"), F.localtimestamp().alias("generated_at")
+        *schema.REPORT_COLUMNS, report_id().alias("report_id"), written_at(generated_at).alias("generated_at")
     )
     days = covered_days(spark, valid, first, last, column="report_date")
     commit_id = table.commit(rows, days)
@@ -169,6 +170,7 @@ def rerun_report(
     report_root: str,
     first: dt.date,
     last: dt.date,
+    generated_at: dt.datetime | None = None,
 ) -> str:
     """Replace the days ``[first, last]`` of a report kept in the stored layout.
 
@@ -180,7 +182,7 @@ def rerun_report(
     fresh = build_report(valid, log, first, last).select(
         (F.lit(top + 1) + F.monotonically_increasing_id()).alias("report_id"),
         *schema.REPORT_COLUMNS,
-        F.localtimestamp().alias("generated_at"),
+        written_at(generated_at).alias("generated_at"),
     )
     days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("report_date"))
     return table.commit(fresh, days)

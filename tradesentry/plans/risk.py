@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tradesentry import schema
 from tradesentry.operators import pnl, rules
-from tradesentry.plans.storage import CommitTable
+from tradesentry.plans.storage import CommitTable, written_at
 from tradesentry.schema import DEFAULT_LIMITS, RiskLimits
 
 log = logging.getLogger(__name__)
@@ -86,13 +86,15 @@ def run_risk(
     first: dt.date | None = None,
     last: dt.date | None = None,
     limits: RiskLimits = DEFAULT_LIMITS,
+    flagged_at: dt.datetime | None = None,
 ) -> RunSummary:
     """Run the rules over the valid trades of ``[first, last]`` (all days when open) and
-    replace those days in the breach log at ``log_root``."""
+    replace those days in the breach log at ``log_root``. ``flagged_at`` fixes the
+    write time (default: now)."""
     table = breach_log_table(spark, log_root)
     scoped = in_range(valid, first, last)
     breaches = rules.with_breach_ids(rules.all_breaches(scoped, limits)).withColumn(
-        "flagged_at", F.localtimestamp()
+        "flagged_at", written_at(flagged_at)
     )
     days = covered_days(spark, valid, first, last)
     commit_id = table.commit(breaches, days)
@@ -161,6 +163,7 @@ def rerun_breach_log(
     first: dt.date,
     last: dt.date,
     limits: RiskLimits = DEFAULT_LIMITS,
+    flagged_at: dt.datetime | None = None,
 ) -> str:
     """Replace the days ``[first, last]`` of a log kept in the stored layout (serial ids).
 
@@ -180,7 +183,7 @@ def rerun_breach_log(
         "breach_type",
         "breach_value",
         "threshold",
-        F.localtimestamp().alias("flagged_at"),
+        written_at(flagged_at).alias("flagged_at"),
     )
     days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("trade_date"))
     return table.commit(fresh, days)

@@ -37,6 +37,17 @@ COMMIT = "commit_id"
 LITERAL_LIMIT = 10_000
 
 
+def written_at(at=None) -> F.Column:
+    """Audit time of a write: ``at`` when given (a ``datetime``), else the time of the query.
+
+    ``localtimestamp()`` is evaluated once per query, so all rows of one
+    write share it.
+    """
+    if at is None:
+        return F.localtimestamp()
+    return F.lit(at).cast("timestamp_ntz")
+
+
 def new_commit_id() -> str:
     """Ids sort in time order (nanoseconds first), with a random tail for uniqueness."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
