@@ -54,10 +54,6 @@ def side_value(side_test: Column, value: str = "trade_value") -> Column:
     return F.when(side_test, F.col(value)).otherwise(zero_money())
 
 
-def null_safe_equal(left: Column, right: Column) -> Column:
-    return left.eqNullSafe(right)
-
-
 def reasons_array(*pairs: tuple[Column, str]) -> Column:
     """Array of the reason names whose test is true; false or null tests are left out."""
     tagged = [F.when(test, F.lit(name)) for test, name in pairs]

@@ -36,8 +36,6 @@ PRICE_LIMIT = 10**10
 VALUE_LIMIT = 10**14
 REQUIRED_TEXT = ("trade_id", "symbol", "trader_id", "trade_type", "quantity", "price", "timestamp")
 
-LINE_KEY = ("source_file", "line_no")
-
 
 def _present(c: str) -> Column:
     return F.col(c).isNotNull() & (F.col(c) != F.lit(""))

@@ -24,9 +24,6 @@ from tradesentry.schema import DEFAULT_LIMITS, RiskLimits
 
 log = logging.getLogger(__name__)
 
-# Breach log of a run that has stored trades as input: natural-key string ids.
-RISK_LOG_COLUMNS = tuple(f.name for f in schema.RISK_LOG.fields)
-
 # Breach log in the stored layout (serial BIGINT ids), dated by trade day.
 DATED_LOG = schema.StructType(
     [schema.StructField("trade_date", schema.DateType())] + list(schema.BREACH_LOG.fields)

@@ -13,8 +13,6 @@ from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
     DateType,
     DecimalType,
     IntegerType,
@@ -125,7 +123,6 @@ BREACHES = StructType(
         StructField("threshold", MONEY),
     ]
 )
-BREACH_COLUMNS = tuple(f.name for f in BREACHES.fields)
 
 # Breach log as the risk run writes it: natural-key id and write time.
 RISK_LOG = StructType(
@@ -161,9 +158,6 @@ CSV_COLUMNS = (
     "report_date",
 )
 
-REASONS = StructType([StructField("reasons", ArrayType(StringType()))])
-FLAG = BooleanType()
-
 
 @dataclass(frozen=True)
 class RiskLimits:
