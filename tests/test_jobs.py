@@ -61,6 +61,22 @@ def test_backfill_resumes_and_redoes_a_half_written_day(spark, scratch):
     assert risk.backfill_risk(spark, valid, scratch) == []
 
 
+def test_backfill_with_several_days_per_job_equals_one_run(spark, scratch):
+    valid = validation.valid_trades(golden.trades(spark))
+    whole = f"{scratch}/whole"
+    risk.run_risk(spark, valid, whole)
+    chunked = f"{scratch}/chunked"
+    # A two-day job that wrote its rows and stopped before its commit.
+    table = risk.breach_log_table(spark, chunked)
+    stray = rules.with_breach_ids(rules.all_breaches(valid)).withColumn("flagged_at", F.localtimestamp())
+    table.stage(stray)
+    assert risk.read_breach_log(spark, chunked).count() == 0
+    done = risk.backfill_risk(spark, valid, chunked, days_per_job=2)
+    assert done == [golden.DAY, golden.NEXT]
+    assert _keyed(risk.read_breach_log(spark, chunked)) == _keyed(risk.read_breach_log(spark, whole))
+    assert risk.backfill_risk(spark, valid, chunked, days_per_job=2) == []
+
+
 def test_breach_log_rerun_keeps_rows_outside_the_range(spark, scratch):
     valid = validation.valid_trades(golden.trades(spark))
     t = dt.datetime(2024, 6, 1, 9, 0)

@@ -83,6 +83,7 @@ def parser() -> argparse.ArgumentParser:
     r.add_argument("--frequency-limit", type=int, default=schema.DEFAULT_LIMITS.frequency_limit)
     r.add_argument("--window-minutes", type=float, default=60.0)
     r.add_argument("--day-by-day", action="store_true", help="commit one day at a time and resume")
+    r.add_argument("--days-per-job", type=int, default=1, help="with --day-by-day: days per job and commit")
     dates(r)
 
     rep = sub.add_parser("report", help="build, store and export the daily PnL report")
@@ -117,7 +118,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         first, last = _range(args)
         valid = _valid(spark, args.trades)
         if args.day_by_day:
-            risk.backfill_risk(spark, valid, args.log, first, last, limits)
+            risk.backfill_risk(spark, valid, args.log, first, last, limits, days_per_job=args.days_per_job)
         else:
             risk.log_counts(risk.run_risk(spark, valid, args.log, first, last, limits))
     elif args.command == "report":

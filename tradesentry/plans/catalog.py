@@ -233,12 +233,12 @@ def risk_run_day(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_DAY)
 
 
 def risk_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill day by day, stopping after a few days, then resume to the end."""
+    """Backfill a week of trade days per commit, stopping after a few days, then resume to the end."""
     root = scratch_table(spark, "backfill")
     load.write_validated_trades(spark, tables.read_trades(spark, data_dir), f"{root}/trades")
     valid = load.read_validated_trades(spark, f"{root}/trades")
     risk.backfill_risk(spark, valid, f"{root}/breach_log", max_days=3)
-    risk.backfill_risk(spark, valid, f"{root}/breach_log")
+    risk.backfill_risk(spark, valid, f"{root}/breach_log", days_per_job=7)
     return risk.read_breach_log(spark, f"{root}/breach_log")
 
 

@@ -88,17 +88,48 @@ def run_risk(
     """Run the rules over the valid trades of ``[first, last]`` (all days when open) and
     replace those days in the breach log at ``log_root``. ``flagged_at`` fixes the
     write time (default: now)."""
+    summary = _commit_run(
+        spark, in_range(valid, first, last), covered_days(spark, valid, first, last), log_root, limits, flagged_at
+    )
+    log.info("risk run %s committed days %s..%s", summary.commit_id, first, last)
+    return summary
+
+
+def run_risk_days(
+    spark: SparkSession,
+    valid: DataFrame,
+    log_root: str,
+    days: list[dt.date],
+    limits: RiskLimits = DEFAULT_LIMITS,
+    flagged_at: dt.datetime | None = None,
+) -> RunSummary:
+    """Run the rules over the listed trade days only and replace exactly those days.
+
+    The days are literals, so a ``valid`` table partitioned by trade day is
+    read for those days alone.
+    """
+    scoped = valid.where(F.col("trade_date").isin(*days))
+    covered = spark.createDataFrame([(d,) for d in days], "trade_date date")
+    summary = _commit_run(spark, scoped, covered, log_root, limits, flagged_at)
+    log.info("risk run %s committed %d days from %s to %s", summary.commit_id, len(days), min(days), max(days))
+    return summary
+
+
+def _commit_run(
+    spark: SparkSession,
+    scoped: DataFrame,
+    days: DataFrame,
+    log_root: str,
+    limits: RiskLimits,
+    flagged_at: dt.datetime | None,
+) -> RunSummary:
     table = breach_log_table(spark, log_root)
-    scoped = in_range(valid, first, last)
     breaches = rules.with_breach_ids(rules.all_breaches(scoped, limits)).withColumn(
         "flagged_at", written_at(flagged_at)
     )
-    days = covered_days(spark, valid, first, last)
     commit_id = table.commit(breaches, days)
     written = table.data().where(F.col("commit_id") == F.lit(commit_id))
-    counts = _daily_counts(written, days)
-    log.info("risk run %s committed days %s..%s", commit_id, first, last)
-    return RunSummary(commit_id, counts)
+    return RunSummary(commit_id, _daily_counts(written, days))
 
 
 def log_counts(summary: RunSummary) -> list[tuple]:
@@ -130,27 +161,32 @@ def backfill_risk(
     last: dt.date | None = None,
     limits: RiskLimits = DEFAULT_LIMITS,
     max_days: int | None = None,
+    days_per_job: int = 1,
 ) -> list[dt.date]:
-    """Run the rules one trade day at a time, in ascending order, skipping finished days.
-
-    A day is finished when its commit is published, which happens only after
-    all its rows are written; a day interrupted before that is redone from
-    scratch on the next call. ``max_days`` bounds the days done per call.
-    ``valid`` should be a stored table partitioned by trade day (see
-    ``load.write_validated_trades``) so that each day's run reads one day.
-    Returns the days done by this call.
+    """Run the rules over the unfinished trade days in ascending order, skipping finished days.
+
+    Pending days are taken ``days_per_job`` at a time: each group is one
+    Spark job and one commit. A day is finished when the commit that covers
+    it is published, which happens only after all the group's rows are
+    written; a group interrupted before that is redone from scratch on the
+    next call. One day per job keeps the redone work after a stop smallest
+    and already fills a large cluster at full volume; more days per job
+    spread fixed job costs when days are small. ``max_days`` bounds the days
+    done per call. ``valid`` should be a stored table partitioned by trade
+    day (see ``load.write_validated_trades``) so that each job reads its
+    days alone. Returns the days done by this call.
     """
+    if days_per_job < 1:
+        raise ValueError("days_per_job is at least 1")
     todo = in_range(valid, first, last).select("trade_date").distinct()
     todo = todo.join(finished_days(spark, log_root), "trade_date", "left_anti")
     # One row per trade day: bounded by the calendar, not by the data volume.
     days = sorted(r["trade_date"] for r in todo.collect())
-    done: list[dt.date] = []
-    for day in days:
-        if max_days is not None and len(done) >= max_days:
-            break
-        run_risk(spark, valid, log_root, day, day, limits)
-        done.append(day)
-    return done
+    if max_days is not None:
+        days = days[:max_days]
+    for start in range(0, len(days), days_per_job):
+        run_risk_days(spark, valid, log_root, days[start : start + days_per_job], limits)
+    return days
 
 
 def rerun_breach_log(
