@@ -1,8 +1,12 @@
 import datetime as dt
+import os
 from decimal import Decimal
 
+import pytest
+
 from tradesentry import schema
 from tradesentry.operators import validation
+from tradesentry.sources import tables
 
 T = dt.datetime(2024, 1, 2, 10, 0)
 
@@ -54,3 +58,37 @@ def test_midnight_belongs_to_the_new_day(spark):
     ]
     valid = validation.valid_trades(spark.createDataFrame(rows, schema.TRADES))
     assert [r.trade_id for r in validation.trades_for_day(valid, dt.date(2024, 1, 2)).collect()] == ["a"]
+
+
+def test_range_scoped_valid_trades_equal_the_whole_table_restricted(spark, data_root):
+    # Made-up rows: an id re-sent on another day, midnight edges and exact copies.
+    day = dt.date(2024, 1, 2)
+    rows = [
+        trade("a", ts=dt.datetime(2024, 1, 2, 0, 0)),
+        trade("b", ts=dt.datetime(2024, 1, 2, 23, 59, 59, 999999)),
+        trade("b", ts=dt.datetime(2024, 1, 2, 23, 59, 59, 999999)),
+        trade("c", ts=dt.datetime(2024, 1, 3, 0, 0)),
+        trade("r", ts=dt.datetime(2024, 1, 2, 9, 0)),
+        trade("r", ts=dt.datetime(2024, 3, 9, 9, 0)),
+        trade("p", ts=dt.datetime(2024, 1, 1, 23, 59, 59)),
+        trade(None, ts=dt.datetime(2024, 1, 2, 8, 0)),
+    ]
+    df = spark.createDataFrame(rows, schema.TRADES)
+    got = validation.valid_trades_in_range(df, day, day)
+    assert sorted(r.trade_id for r in got.collect()) == ["a", "b"]
+
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_range_scoped_valid_trades_on_the_tables(spark, data_root, folder):
+    trades = tables.read_trades(spark, os.path.join(data_root, folder))
+    whole = validation.valid_trades(trades)
+    days = sorted(r.trade_date for r in whole.select("trade_date").distinct().collect())
+    for first, last in [(days[0], days[0]), (days[len(days) // 2], days[len(days) // 2 + 2]), (days[-1], days[-1])]:
+        scoped = validation.valid_trades_in_range(trades, first, last)
+        expected = whole.where(whole.trade_date.between(first, last))
+        assert _keyed(scoped) == _keyed(expected)
+
+
+def _keyed(df):
+    return sorted(tuple(r) for r in df.collect())

@@ -23,6 +23,8 @@ counts the distinct rows per id.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,6 +84,26 @@ def valid_trades(trades: DataFrame) -> DataFrame:
     )
 
 
+def valid_trades_in_range(trades: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Valid trades of the trade days ``[first, last]``, without validating the whole table.
+
+    Equal to ``valid_trades(trades)`` restricted to those days. The range's
+    rows are found by a timestamp filter that reaches the Parquet scan. The
+    repeated-id rule also needs every row sharing an id with them, whatever
+    its day; a semi join by ``trade_id`` fetches those. Adaptive execution
+    broadcasts the range's ids only when their measured size is under the
+    broadcast threshold, and otherwise shuffles both sides, with the runtime
+    Bloom filter pruning the whole-table side before its shuffle. Only the
+    fetched rows go through the distinct and the per-id count.
+    """
+    ts = F.col("timestamp")
+    start = F.lit(f"{first.isoformat()} 00:00:00").cast("timestamp_ntz")
+    end = F.lit(f"{(last + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
+    in_days = trades.where((ts >= start) & (ts < end)).select("trade_id")
+    related = trades.join(in_days, "trade_id", "left_semi")
+    return valid_trades(related).where(F.col("trade_date").between(F.lit(first), F.lit(last)))
+
+
 def valid_trades_excluding(trades: DataFrame, repeated_ids: DataFrame) -> DataFrame:
     """Valid trades of ``trades`` when the ids held by more than one distinct row are known.
 

@@ -28,6 +28,11 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.valid_trades(tables.read_trades(spark, data_dir))
 
 
+def _valid_days(spark: SparkSession, data_dir: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Valid trades of ``[first, last]``: reads the range and the rows sharing its ids."""
+    return validation.valid_trades_in_range(tables.read_trades(spark, data_dir), first, last)
+
+
 def _log_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return pnl.breach_log_by_day(tables.read_breach_log(spark, data_dir), _valid(spark, data_dir))
 
@@ -46,7 +51,7 @@ def trade_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trades_for_day(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
-    return validation.trades_for_day(_valid(spark, data_dir), day)
+    return validation.trades_for_day(_valid_days(spark, data_dir, day, day), day)
 
 
 def trade_value_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +233,7 @@ def risk_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_run_day(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
     root = scratch_table(spark, "breach_log")
-    risk.log_counts(risk.run_risk(spark, _valid(spark, data_dir), root, day, day))
+    risk.log_counts(risk.run_risk(spark, _valid_days(spark, data_dir, day, day), root, day, day))
     return risk.read_breach_log(spark, root).where(F.col("trade_date") == F.lit(day))
 
 
@@ -264,7 +269,7 @@ def pnl_report_day(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_DA
     root = scratch_table(spark, "pnl_report")
     run = report.run_report(
         spark,
-        _valid(spark, data_dir),
+        _valid_days(spark, data_dir, day, day),
         tables.read_breach_log(spark, data_dir),
         f"{root}/table",
         f"{root}/csv",
