@@ -251,9 +251,8 @@ def breach_log_rerun(
     spark: SparkSession, data_dir: str, first: dt.date = FEBRUARY[0], last: dt.date = FEBRUARY[1]
 ) -> DataFrame:
     root = scratch_table(spark, "breach_log_rerun")
-    valid = _valid(spark, data_dir)
-    risk.import_stored_log(spark, tables.read_breach_log(spark, data_dir), valid, root)
-    risk.rerun_breach_log(spark, valid, root, first, last)
+    risk.import_stored_log(spark, tables.read_breach_log(spark, data_dir), _valid(spark, data_dir), root)
+    risk.rerun_breach_log(spark, _valid_days(spark, data_dir, first, last), root, first, last)
     return risk.dated_log_table(spark, root).read()
 
 
@@ -285,7 +284,8 @@ def pnl_report_rerun(
 ) -> DataFrame:
     root = scratch_table(spark, "pnl_report_rerun")
     report.import_stored_report(spark, tables.read_pnl_report(spark, data_dir), root)
-    report.rerun_report(spark, _valid(spark, data_dir), tables.read_breach_log(spark, data_dir), root, first, last)
+    valid = _valid_days(spark, data_dir, first, last)
+    report.rerun_report(spark, valid, tables.read_breach_log(spark, data_dir), root, first, last)
     return report.serial_report_table(spark, root).read()
 
 
