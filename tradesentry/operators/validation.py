@@ -93,13 +93,15 @@ def valid_trades_in_range(trades: DataFrame, first: dt.date, last: dt.date) -> D
     its day; a semi join by ``trade_id`` fetches those. Adaptive execution
     broadcasts the range's ids only when their measured size is under the
     broadcast threshold, and otherwise shuffles both sides, with the runtime
-    Bloom filter pruning the whole-table side before its shuffle. Only the
+    Bloom filter pruning the whole-table side before its shuffle, and
+    adaptive skew handling splitting a hot id on that side. Only the
     fetched rows go through the distinct and the per-id count.
     """
     ts = F.col("timestamp")
     start = F.lit(f"{first.isoformat()} 00:00:00").cast("timestamp_ntz")
     end = F.lit(f"{(last + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
-    in_days = trades.where((ts >= start) & (ts < end)).select("trade_id")
+    # Distinct ids (combined map-side) keep a hot group of copies out of the build side.
+    in_days = trades.where((ts >= start) & (ts < end)).select("trade_id").distinct()
     related = trades.join(in_days, "trade_id", "left_semi")
     return valid_trades(related).where(F.col("trade_date").between(F.lit(first), F.lit(last)))
 
