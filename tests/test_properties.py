@@ -73,3 +73,46 @@ def test_rolling_counts_and_peaks_match_brute_force(spark, picks):
         first = min(ts for c, ts, _ in group if c == top)
         assert (row.peak_count, row.peak_time) == (top, first)
         assert row.peak_trade_id == max(t for c, ts, t in group if c == top and ts == first)
+
+
+def _brute_force_bursts(times, counts, limit):
+    """Split each trader-day, in (time, id) order, into maximal runs of trades over the limit."""
+    by_day = {}
+    for tid, (trader, ts) in times.items():
+        by_day.setdefault((ts.date(), trader), []).append((ts, tid))
+    bursts = set()
+    for (day, trader), group in by_day.items():
+        run = []
+        for ts, tid in sorted(group) + [(None, None)]:
+            if tid is not None and counts[tid] > limit:
+                run.append((ts, tid))
+                continue
+            if run:
+                bursts.add((day, trader, run[0][0], run[0][1], run[-1][0], run[-1][1], len(run),
+                            max(counts[t] for _, t in run)))
+            run = []
+    return bursts
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["TR1", "TR2"]), offsets, st.booleans()), min_size=1, max_size=60))
+def test_burst_episodes_match_brute_force(spark, picks):
+    # Made-up trades from 22:30 up to midnight; with a 10-minute window, bursts cross many bucket edges.
+    rows, times = [], {}
+    for i, (trader, micros, repeat) in enumerate(picks):
+        ts = START + dt.timedelta(microseconds=micros // 2)
+        if repeat and rows:
+            ts = rows[-1][7]  # same time as the previous trade
+        tid = f"t{i:03d}"
+        rows.append((tid, "SYM", trader, "BUY", 1, Decimal("1.00"), Decimal("1.00"), ts, ts))
+        times[tid] = (trader, ts)
+    valid = validation.valid_trades(spark.createDataFrame(rows, schema.TRADES))
+    window = dt.timedelta(minutes=10)
+    limits = RiskLimits(frequency_limit=2, window=window)
+    counts = {}
+    for tid, (trader, ts) in times.items():
+        counts[tid] = sum(
+            1 for t2, ts2 in times.values() if t2 == trader and ts2.date() == ts.date() and ts - window < ts2 <= ts
+        )
+    got = {tuple(r) for r in rules.frequency_burst_episodes(valid, limits).collect()}
+    assert got == _brute_force_bursts(times, counts, limits.frequency_limit)

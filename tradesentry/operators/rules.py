@@ -147,6 +147,59 @@ def trade_frequency_breaches(valid: DataFrame, limits: RiskLimits = DEFAULT_LIMI
     return frequency_breaches_from_peaks(peak_trade_frequency(valid, limits), limits)
 
 
+def frequency_burst_episodes(valid: DataFrame, limits: RiskLimits = DEFAULT_LIMITS) -> DataFrame:
+    """Every burst of a trader's day, not only the day's peak.
+
+    A burst is a maximal run of the trader's consecutive trades of one day,
+    in time order, whose trailing-window count is strictly above the
+    frequency limit. Trades sharing a timestamp share their count, so a run
+    never splits a timestamp. Each burst reports its first trade (earliest
+    time, then smallest ``trade_id``), its last trade (latest time, then
+    greatest ``trade_id``), its trade count and its peak count.
+
+    Plan: a burst is named by the time of the trader's latest earlier trade
+    at or under the limit that day (its calm time). That time is a running
+    maximum inside hour buckets plus the maximum carried over from the day's
+    earlier buckets (a window over one row per bucket), so a busy trader's
+    day still spreads over many tasks; the bursts are then one partial/final
+    aggregate.
+    """
+    width = limits.window_micros
+    counts = (
+        rolling_trade_counts(valid, limits)
+        .withColumn("_t", epoch_micros("timestamp"))
+        .withColumn("_bucket", F.floor(F.col("_t") / F.lit(width)))
+        .withColumn("_over", F.col("trade_count_window") > F.lit(limits.frequency_limit))
+    )
+    calm_time = F.when(~F.col("_over"), F.col("_t"))
+    bucket_key = ["trade_date", "trader_id", "_bucket"]
+    earlier_in_bucket = Window.partitionBy(*bucket_key).orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    local = counts.withColumn("_calm_here", F.max(calm_time).over(earlier_in_bucket))
+    per_bucket = counts.groupBy(*bucket_key).agg(F.max(calm_time).alias("_bucket_calm"))
+    earlier_buckets = (
+        Window.partitionBy("trade_date", "trader_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    carried = per_bucket.select(*bucket_key, F.max("_bucket_calm").over(earlier_buckets).alias("_calm_before"))
+    over = local.where(F.col("_over")).join(carried, bucket_key)
+    keyed = over.withColumn("_calm", F.greatest("_calm_here", "_calm_before"))
+    bursts = keyed.groupBy("trade_date", "trader_id", "_calm").agg(
+        F.min(F.struct("timestamp", "trade_id")).alias("_first"),
+        F.max(F.struct("timestamp", "trade_id")).alias("_last"),
+        F.count(F.lit(1)).alias("trade_count"),
+        F.max("trade_count_window").alias("peak_count"),
+    )
+    return bursts.select(
+        "trade_date",
+        "trader_id",
+        F.col("_first.timestamp").alias("burst_start"),
+        F.col("_first.trade_id").alias("first_trade_id"),
+        F.col("_last.timestamp").alias("burst_end"),
+        F.col("_last.trade_id").alias("last_trade_id"),
+        "trade_count",
+        "peak_count",
+    )
+
+
 def all_breaches(valid: DataFrame, limits: RiskLimits = DEFAULT_LIMITS) -> DataFrame:
     """Breaches of the three rules in one breach schema; a trade may appear once per rule."""
     return (

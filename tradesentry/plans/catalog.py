@@ -317,6 +317,10 @@ def intraday_position_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.intraday_position_peaks(_valid(spark, data_dir))
 
 
+def frequency_burst_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rules.frequency_burst_episodes(_valid(spark, data_dir))
+
+
 def breach_log_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = _valid(spark, data_dir)
     log_by_day = pnl.breach_log_by_day(tables.read_breach_log(spark, data_dir), valid)
