@@ -80,6 +80,14 @@ def rolling_trade_counts(valid: DataFrame, limits: RiskLimits = DEFAULT_LIMITS)
 
     Trades sharing a timestamp all get the count that includes every one of them.
     """
+    return _bucketed_counts(valid, limits).select(
+        "trade_id", "trade_date", "trader_id", "symbol", "timestamp", "trade_count_window"
+    )
+
+
+def _bucketed_counts(valid: DataFrame, limits: RiskLimits) -> DataFrame:
+    """Rolling counts that keep ``_t`` (microseconds) and ``_bucket``, still partitioned by
+    (trade_date, trader_id, _bucket), so later per-bucket steps need no new shuffle."""
     width = limits.window_micros
     base = valid.select(
         "trade_id",
@@ -98,9 +106,7 @@ def rolling_trade_counts(valid: DataFrame, limits: RiskLimits = DEFAULT_LIMITS)
     upto_now = F.count(F.lit(1)).over(ordered.rangeBetween(Window.unboundedPreceding, 0))
     before_window = F.count(F.lit(1)).over(ordered.rangeBetween(Window.unboundedPreceding, -width))
     counted = both.withColumn("trade_count_window", upto_now - before_window)
-    return counted.where(F.col("_ghost") == 0).select(
-        "trade_id", "trade_date", "trader_id", "symbol", "timestamp", "trade_count_window"
-    )
+    return counted.where(F.col("_ghost") == 0).drop("_ghost")
 
 
 def peak_trade_frequency(valid: DataFrame, limits: RiskLimits = DEFAULT_LIMITS) -> DataFrame:
@@ -164,12 +170,8 @@ def frequency_burst_episodes(valid: DataFrame, limits: RiskLimits = DEFAULT_LIMI
     day still spreads over many tasks; the bursts are then one partial/final
     aggregate.
     """
-    width = limits.window_micros
-    counts = (
-        rolling_trade_counts(valid, limits)
-        .withColumn("_t", epoch_micros("timestamp"))
-        .withColumn("_bucket", F.floor(F.col("_t") / F.lit(width)))
-        .withColumn("_over", F.col("trade_count_window") > F.lit(limits.frequency_limit))
+    counts = _bucketed_counts(valid, limits).withColumn(
+        "_over", F.col("trade_count_window") > F.lit(limits.frequency_limit)
     )
     calm_time = F.when(~F.col("_over"), F.col("_t"))
     bucket_key = ["trade_date", "trader_id", "_bucket"]
