@@ -90,10 +90,11 @@ def valid_trades_in_range(trades: DataFrame, first: dt.date, last: dt.date) -> D
     Equal to ``valid_trades(trades)`` restricted to those days. The range's
     rows are found by a timestamp filter that reaches the Parquet scan. The
     repeated-id rule also needs every row sharing an id with them, whatever
-    its day; a semi join by ``trade_id`` fetches those. Adaptive execution
-    broadcasts the range's ids only when their measured size is under the
-    broadcast threshold, and otherwise shuffles both sides, with the runtime
-    Bloom filter pruning the whole-table side before its shuffle, and
+    its day; a semi join by ``trade_id`` fetches those. Spark broadcasts the
+    range's ids only when their size, estimated at planning or measured by
+    adaptive execution, is under the broadcast threshold. Otherwise it
+    shuffles both sides, with the runtime Bloom filter (on by default for
+    scans over 10 GB) pruning the whole-table side before its shuffle and
     adaptive skew handling splitting a hot id on that side. Only the
     fetched rows go through the distinct and the per-id count.
     """
