@@ -11,7 +11,15 @@ from pyspark.sql.types import StructType
 from tradesentry.llm.helpers import SPACES, whole_text, written
 from tradesentry.session import scratch_table
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: The state lies on the executors' disks, without reserving room ahead, and its changes in
+#: the shared checkpoint.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def without_spaces() -> Column:
@@ -113,7 +121,9 @@ def keyed_state(spark: SparkSession, inbox: str, schema: StructType) -> DataFram
     The state has no watermark, so a text is recognised however long ago it was first seen.
     """
     streaming = spark.newSession()
-    streaming.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    partitions = "spark.sql.shuffle.partitions"
+    for name, value in {**STATE_CONF, partitions: spark.conf.get(partitions)}.items():
+        streaming.conf.set(name, value)
     checkpoint = scratch_table(spark, "dedup-state")
     (
         streaming.readStream.schema(schema)
