@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradesentry.llm.helpers import importable_on_workers, written
 from tradesentry.llm.words import blocks, split_words
 
 #: Bytes of text that share one exchange of words for their scores.
-BLOCK = 8_000_000
+BLOCK = 16_000_000
+#: Characters whose byte windows are in memory at once; a longer text is taken alone.
+SLICE = 3_000_000
 #: The end token. No word holds a line break, so it also separates texts.
 END = "\n"
 
@@ -96,20 +98,18 @@ def train_tree(packed: DataFrame, depth: int, least: float) -> SuffixTree:
 
     Only contexts that make up at least the share ``least`` of all positions are considered:
     at most ``2 / least`` per level, which bounds the tree however large the corpus is. A
-    first pass finds candidates: a context that frequent has half its occurrences in blocks
+    first pass finds candidates: a context that frequent has half its occurrences in slices
     where it makes up at least half that share. A second pass counts what follows them.
     """
 
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for level, context, weight in counted(batches, depth, of_context=True):
-            kept = weight >= max(1, weight.sum() * least / 2)
-            yield rows(level, context[kept], weight[kept])
+    def frequent(level: int, context: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        return weight >= max(1, weight.sum() * least / 2)
 
     schema = "level int, key long, n long"
     bodies = packed.select("body")
     positions = packed.agg(F.sum("positions")).first()[0] or 0
     found = (
-        bodies.mapInArrow(frequent, schema)
+        bodies.mapInArrow(tally(depth, True, frequent), schema)
         .groupBy("level", "key")
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") >= positions * least / 2)
@@ -120,14 +120,13 @@ def train_tree(packed: DataFrame, depth: int, least: float) -> SuffixTree:
         for d in range(depth + 1)
     ]
 
-    def following(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for level, key, weight in counted(batches, depth, of_context=False):
-            if len(known := candidates[level]):
-                at = np.searchsorted(known, key >> np.uint64(8)).clip(max=len(known) - 1)
-                kept = known[at] == key >> np.uint64(8)
-                yield rows(level, key[kept], weight[kept])
+    def following(level: int, key: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        if not len(known := candidates[level]):
+            return np.zeros(len(key), bool)
+        at = np.searchsorted(known, key >> np.uint64(8)).clip(max=len(known) - 1)
+        return known[at] == key >> np.uint64(8)
 
-    counts = bodies.mapInArrow(following, schema).groupBy("level", "key").agg(F.sum("n").alias("n"))
+    counts = bodies.mapInArrow(tally(depth, False, following), schema).groupBy("level", "key").agg(F.sum("n").alias("n"))
     counts = counts.toArrow()
     tree = SuffixTree()
     for level in range(depth + 1):
@@ -136,34 +135,61 @@ def train_tree(packed: DataFrame, depth: int, least: float) -> SuffixTree:
     return tree
 
 
-def rows(level: int, key: np.ndarray, weight: np.ndarray) -> pa.RecordBatch:
-    columns = [pa.array(np.full(len(key), level, np.int32)), pa.array(key.view(np.int64))]
-    return pa.record_batch([*columns, pa.array(weight)], names=["level", "key", "n"])
+def tally(
+    depth: int, of_context: bool, choose: Callable[[int, np.ndarray, np.ndarray], np.ndarray]
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task's work: count the chosen contexts, or contexts with the next byte, of training texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for body in (body for batch in batches for body in batch.column(0)):
+            own = unpacked(body)
+            for texts in slices(own["text"].filter(pc.invert(own["held_out"])).to_pylist()):
+                recent, weight = last_bytes(byte_windows(texts)[0], depth + 1), None
+                for level in range(depth, -1, -1):
+                    recent, weight = summed(last_bytes(recent, level + 1), weight)
+                    key, n = summed(recent >> np.uint64(8), weight) if of_context else (recent, weight)
+                    chosen = choose(level, key, n)
+                    key, n = key[chosen], n[chosen]
+                    if level in found:
+                        key = np.concatenate([found[level][0], key])
+                        key, n = summed(key, np.concatenate([found[level][1], n]))
+                    found[level] = key, n
+        for level, (key, n) in found.items():
+            yield pa.record_batch(
+                {
+                    "level": pa.array(np.full(len(key), level, np.int32)),
+                    "key": pa.array(key.view(np.int64)),
+                    "n": pa.array(n),
+                }
+            )
 
+    return count
 
-def counted(
-    batches: Iterator[pa.RecordBatch], depth: int, of_context: bool
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Per block and level, the contexts (or contexts with the next byte) in training texts, counted."""
-    for body in (body for batch in batches for body in batch.column(0)):
-        own = unpacked(body)
-        texts = own["text"].filter(pc.invert(own["held_out"])).to_pylist()
-        recent = last_bytes(byte_windows(texts)[0], depth + 1)
-        for level in range(depth, -1, -1):
-            if level == depth:
-                recent, weight = np.unique(recent, return_counts=True)
-            else:
-                recent, weight = summed(last_bytes(recent, level + 1), weight)
-            yield level, *(summed(recent >> np.uint64(8), weight) if of_context else (recent, weight))
+
+def slices(texts: list[str]) -> Iterator[list[str]]:
+    """The texts in order, in lists of about ``SLICE`` characters."""
+    part, size = [], 0
+    for text in texts:
+        if part and size + len(text) > SLICE:
+            yield part
+            part, size = [], 0
+        part.append(text)
+        size += len(text)
+    if part:
+        yield part
 
 
-def summed(keys: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def summed(keys: np.ndarray, weight: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys with their summed weights, one each if there are none."""
+    if weight is None:
+        return np.unique(keys, return_counts=True)
     keys, at = np.unique(keys, return_inverse=True)
     return keys, np.bincount(at, weight, len(keys)).astype(np.int64)
 
 
 def score_texts(
-    docs: DataFrame, held_out: Column, depth: int = 6, least: float = 4e-6
+    docs: DataFrame, held_out: Column, depth: int = 6, least: float = 6e-6
 ) -> DataFrame:
     """Score every whole text by a suffix tree learned from those that are not held out.
 
@@ -185,12 +211,21 @@ def score_texts(
         ),
         "text-blocks",
     )
-    words = written(
-        packed.select("block", "body").mapInArrow(block_words, "block long, slot int, word string, n long"), "block-words"
+    of_word = Window.partitionBy("word")
+    answers = written(
+        packed.select("block", "body")
+        .mapInArrow(block_words, "block long, slot int, word string, n long")
+        .select(
+            "block",
+            "slot",
+            F.col("n").alias("own"),
+            F.sum("n").over(of_word).alias("n"),
+            (F.min("block").over(of_word) == F.col("block")).alias("first"),
+        ),
+        "word-counts",
     )
-    vocabulary = written(words.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
-    tokens, distinct = vocabulary.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)
+    tokens, distinct = answers.agg(
+        F.coalesce(F.sum("own"), F.lit(0)), F.count_if(F.col("first") & (F.col("n") > 0))
     ).first()
     tree = train_tree(packed, depth, least)
 
@@ -203,10 +238,12 @@ def score_texts(
         known, base = (
             np.diff(np.concatenate([[0.0], np.cumsum(v[index])])[starts]) + v[-1] for v in values
         )
-        recent, lengths = byte_windows(own["text"].to_pylist())
-        recent, at = np.unique(last_bytes(recent, depth + 1), return_inverse=True)
-        owner = np.repeat(np.arange(len(lengths)), lengths)
-        score = np.bincount(owner, np.log10(tree.probability(recent))[at], len(lengths))
+        score = []
+        for texts in slices(own["text"].to_pylist()):
+            recent, lengths = byte_windows(texts)
+            recent, at = np.unique(last_bytes(recent, depth + 1), return_inverse=True)
+            owner = np.repeat(np.arange(len(lengths)), lengths)
+            score.append(np.bincount(owner, np.log10(tree.probability(recent))[at], len(lengths)))
         return pa.table(
             [
                 own["doc_id"],
@@ -215,12 +252,11 @@ def score_texts(
                 pa.array(np.rint(known).astype(np.int64)),
                 pa.array(np.full(own.num_rows, tokens)),
                 pa.array(base),
-                pa.array(score),
+                pa.array(np.concatenate(score)),
             ],
             schema=result,
         )
 
-    answers = words.select("block", "slot", "word").join(vocabulary, "word").drop("word")
     result = pa.schema(
         [
             marked_schema(kind),
@@ -234,7 +270,7 @@ def score_texts(
     )
     return (
         packed.groupBy("block")
-        .cogroup(answers.groupBy("block"))
+        .cogroup(answers.select("block", "slot", "n").groupBy("block"))
         .applyInArrow(
             add_up,
             f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, "

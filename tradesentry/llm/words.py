@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 
 TOKENIZER = "word_bpe_49k.json"
 #: Distinct words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED = 900_000
+REMEMBERED = 700_000
 
 
 def tokenizer_file(folder: str | None = None) -> str:
