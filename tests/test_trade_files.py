@@ -56,6 +56,14 @@ def sample_lines():
     rows += [line(5, 2, "T16"), line(5, 3, "T4")]
     # f06: clean and new, with a negative quantity and a derived value.
     rows += [line(6, 2, "T17", qty="-20", price="3.25")]
+    # f07: fields ending in a line break, and an out-of-range price without a value.
+    rows += [
+        line(7, 2, "T18", qty="500\n"),
+        line(7, 3, "T19", price="10.50\n"),
+        line(7, 4, "T20", value="10.50\n"),
+        line(7, 5, "T21", ts="2024-01-05 10:00:00\n"),
+        line(7, 6, "T22", qty="50000", price="12345678901.50"),
+    ]
     return rows
 
 
@@ -73,14 +81,14 @@ def _line_faults(r):
         out.add("missing_field")
     if present(side) and side not in ("BUY", "SELL"):
         out.add("bad_side")
-    if present(qty) and not (re.match(r"^-?[0-9]+$", qty) and -2**31 <= int(qty) < 2**31):
+    if present(qty) and not (re.fullmatch(r"-?[0-9]+", qty) and -2**31 <= int(qty) < 2**31):
         out.add("bad_quantity")
-    if present(price) and not (AMOUNT.match(price) and abs(Decimal(price)) < 10**10):
+    if present(price) and not (AMOUNT.fullmatch(price) and abs(Decimal(price)) < 10**10):
         out.add("bad_price")
-    if present(value) and not (AMOUNT.match(value) and abs(Decimal(value)) < 10**14):
+    if present(value) and not (AMOUNT.fullmatch(value) and abs(Decimal(value)) < 10**14):
         out.add("bad_value")
     if present(ts):
-        ok = bool(TS.match(ts))
+        ok = bool(TS.fullmatch(ts))
         if ok:
             try:
                 dt.datetime.fromisoformat(ts)
@@ -151,7 +159,7 @@ def test_loading_twice_adds_nothing_and_quarantines_rejected_files(spark, scratc
     loaded = load.read_loaded_trades(spark, scratch)
     assert loaded.count() == 5 and loaded.select("trade_id").distinct().count() == 5
     quarantined = load.read_quarantine(spark, scratch)
-    assert {r.source_file for r in quarantined.collect()} == {"landing/f02.csv", "landing/f04.csv", "landing/f05.csv"}
+    assert {r.source_file for r in quarantined.collect()} == {"landing/f02.csv", "landing/f04.csv", "landing/f05.csv", "landing/f07.csv"}
 
 
 def test_a_load_stopped_before_its_commit_is_redone(spark, scratch):

@@ -27,10 +27,10 @@ from tradesentry import schema
 from tradesentry.functions.columns import reasons_array
 from tradesentry.session import ensure_checkpoint_dir
 
-# Text forms accepted for the numeric and time fields.
-QUANTITY_FORM = r"^-?[0-9]+$"
-AMOUNT_FORM = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-TIMESTAMP_FORM = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9](\.[0-9]{1,6})?)$"
+# Text forms accepted for the numeric and time fields; \z, as $ also matches before a last line break.
+QUANTITY_FORM = r"^-?[0-9]+\z"
+AMOUNT_FORM = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+TIMESTAMP_FORM = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9](\.[0-9]{1,6})?)\z"
 
 PRICE_LIMIT = 10**10
 VALUE_LIMIT = 10**14
@@ -82,7 +82,7 @@ def parsed_lines(drops: DataFrame) -> DataFrame:
     typed = typed.withColumn("_value", F.when(value_missing, derived).otherwise(c("_given_value")))
     value_bad = F.when(
         value_missing,
-        c("_price").isNotNull() & c("_quantity").isNotNull()
+        (F.abs(c("_price")) < F.lit(PRICE_LIMIT)) & c("_quantity").isNotNull()
         & (c("_value").isNull() | (F.abs(c("_value")) >= F.lit(VALUE_LIMIT))),
     ).otherwise(c("_given_value").isNull() | (F.abs(c("_given_value")) >= F.lit(VALUE_LIMIT)))
     reasons = reasons_array(
@@ -124,7 +124,7 @@ def _with_id_reasons(lines: DataFrame, stored_ids: DataFrame) -> DataFrame:
     ).drop("_in_file", "_stored")
 
 
-def decide_files(lines: DataFrame, stored_ids: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def decide_files(lines: DataFrame, stored_ids: DataFrame) -> DataFrame:
     """Every line with its file's ``status`` (accepted or rejected) and all its ``reasons``.
 
     ``stored_ids`` holds the ``trade_id`` of every stored trade.
@@ -143,9 +143,8 @@ def decide_files(lines: DataFrame, stored_ids: DataFrame, max_rounds: int = 1000
     ids = (
         checked.where(_present("trade_id")).select("trade_id", "source_file", "_order").distinct()
     ).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        if status.where(F.col("status") == "undecided").limit(1).count() == 0:
-            break
+    # Each round decides at least the earliest open file.
+    while not status.where(F.col("status") == "undecided").isEmpty():
         s = ids.join(status.select("source_file", "status"), "source_file")
         per_id = s.groupBy("trade_id").agg(
             F.min(F.when(F.col("status") == "accepted", F.col("_order"))).alias("_acc"),
@@ -169,8 +168,6 @@ def decide_files(lines: DataFrame, stored_ids: DataFrame, max_rounds: int = 1000
             .alias("status"),
         )
         status = nxt.checkpoint(eager=True)
-    else:
-        raise RuntimeError("trade files could not be decided within the round limit")
     # Lines whose id also sits in an earlier accepted file.
     accepted_ids = ids.join(status.where(F.col("status") == "accepted").select("source_file"), "source_file")
     first_accepted = accepted_ids.groupBy("trade_id").agg(F.min("_order").alias("_first_acc"))

@@ -261,6 +261,7 @@ def pnl_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     run = report.run_report(
         spark, _valid(spark, data_dir), tables.read_breach_log(spark, data_dir), f"{root}/table", f"{root}/csv"
     )
+    report.log_top(run)
     return run.written
 
 

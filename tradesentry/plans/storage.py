@@ -17,7 +17,7 @@ A run that stops before publishing leaves only unreferenced files, so a
 restart simply writes again under a new commit id. Old commits stay on disk
 as history; nothing is removed by the library.
 
-Commit records are written by Spark itself (one small JSON file per commit).
+Commit records are written from the driver (one small JSON file per commit).
 A read resolves the visible commits once; their number is bounded by the
 table's key values (one per trade day) for replace tables.
 """
@@ -33,8 +33,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 COMMIT = "commit_id"
-# Largest visible-commit set read as a literal partition filter.
-LITERAL_LIMIT = 10_000
 
 
 def written_at(at=None) -> F.Column:
@@ -122,6 +120,9 @@ class CommitTable:
         columns = [f.name for f in self.schema.fields]
         out = rows.select(*columns).withColumn(COMMIT, F.lit(commit_id))
         partitions = [COMMIT] + ([self.key] if self.key else [])
+        if self.key:
+            # One task per day, several for a large one, instead of a file per task and day.
+            out = out.hint("rebalance", self.key)
         out.write.mode("append").partitionBy(*partitions).parquet(self.data_path)
         return commit_id
 
@@ -186,21 +187,12 @@ class CommitTable:
 
         The visible commits are resolved when ``read`` is called (a snapshot):
         commits published later do not change the returned DataFrame. The
-        resolved set has one entry per key value (trade day) or per commit;
-        up to ``LITERAL_LIMIT`` entries it becomes a partition filter, so
-        the scan lists only the visible folders; beyond that it is joined.
+        resolved set has one entry per key value (trade day) or per commit and
+        becomes a partition filter.
         """
+        keep = self._partition_filter(self.visible_commits().collect())
         data = self._data()
-        visible = self.visible_commits()
-        entries = visible.limit(LITERAL_LIMIT + 1).collect()
-        if len(entries) <= LITERAL_LIMIT:
-            keep = self._partition_filter(entries)
-            rows = data.where(keep) if keep is not None else data.limit(0)
-        else:
-            cond = data[COMMIT] == visible[COMMIT]
-            if self.mode == "replace" and self.key is not None:
-                cond = cond & data[self.key].eqNullSafe(visible[self.key])
-            rows = data.join(visible, cond, "left_semi")
+        rows = data.where(keep) if keep is not None else data.limit(0)
         return rows.select(*[f.name for f in self.schema.fields])
 
     def _partition_filter(self, entries) -> F.Column | None:
