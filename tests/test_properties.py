@@ -44,8 +44,11 @@ offsets = st.integers(min_value=0, max_value=3 * 3600 * 1_000_000)
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(st.tuples(st.sampled_from(["TR1", "TR2"]), offsets, st.booleans()), min_size=1, max_size=40))
-def test_rolling_counts_and_peaks_match_brute_force(spark, picks):
+@given(
+    st.lists(st.tuples(st.sampled_from(["TR1", "TR2"]), offsets, st.booleans()), min_size=1, max_size=40),
+    st.sampled_from([1, 7, 20, 90]),
+)
+def test_rolling_counts_and_peaks_match_brute_force(spark, picks, bucket_minutes):
     rows, times = [], {}
     for i, (trader, micros, repeat) in enumerate(picks):
         ts = START + dt.timedelta(microseconds=micros)
@@ -57,7 +60,8 @@ def test_rolling_counts_and_peaks_match_brute_force(spark, picks):
     valid = validation.valid_trades(spark.createDataFrame(rows, schema.TRADES))
     window = dt.timedelta(minutes=20)
     limits = RiskLimits(frequency_limit=2, window=window)
-    got = {r.trade_id: r.trade_count_window for r in rules.rolling_trade_counts(valid, limits).collect()}
+    counted = rules.rolling_trade_counts(valid, limits, dt.timedelta(minutes=bucket_minutes))
+    got = {r.trade_id: r.trade_count_window for r in counted.collect()}
     want = {}
     for tid, (trader, ts) in times.items():
         want[tid] = sum(

@@ -269,20 +269,22 @@ def approx_distinct_traders(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def intraday_position_peaks(valid: DataFrame, bucket: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+def intraday_position_peaks(valid: DataFrame, bucket: dt.timedelta = rules.BUCKET) -> DataFrame:
     """Per trade day, trader and symbol: the running net position farthest from flat, and when.
 
     The position limit is tested at the close; this shows excursions unwound
     before it. The running position at a time includes every trade up to
     and at that time. It is a prefix sum computed in two levels so that no
     task holds more than one bucket of one group: bucket totals are summed
-    in bucket order per group (a handful of rows), and each bucket's running
+    in bucket order per group (at most a day's buckets), and each bucket's running
     sum starts from that offset.
     """
     width = int(bucket.total_seconds() * 1_000_000)
     key = list(rules.KEY)
-    at_time = valid.groupBy(*key, "timestamp").agg(F.sum(signed_quantity()).alias("_q")).withColumn(
-        "_b", F.floor(epoch_micros("timestamp") / F.lit(width))
+    at_time = (
+        valid.groupBy(*key, "timestamp")
+        .agg(F.sum(signed_quantity()).alias("_q"), F.count(F.lit(1)).alias("_n"))
+        .withColumn("_b", F.floor(epoch_micros("timestamp") / F.lit(width)))
     )
     totals = at_time.groupBy(*key, "_b").agg(F.sum("_q").alias("_bq"))
     before = Window.partitionBy(*key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -299,9 +301,10 @@ def intraday_position_peaks(valid: DataFrame, bucket: dt.timedelta = dt.timedelt
             F.col("timestamp").alias("ts"),
         )
     )
-    per_group = positions.groupBy(*key).agg(peak.alias("_p"), F.sum("_q").alias("close_position"))
-    counts = valid.groupBy(*key).agg(F.count(F.lit(1)).alias("trade_count"))
-    return per_group.join(counts, key).select(
+    per_group = positions.groupBy(*key).agg(
+        peak.alias("_p"), F.sum("_q").alias("close_position"), F.sum("_n").alias("trade_count")
+    )
+    return per_group.select(
         *key,
         F.col("_p.pos").alias("peak_position"),
         F.col("_p.ts").alias("peak_time"),

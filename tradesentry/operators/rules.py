@@ -16,17 +16,18 @@ equals the union of single-day runs.
   the greatest ``trade_id``.
 
 Plans. Position and exposure are one partial/final aggregate and a filter.
-The rolling count is a window over (trade_date, trader_id, hour bucket):
-each trade is also copied, as a ghost row, into the next bucket, so every
-window ``(t - w, t]`` lies inside one partition while no partition holds more
-than two buckets of one trader's day. A trader with a third of all trades is
-therefore spread over many tasks. Inside a partition the count is the
-difference of two growing frames, which Spark evaluates in one pass instead
-of re-aggregating a sliding frame for every row.
+The rolling count is a running sum: every trade adds one at its time and takes
+one away a window later. The sum is computed in two levels, so that no task
+holds a trader's day or hour: totals per short time bucket are summed in bucket
+order (at most a day's buckets per trader), and each bucket's own running sum
+starts from there. A trader with a third of all trades is spread over as many
+tasks as the day has busy minutes.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +36,8 @@ from tradesentry.functions.columns import epoch_micros, money, signed_quantity
 from tradesentry.schema import DEFAULT_LIMITS, MONEY, RiskLimits
 
 KEY = ("trade_date", "trader_id", "symbol")
+#: Time span of one trader's trades that a task sums up at once.
+BUCKET = dt.timedelta(minutes=1)
 
 
 def _latest_trade() -> F.Column:
@@ -75,38 +78,47 @@ def exposure_cap_breaches(valid: DataFrame, limits: RiskLimits = DEFAULT_LIMITS)
     return _breach_rows(over, "trade_id", schema.EXPOSURE_CAP, F.col("trade_value"), limits.exposure_cap)
 
 
-def rolling_trade_counts(valid: DataFrame, limits: RiskLimits = DEFAULT_LIMITS) -> DataFrame:
+def rolling_trade_counts(
+    valid: DataFrame, limits: RiskLimits = DEFAULT_LIMITS, bucket: dt.timedelta = BUCKET
+) -> DataFrame:
     """For every valid trade, the trader's trades in ``(t - window, t]`` of the same day.
 
     Trades sharing a timestamp all get the count that includes every one of them.
+    The width of ``bucket`` changes how the work is split, not the result.
     """
-    return _bucketed_counts(valid, limits).select(
+    return _bucketed_counts(valid, limits, bucket).select(
         "trade_id", "trade_date", "trader_id", "symbol", "timestamp", "trade_count_window"
     )
 
 
-def _bucketed_counts(valid: DataFrame, limits: RiskLimits) -> DataFrame:
-    """Rolling counts that keep ``_t`` (microseconds) and ``_bucket``, still partitioned by
-    (trade_date, trader_id, _bucket), so later per-bucket steps need no new shuffle."""
-    width = limits.window_micros
-    base = valid.select(
-        "trade_id",
-        "trade_date",
-        "trader_id",
-        "symbol",
-        "timestamp",
-        epoch_micros("timestamp").alias("_t"),
-    ).withColumn("_bucket", F.floor(F.col("_t") / F.lit(width)))
-    # Offset 0 is the trade itself; offset 1 is its ghost in the next bucket,
-    # which only contributes to the counts of that bucket's trades.
-    both = base.withColumn("_ghost", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn(
-        "_bucket", F.col("_bucket") + F.col("_ghost")
+def _bucketed_counts(valid: DataFrame, limits: RiskLimits, bucket: dt.timedelta = BUCKET) -> DataFrame:
+    """Rolling counts that keep ``_t`` (microseconds) and ``_bucket``, for later per-bucket steps."""
+    trader_day = ["trade_date", "trader_id"]
+    entering = F.struct(epoch_micros("timestamp").alias("_t"), F.lit(1).alias("_change"))
+    leaving = F.struct(
+        (epoch_micros("timestamp") + F.lit(limits.window_micros)).alias("_t"), F.lit(-1).alias("_change")
+    )
+    changes = (
+        valid.select("trade_id", *trader_day, "symbol", "timestamp", F.explode(F.array(entering, leaving)).alias("_e"))
+        .select("trade_id", *trader_day, "symbol", "timestamp", "_e._t", "_e._change")
+        .withColumn("_bucket", F.floor(F.col("_t") / F.lit(bucket // dt.timedelta(microseconds=1))))
+    )
+    earlier = Window.partitionBy(*trader_day).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        changes.groupBy(*trader_day, "_bucket")
+        .agg(F.sum("_change").alias("_total"))
+        .select(*trader_day, "_bucket", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_carried"))
+    )
+    upto_now = (
+        Window.partitionBy(*trader_day, "_bucket").orderBy("_t").rangeBetween(Window.unboundedPreceding, 0)
+    )
+    return (
+        changes.withColumn("_here", F.sum("_change").over(upto_now))
+        .where(F.col("_change") == 1)
+        .join(carried, [*trader_day, "_bucket"])
+        .withColumn("trade_count_window", F.col("_carried") + F.col("_here"))
+        .drop("_change", "_here", "_carried")
     )
-    ordered = Window.partitionBy("trade_date", "trader_id", "_bucket").orderBy("_t")
-    upto_now = F.count(F.lit(1)).over(ordered.rangeBetween(Window.unboundedPreceding, 0))
-    before_window = F.count(F.lit(1)).over(ordered.rangeBetween(Window.unboundedPreceding, -width))
-    counted = both.withColumn("trade_count_window", upto_now - before_window)
-    return counted.where(F.col("_ghost") == 0).drop("_ghost")
 
 
 def peak_trade_frequency(valid: DataFrame, limits: RiskLimits = DEFAULT_LIMITS) -> DataFrame:
@@ -165,7 +177,7 @@ def frequency_burst_episodes(valid: DataFrame, limits: RiskLimits = DEFAULT_LIMI
 
     Plan: a burst is named by the time of the trader's latest earlier trade
     at or under the limit that day (its calm time). That time is a running
-    maximum inside hour buckets plus the maximum carried over from the day's
+    maximum inside short time buckets plus the maximum carried over from the day's
     earlier buckets (a window over one row per bucket), so a busy trader's
     day still spreads over many tasks; the bursts are then one partial/final
     aggregate.
