@@ -4,7 +4,7 @@ from decimal import Decimal
 import golden
 from tradesentry import schema
 from tradesentry.operators import pnl, rules, validation
-from tradesentry.streaming import jobs
+from tradesentry.streaming import incremental, jobs
 
 
 def _land(spark, folder, batches):
@@ -50,27 +50,30 @@ def test_stream_results_equal_batch_results_after_late_and_resent_rows(spark, sc
     assert positions[(golden.DAY, "TR004", "AAA")].over_limit
 
 
-def test_stream_restart_skips_processed_files(spark, scratch):
-    batches, _ = _arrivals()
+def test_stream_restart_takes_only_new_files_and_keeps_its_state(spark, scratch):
+    batches, everything = _arrivals()
     landing = _land(spark, f"{scratch}/landing", batches[:2])
-    first = jobs.exposure_alerts(spark, landing, f"{scratch}/state", files_per_batch=1).count()
-    _land(spark, f"{scratch}/landing2", [])
-    again = jobs.exposure_alerts(spark, landing, f"{scratch}/state", files_per_batch=1).count()
-    assert first == again
-
-
-def test_rows_cross_the_keyed_state_exactly(spark):
-    from pyspark.sql import functions as F
-
-    from tradesentry.streaming.incremental import JSON_OPTIONS, untag
-
-    # Made-up rows with microseconds, nulls and the largest stored value.
-    rows = [
-        ("a", "S", "T", "BUY", None, Decimal("1.05"), Decimal("99999999999999.99"),
-         dt.datetime(2024, 1, 1, 23, 59, 59, 999999), dt.datetime(2024, 1, 2, 0, 0, 0, 1)),
-        ("b", None, "T", "SELL", -5, None, None, None, dt.datetime(2024, 1, 2)),
-    ]
-    df = spark.createDataFrame(rows, schema.TRADES)
-    tagged = df.select("trade_id", F.to_json(F.struct(*df.columns), JSON_OPTIONS).alias("row_json"))
-    back = untag(tagged).drop("trade_date")
-    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+    jobs.daily_pnl(spark, landing, f"{scratch}/state", files_per_batch=1)
+    for i, rows in enumerate(batches[2:], start=2):
+        spark.createDataFrame(rows, schema.TRADES).coalesce(1).write.parquet(f"{scratch}/landing/b{i:03d}")
+    got = jobs.daily_pnl(spark, landing, f"{scratch}/state", files_per_batch=1)
+    # The re-sent p01 of the last file invalidates a row of the first run.
+    want = pnl.daily_pnl(validation.valid_trades(spark.createDataFrame(everything, schema.TRADES)))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
+
+
+def test_late_trades_are_those_stored_after_their_day(spark, scratch):
+    batches, _ = _arrivals()
+    landing = _land(spark, f"{scratch}/landing", batches)
+    got = {(r.trade_id, r.days_late) for r in jobs.late_trades(spark, landing, f"{scratch}/late").collect()}
+    assert got == {(t, 2) for t in ("c12", "p09", "e02")}
+
+
+def test_ids_with_rows_that_differ_are_repeated(spark):
+    # Made-up rows with microseconds, nulls and the largest stored value; "b" comes twice with another price.
+    a = ("a", "S", "T", "BUY", None, Decimal("1.05"), Decimal("99999999999999.99"),
+         dt.datetime(2024, 1, 1, 23, 59, 59, 999999), dt.datetime(2024, 1, 2, 0, 0, 0, 1))
+    b = ("b", None, "T", "SELL", -5, None, None, None, dt.datetime(2024, 1, 2))
+    ids = incremental.rows_by_id(spark.createDataFrame([a, a, b, b[:5] + (Decimal("2.00"),) + b[6:]], schema.TRADES))
+    assert [tuple(r) for r in incremental.single_rows(ids).drop("trade_date").collect()] == [a]
+    assert [r.trade_id for r in incremental.repeated_ids(ids).collect()] == ["b"]

@@ -14,7 +14,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_CONF = {
+#: Stream state lies on the executors' disks, without reserving room ahead, and its changes in
+#: the shared checkpoint.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+RECOMMENDED_CONF = STATE_CONF | {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
