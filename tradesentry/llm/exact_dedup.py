@@ -9,17 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradesentry.llm.helpers import SPACES, whole_text, written
-from tradesentry.session import scratch_table
-
-#: The state lies on the executors' disks, without reserving room ahead, and its changes in
-#: the shared checkpoint.
-STATE_CONF = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from tradesentry.session import STATE_CONF, scratch_table
 
 
 def without_spaces() -> Column:
