@@ -36,7 +36,9 @@ _STORED = [f.name for f in schema.TRADES.fields]
 
 def _distinct_with_id_rows(trades: DataFrame) -> DataFrame:
     distinct = trades.select(*_STORED).distinct()
-    per_id = Window.partitionBy("trade_id")
+    # Rows without an id have no count to share, so they are spread instead of meeting in one task.
+    spread = F.when(F.col("trade_id").isNull(), F.xxhash64(*_STORED))
+    per_id = Window.partitionBy("trade_id", spread)
     return distinct.withColumn("_id_rows", F.count(F.lit(1)).over(per_id))
 
 
