@@ -1,196 +1,123 @@
-"""Score texts with a probabilistic suffix tree over their bytes."""
+"""Score texts with a probabilistic suffix tree over words that no machine has to hold whole.
+
+The tree's contexts are the words before a token. All of its statistics are sums over the
+corpus, so documents travel in blocks: a block sends each of its distinct runs of words once,
+as a hash with its count, and gets the corpus total back. A second round sums what each
+context gains over the next shorter one, and tells every block which contexts stay.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tradesentry.llm.helpers import importable_on_workers, written
 from tradesentry.llm.words import blocks, split_words
 
-#: Bytes of text that share one exchange of words for their scores.
-BLOCK = 16_000_000
-#: Characters whose byte windows are in memory at once; a longer text is taken alone.
-SLICE = 3_000_000
-#: The end token. No word holds a line break, so it also separates texts.
+#: Bytes of text in a block.
+BLOCK = 8_000_000
+#: Sums are split by hash into this many groups at least, and so that a group has about so many tokens.
+GROUP_BITS, GROUP_TOKENS = 10, 1_000_000
+#: Follows the last word of each text. No word holds a line break.
 END = "\n"
+#: A context stays if it makes the training texts likelier by more than so many nats.
+LEAST_GAIN = 2.0
+#: The weight byte of a context that is not in the tree.
+DROPPED = 255
 
 
-class SuffixTree:
-    """Contexts of bytes, across words, and what follows them.
+class Runs:
+    """The tokens of a block of texts, and the distinct runs of 1 to ``depth + 1`` tokens in them.
 
-    ``levels[d]`` holds the retained contexts of d bytes: sorted contexts, how often each
-    occurs, how many different bytes follow, and the sorted (context, next byte) with counts.
+    ``keys[d]`` holds the ascending 64-bit hashes of the runs of d + 1 tokens, ``run[d]`` the
+    number of the one that ends at each position, and ``at[d]`` the positions with one: all
+    but the first d of each text.
     """
 
-    def __init__(self) -> None:
-        self.levels: list[tuple[np.ndarray, ...]] = []
-
-    def grow(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Add the next level: keep a context if its own distribution pays for itself.
-
-        The divergence from what the shorter contexts predict, in nats over all occurrences,
-        must exceed the cost of stating its distribution (half a logarithm per next byte).
-        """
-        depth = len(self.levels)
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order].astype(float)
-        contexts, first = np.unique(keys >> np.uint64(8), return_index=True)
-        owner = np.repeat(np.arange(len(contexts)), np.diff([*first, len(keys)]))
-        totals = np.bincount(owner, counts, len(contexts))
-        kinds = np.bincount(owner, minlength=len(contexts))
-        if depth and len(keys):
-            expected = self.probability(keys)
-            gain = np.bincount(owner, counts * np.log(counts / totals[owner] / expected))
-            kept = gain > kinds * np.log(totals + 1) / 2
-            keys, counts = keys[kept[owner]], counts[kept[owner]]
-            contexts, totals, kinds = contexts[kept], totals[kept], kinds[kept]
-        self.levels.append((contexts, totals, kinds.astype(float), keys, counts))
-
-    def probability(self, recent: np.ndarray) -> np.ndarray:
-        """The probability of each last byte of ``recent`` after the bytes before it.
-
-        The longest retained suffix of those decides; its counts are smoothed with the next
-        shorter suffix's distribution, in proportion to the number of different bytes seen.
-        """
-        result = np.full(len(recent), 1 / 256)
-        for d, (contexts, totals, kinds, keys, counts) in enumerate(self.levels):
-            if not len(contexts):
-                continue
-            key = last_bytes(recent, d + 1)
-            at = np.searchsorted(contexts, key >> np.uint64(8)).clip(max=len(contexts) - 1)
-            known = np.flatnonzero(contexts[at] == key >> np.uint64(8))
-            at, key = at[known], key[known]
-            entry = np.searchsorted(keys, key).clip(max=len(keys) - 1)
-            seen = np.where(keys[entry] == key, counts[entry], 0)
-            result[known] = (seen + kinds[at] * result[known]) / (totals[at] + kinds[at])
-        return result
-
-
-def last_bytes(recent: np.ndarray, n: int) -> np.ndarray:
-    return recent & np.uint64(2 ** (8 * n) - 1)
-
-
-def byte_windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of the texts and their ends, it and the 7 before; and the bytes per text.
-
-    A text's first bytes follow a line break and, before that, nothing (zeros).
-    """
-    text = np.frombuffer((END + "".join(t + END for t in texts)).encode(), np.uint8)
-    recent = text.astype(np.uint64)
-    for step in (1, 2, 4):
-        recent[step:] |= recent[:-step] << np.uint64(8 * step)
-    breaks = np.flatnonzero(text == ord(END))
-    for n in range(1, 7):
-        early = breaks[:-1] + n
-        early = early[early <= breaks[1:]]
-        recent[early] = last_bytes(recent[early], n + 1)
-    return recent[1:], np.diff(breaks)
-
-
-def train_tree(packed: DataFrame, depth: int, least: float) -> SuffixTree:
-    """Learn from all texts of the packed blocks that are not held out.
-
-    Only contexts that make up at least the share ``least`` of all positions are considered:
-    at most ``2 / least`` per level, which bounds the tree however large the corpus is. A
-    first pass finds candidates: a context that frequent has half its occurrences in slices
-    where it makes up at least half that share. A second pass counts what follows them.
+    def __init__(self, body: pa.BinaryScalar, depth: int):
+        self.texts = pa.ipc.open_stream(body.as_buffer()).read_all()
+        starts, words = split_words(self.texts["text"].chunk(0))
+        names = [*words.dictionary.to_pylist(), END]
+        hashes = np.fromiter(map(xxh3_64_intdigest, names), np.uint64, len(names))
+        index = words.indices.to_numpy(zero_copy_only=False)
+        tokens = np.insert(index, starts[1:], len(names) - 1)
+        self.lengths = np.diff(starts) + 1
+        self.first = starts[:-1] + np.arange(len(self.lengths))
+        self.learned = np.repeat(~self.texts["held_out"].to_numpy(), self.lengths)
+        place = np.arange(len(tokens)) - np.repeat(self.first, self.lengths)
+        keys, number = np.unique(hashes, return_inverse=True)
+        self.keys, self.run, self.at = [keys], [number[tokens]], [np.arange(len(tokens))]
+        ending = hashes[tokens]
+        for d in range(1, depth + 1):
+            at = np.flatnonzero(place >= d)
+            ending[at] = mixed(ending[at - 1], hashes[tokens[at]])
+            keys, number = np.unique(ending[at], return_inverse=True)
+            run = np.zeros(len(tokens), np.int32)
+            run[at] = number
+            self.keys, self.run, self.at = [*self.keys, keys], [*self.run, run], [*self.at, at]
+
+    def counts(self, d: int) -> np.ndarray:
+        """How often training texts of this block hold each run of d + 1 tokens."""
+        at = self.at[d]
+        return np.bincount(self.run[d][at[self.learned[at]]], minlength=len(self.keys[d]))
+
+    def contexts(self, d: int, totals: list[np.ndarray]) -> np.ndarray:
+        """Runs of d tokens that a token follows here and that training texts hold at least twice."""
+        followed = np.zeros(len(self.keys[d - 1]), bool)
+        followed[self.run[d - 1][self.at[d] - 1]] = True
+        return np.flatnonzero(followed & (totals[d - 1] > 1))
+
+
+def mixed(before: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hashes of runs from those of all but the last token and of the last."""
+    mix = (before ^ (before >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + last
+    mix = (mix ^ (mix >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return mix ^ (mix >> np.uint64(32))
+
+
+def cut(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of the values, as one binary from each start to the next."""
+    ends = np.append(starts, len(values)) * values.itemsize
+    data = pa.py_buffer(np.ascontiguousarray(values))
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends.astype(np.int32)), data])
+
+
+def joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def dealt(block: int, level: int, bits: int, keys: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+    """One row per group for a block's ascending keys and their values.
+
+    The first bits of a key name its group. Single words keep the whole key, so that their
+    counts are exact. Longer runs keep the next 32 bits: of a group's runs, fewer than one in a
+    thousand share them with another.
     """
-
-    def frequent(level: int, context: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        return weight >= max(1, weight.sum() * least / 2)
-
-    schema = "level int, key long, n long"
-    bodies = packed.select("body")
-    positions = packed.agg(F.sum("positions")).first()[0] or 0
-    found = (
-        bodies.mapInArrow(tally(depth, True, frequent), schema)
-        .groupBy("level", "key")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= positions * least / 2)
-        .toArrow()
+    group = (keys >> np.uint64(64 - bits)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(group, prepend=-1))
+    short = keys if level == 0 else ((keys << np.uint64(bits)) >> np.uint64(32)).astype("<u4")
+    columns = {"keys": short, **values}
+    return pa.record_batch(
+        {
+            "group": pa.array(group[starts] + (level << bits)),
+            "block": pa.array(np.full(len(starts), block)),
+            **{name: cut(column, starts) for name, column in columns.items()},
+        }
     )
-    candidates = [
-        np.sort(found.filter(pc.equal(found["level"], d))["key"].to_numpy().astype(np.uint64))
-        for d in range(depth + 1)
-    ]
-
-    def following(level: int, key: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        if not len(known := candidates[level]):
-            return np.zeros(len(key), bool)
-        at = np.searchsorted(known, key >> np.uint64(8)).clip(max=len(known) - 1)
-        return known[at] == key >> np.uint64(8)
-
-    counts = bodies.mapInArrow(tally(depth, False, following), schema).groupBy("level", "key").agg(F.sum("n").alias("n"))
-    counts = counts.toArrow()
-    tree = SuffixTree()
-    for level in range(depth + 1):
-        own = counts.filter(pc.equal(counts["level"], level))
-        tree.grow(own["key"].to_numpy().view(np.uint64), own["n"].to_numpy())
-    return tree
-
-
-def tally(
-    depth: int, of_context: bool, choose: Callable[[int, np.ndarray, np.ndarray], np.ndarray]
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task's work: count the chosen contexts, or contexts with the next byte, of training texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for body in (body for batch in batches for body in batch.column(0)):
-            own = unpacked(body)
-            for texts in slices(own["text"].filter(pc.invert(own["held_out"])).to_pylist()):
-                recent, weight = last_bytes(byte_windows(texts)[0], depth + 1), None
-                for level in range(depth, -1, -1):
-                    recent, weight = summed(last_bytes(recent, level + 1), weight)
-                    key, n = summed(recent >> np.uint64(8), weight) if of_context else (recent, weight)
-                    chosen = choose(level, key, n)
-                    key, n = key[chosen], n[chosen]
-                    if level in found:
-                        key = np.concatenate([found[level][0], key])
-                        key, n = summed(key, np.concatenate([found[level][1], n]))
-                    found[level] = key, n
-        for level, (key, n) in found.items():
-            yield pa.record_batch(
-                {
-                    "level": pa.array(np.full(len(key), level, np.int32)),
-                    "key": pa.array(key.view(np.int64)),
-                    "n": pa.array(n),
-                }
-            )
-
-    return count
-
-
-def slices(texts: list[str]) -> Iterator[list[str]]:
-    """The texts in order, in lists of about ``SLICE`` characters."""
-    part, size = [], 0
-    for text in texts:
-        if part and size + len(text) > SLICE:
-            yield part
-            part, size = [], 0
-        part.append(text)
-        size += len(text)
-    if part:
-        yield part
-
-
-def summed(keys: np.ndarray, weight: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys with their summed weights, one each if there are none."""
-    if weight is None:
-        return np.unique(keys, return_counts=True)
-    keys, at = np.unique(keys, return_inverse=True)
-    return keys, np.bincount(at, weight, len(keys)).astype(np.int64)
-
-
-def score_texts(
-    docs: DataFrame, held_out: Column, depth: int = 6, least: float = 6e-6
-) -> DataFrame:
+
+
+def answered(rows: pa.Table, groups: pa.Array | pa.ChunkedArray, values: np.ndarray, width: int) -> dict:
+    """Columns that give each block the values of the keys it sent, in its order."""
+    sent = np.array([len(k) // width for k in rows["keys"].to_pylist()])
+    return {"block": rows["block"], "group": groups, "answer": cut(values, np.cumsum(sent) - sent)}
+
+
+def score_texts(docs: DataFrame, held_out: Column, depth: int = 2) -> DataFrame:
     """Score every whole text by a suffix tree learned from those that are not held out.
 
     Texts are lower-cased (A-Z) and cut at white space; each ends with an end token. Returns
@@ -199,78 +126,92 @@ def score_texts(
     ``base_score`` by single-token counts with one added, ``score`` by the tree. Null texts
     count as empty, that is the end token alone; ``held_out`` null counts as false.
 
-    Documents travel in blocks. A block sends each of its distinct words once and gets its
-    count back, so traffic follows the vocabularies and no task needs the whole one.
+    The tree's root is the distribution of ``base_score``. A context is up to ``depth`` words
+    of the same text. It stays in the tree if its own next tokens diverge enough from those of
+    the next shorter context (``choose``), so the tree grows with the corpus. A token's
+    probability comes from the longest context in the tree, smoothed with the shorter ones'.
     """
     importable_on_workers(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
     marked = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
     packed = written(
-        marked.mapInArrow(pack_blocks, "positions long, body binary").withColumn(
-            "block", F.monotonically_increasing_id()
-        ),
+        marked.mapInArrow(pack_blocks, "tokens long, body binary")
+        .withColumn("block", F.monotonically_increasing_id())
+        .select("block", "tokens", "body"),
         "text-blocks",
     )
-    of_word = Window.partitionBy("word")
-    answers = written(
+    positions = packed.agg(F.sum("tokens")).first()[0] or 0
+    bits = max(GROUP_BITS, (positions // GROUP_TOKENS).bit_length())
+
+    def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, body in (row for b in batches for row in zip(b["block"], b["body"], strict=True)):
+            runs = Runs(body, depth)
+            for d in range(depth + 1):
+                yield dealt(block.as_py(), d, bits, runs.keys[d], n=runs.counts(d).astype("<u4"))
+
+    def add_counts(rows: pa.Table) -> pa.Table:
+        single = rows["group"][0].as_py() >> bits == 0
+        keys = joined(rows["keys"], "<u8" if single else "<u4")
+        distinct, at = np.unique(keys, return_inverse=True)
+        totals = np.bincount(at, joined(rows["n"], "<u4"), len(distinct)).astype("<i8")
+        sums = np.zeros((2, rows.num_rows), np.int64)
+        sums[:, 0] = (totals.sum(), np.count_nonzero(totals)) if single else 0
+        found = answered(rows, rows["group"], totals[at], keys.itemsize)
+        return pa.table(found | {"tokens": pa.array(sums[0]), "kinds": pa.array(sums[1])})
+
+    totals = written(
         packed.select("block", "body")
-        .mapInArrow(block_words, "block long, slot int, word string, n long")
-        .select(
-            "block",
-            "slot",
-            F.col("n").alias("own"),
-            F.sum("n").over(of_word).alias("n"),
-            (F.min("block").over(of_word) == F.col("block")).alias("first"),
-        ),
-        "word-counts",
+        .mapInArrow(send_counts, "group long, block long, keys binary, n binary")
+        .groupBy("group")
+        .applyInArrow(add_counts, "block long, group long, answer binary, tokens long, kinds long"),
+        "run-counts",
+    )
+    size = totals.agg(F.sum("tokens"), F.sum("kinds")).first()
+    mass = (size[0] or 0) + (size[1] or 0) + 1
+    totals = totals.select("block", "group", "answer")
+
+    def send_gains(block: pa.Table, answers: pa.Table) -> pa.Table:
+        runs = Runs(block["body"][0], depth)
+        found = [joined(level, "<i8") for level in levels(answers, bits, depth + 1)]
+        sent = [
+            dealt(block["block"][0].as_py(), d, bits, runs.keys[d - 1][own], **{k: v[own] for k, v in gains.items()})
+            for d, gains in enumerate(context_gains(runs, found, mass), 1)
+            for own in [runs.contexts(d, found)]
+        ]
+        return pa.Table.from_batches(sent)
+
+    choices = written(
+        packed.select("block", "body").groupBy("block")
+        .cogroup(totals.groupBy("block"))
+        .applyInArrow(send_gains, "group long, block long, keys binary, gain binary, again binary, fresh binary")
+        .groupBy("group")
+        .applyInArrow(lambda rows: choose(rows, depth << bits), "block long, group long, answer binary"),
+        "context-weights",
     )
-    tokens, distinct = answers.agg(
-        F.coalesce(F.sum("own"), F.lit(0)), F.count_if(F.col("first") & (F.col("n") > 0))
-    ).first()
-    tree = train_tree(packed, depth, least)
 
     def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
-        own = unpacked(block["body"][0])
-        n = answers["n"].to_numpy()[np.argsort(answers["slot"].to_numpy())]
-        values = n > 0, np.log10((n + 1) / (tokens + distinct + 1))
-        starts, coded = split_words(own["text"].chunk(0))
-        index = coded.indices.to_numpy(zero_copy_only=False)
-        known, base = (
-            np.diff(np.concatenate([[0.0], np.cumsum(v[index])])[starts]) + v[-1] for v in values
-        )
-        score = []
-        for texts in slices(own["text"].to_pylist()):
-            recent, lengths = byte_windows(texts)
-            recent, at = np.unique(last_bytes(recent, depth + 1), return_inverse=True)
-            owner = np.repeat(np.arange(len(lengths)), lengths)
-            score.append(np.bincount(owner, np.log10(tree.probability(recent))[at], len(lengths)))
+        runs = Runs(block["body"][0], depth)
+        found = levels(answers, bits, 2 * depth + 1)
+        known = [joined(level, "<i8") for level in found[: depth + 1]]
+        weights = [joined(level, "u1") for level in found[depth + 1 :]]
+        single = known[0][runs.run[0]]
+        base = (single + 1) / mass
+        n = len(runs.first)
         return pa.table(
-            [
-                own["doc_id"],
-                own["held_out"],
-                pa.array(np.diff(starts) + 1),
-                pa.array(np.rint(known).astype(np.int64)),
-                pa.array(np.full(own.num_rows, tokens)),
-                pa.array(base),
-                pa.array(np.concatenate(score)),
-            ],
-            schema=result,
+            {
+                "doc_id": runs.texts["doc_id"],
+                "held_out": runs.texts["held_out"],
+                "n_tokens": pa.array(runs.lengths),
+                "n_known": pa.array(np.add.reduceat(single > 0, runs.first, dtype=np.int64)),
+                "train_tokens": pa.array(np.full(n, size[0] or 0)),
+                "base_score": pa.array(np.add.reduceat(np.log10(base), runs.first)),
+                "score": pa.array(np.add.reduceat(np.log10(probability(runs, known, weights, base)), runs.first)),
+            }
         )
 
-    result = pa.schema(
-        [
-            marked_schema(kind),
-            ("held_out", pa.bool_()),
-            ("n_tokens", pa.int64()),
-            ("n_known", pa.int64()),
-            ("train_tokens", pa.int64()),
-            ("base_score", pa.float64()),
-            ("score", pa.float64()),
-        ]
-    )
     return (
-        packed.groupBy("block")
-        .cogroup(answers.select("block", "slot", "n").groupBy("block"))
+        packed.select("block", "body").groupBy("block")
+        .cogroup(totals.union(choices).groupBy("block"))
         .applyInArrow(
             add_up,
             f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
@@ -279,56 +220,80 @@ def score_texts(
     )
 
 
-def marked_schema(kind: str) -> tuple[str, pa.DataType]:
-    return "doc_id", {"bigint": pa.int64(), "int": pa.int32()}.get(kind, pa.string())
-
-
 def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents in compressed blocks: lower-case words with one space between them."""
     for block in (part for batch in batches for part in blocks(batch, "text", BLOCK)):
-        texts = [
-            b" ".join((t or "").encode().lower().split()).decode()
-            for t in block.column(2).to_pylist()
-        ]
-        own = pa.record_batch(
-            [*block.columns[:2], pa.array(texts, pa.string())], ["doc_id", "held_out", "text"]
-        )
+        words = [(t or "").encode().lower().split() for t in block.column(2).to_pylist()]
+        texts = pa.array([b" ".join(w).decode() for w in words], pa.string())
+        own = pa.record_batch([*block.columns[:2], texts], ["doc_id", "held_out", "text"])
         sink = pa.BufferOutputStream()
         options = pa.ipc.IpcWriteOptions(compression="zstd")
         with pa.ipc.new_stream(sink, own.schema, options=options) as stream:
             stream.write_batch(own)
-        learned = own.column(2).filter(pc.invert(own.column(1)))
-        positions = len(learned) + (pc.sum(pc.binary_length(learned)).as_py() or 0)
         yield pa.record_batch(
             {
-                "positions": pa.array([positions], pa.int64()),
+                "tokens": pa.array([len(words) + sum(map(len, words))], pa.int64()),
                 "body": pa.array([sink.getvalue().to_pybytes()], pa.binary()),
             }
         )
 
 
-def unpacked(body: pa.BinaryScalar) -> pa.Table:
-    return pa.ipc.open_stream(body.as_buffer()).read_all()
-
-
-def block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's distinct words, numbered, with their training occurrences; the end token is last."""
-    for number, body in (
-        row for batch in batches for row in zip(batch.column(0), batch.column(1), strict=True)
-    ):
-        own = unpacked(body)
-        starts, coded = split_words(own["text"].chunk(0))
-        used = ~own["held_out"].to_numpy()
-        index = coded.indices.to_numpy(zero_copy_only=False)[np.repeat(used, np.diff(starts))]
-        words = pa.concat_arrays([coded.dictionary.cast(pa.string()), pa.array([END])])
-        n = np.append(np.bincount(index, minlength=len(words) - 1), used.sum())
-        for start in range(0, len(words), 100_000):
-            part = words.slice(start, 100_000)
-            yield pa.record_batch(
-                {
-                    "block": pa.array(np.full(len(part), number.as_py())),
-                    "slot": pa.array(np.arange(start, start + len(part), dtype=np.int32)),
-                    "word": part,
-                    "n": pa.array(n[start : start + len(part)].astype(np.int64)),
-                }
-            )
+def levels(answers: pa.Table, bits: int, number: int) -> list[pa.ChunkedArray]:
+    """The answers a block got for each level, in the order of the keys it sent."""
+    answers = answers.sort_by("group")
+    ends = np.searchsorted(answers["group"].to_numpy() >> bits, np.arange(number + 1))
+    return [answers["answer"].slice(a, b - a) for a, b in zip(ends, ends[1:], strict=False)]
+
+
+def context_gains(runs: Runs, totals: list[np.ndarray], mass: int) -> Iterator[dict[str, np.ndarray]]:
+    """For each context length, what this block's training texts say about every context.
+
+    Each token is judged by the other occurrences of its context alone. ``again`` counts tokens
+    that follow the context elsewhere too, ``fresh`` the others; ``gain`` sums, over the former,
+    how much likelier they are after it, in nats, than after the next shorter context.
+    """
+    shorter = np.log((totals[0][runs.run[0]] + 1) / mass)
+    for d in range(1, len(totals)):
+        at = runs.at[d][runs.learned[runs.at[d]]]
+        context = runs.run[d - 1][at - 1]
+        seen = totals[d][runs.run[d][at]]
+        again = seen > 1
+        at, own, seen = at[again], context[again], seen[again]
+        own_share = np.log((seen - 1) / (totals[d - 1][own] - 1))
+        n = len(runs.keys[d - 1])
+        yield {
+            "gain": np.bincount(own, own_share - shorter[at], n).astype("<f4"),
+            "again": np.bincount(own, minlength=n).astype("<u4"),
+            "fresh": np.bincount(context[~again], minlength=n).astype("<u4"),
+        }
+        shorter[at] = np.maximum(shorter[at], own_share)
+
+
+def choose(rows: pa.Table, offset: int) -> pa.Table:
+    """Which contexts of a group are in the tree, and how much weight each leaves to the shorter ones.
+
+    That weight is the share of fresh tokens. Telling fresh tokens from others costs the
+    entropy of that share; the divergence from the next shorter context has to pay for it.
+    """
+    keys, at = np.unique(joined(rows["keys"], "<u4"), return_inverse=True)
+    kinds = {"gain": "<f4", "again": "<u4", "fresh": "<u4"}
+    gain, again, fresh = (np.bincount(at, joined(rows[k], kind), len(keys)) for k, kind in kinds.items())
+    rest = np.ceil((fresh + 1) / (again + fresh + 2) * DROPPED).clip(1, DROPPED - 1)
+    gain += again * np.log1p(-rest / DROPPED) + fresh * np.log(rest / DROPPED)
+    weight = np.where(gain > LEAST_GAIN, rest, DROPPED).astype("u1")
+    groups = pa.array(rows["group"].to_numpy() + offset)
+    return pa.table(answered(rows, groups, weight[at], 4))
+
+
+def probability(
+    runs: Runs, totals: list[np.ndarray], weights: list[np.ndarray], base: np.ndarray
+) -> np.ndarray:
+    """Each token's probability after the longest context before it that is in the tree."""
+    result = base.copy()
+    for d, weight in enumerate(weights, 1):
+        rest = np.ones(len(runs.keys[d - 1]))
+        rest[runs.contexts(d, totals)] = weight / DROPPED
+        context = runs.run[d - 1][runs.at[d] - 1]
+        share = totals[d][runs.run[d][runs.at[d]]] / np.maximum(totals[d - 1][context], 1)
+        result[runs.at[d]] = (1 - rest[context]) * share + rest[context] * result[runs.at[d]]
+    return result
