@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tradesentry.session import scratch_table
 
+#: Makes Spark delete a query's shuffle files when it ends.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: The characters that separate words.
 SPACES = " \t\n\x0b\f\r"
 
@@ -25,11 +27,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """Write a frame to the cluster's shared folder and read it back.
 
     Cuts the lineage: what follows reads files that outlive lost executors, and
-    several readers do not compute the frame again.
+    several readers do not compute the frame again. The shuffle files behind the
+    frame are of no more use then, so Spark frees the executors' disks of them.
     """
-    path = scratch_table(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch_table(spark, name)
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def whole_text(text: str = "text") -> Column:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from tradesentry.llm.helpers import importable_on_workers, written
 from tradesentry.llm.words import blocks, split_words
@@ -87,11 +88,21 @@ def cut(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends.astype(np.int32)), data])
 
 
-def joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+def squeezed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The columns of the values from each start to the next, compressed: most are small counts."""
+    compress, ends = ZstdCompressor(level=1).compress, [*starts[1:].tolist(), values.shape[1]]
+    parts = (values[:, a:b].tobytes() for a, b in zip(starts.tolist(), ends, strict=True))
+    return pa.array([compress(part) for part in parts], pa.binary())
 
 
-def dealt(block: int, level: int, bits: int, keys: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+def stretched(column: pa.ChunkedArray, kind: str, rows: int = 1) -> np.ndarray:
+    """The values of all parts side by side."""
+    decompress = ZstdDecompressor().decompress
+    parts = [np.frombuffer(decompress(part), kind).reshape(rows, -1) for part in column.to_pylist()]
+    return np.concatenate([np.zeros((rows, 0), kind), *parts], axis=1)
+
+
+def dealt(block: int, level: int, bits: int, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
     """One row per group for a block's ascending keys and their values.
 
     The first bits of a key name its group. Single words keep the whole key, so that their
@@ -101,12 +112,12 @@ def dealt(block: int, level: int, bits: int, keys: np.ndarray, **values: np.ndar
     group = (keys >> np.uint64(64 - bits)).astype(np.int64)
     starts = np.flatnonzero(np.diff(group, prepend=-1))
     short = keys if level == 0 else ((keys << np.uint64(bits)) >> np.uint64(32)).astype("<u4")
-    columns = {"keys": short, **values}
     return pa.record_batch(
         {
             "group": pa.array(group[starts] + (level << bits)),
             "block": pa.array(np.full(len(starts), block)),
-            **{name: cut(column, starts) for name, column in columns.items()},
+            "keys": cut(short, starts),
+            "numbers": squeezed(values, starts),
         }
     )
 
@@ -114,7 +125,7 @@ def dealt(block: int, level: int, bits: int, keys: np.ndarray, **values: np.ndar
 def answered(rows: pa.Table, groups: pa.Array | pa.ChunkedArray, values: np.ndarray, width: int) -> dict:
     """Columns that give each block the values of the keys it sent, in its order."""
     sent = np.array([len(k) // width for k in rows["keys"].to_pylist()])
-    return {"block": rows["block"], "group": groups, "answer": cut(values, np.cumsum(sent) - sent)}
+    return {"block": rows["block"], "group": groups, "answer": squeezed(values[None], np.cumsum(sent) - sent)}
 
 
 def score_texts(docs: DataFrame, held_out: Column, depth: int = 2) -> DataFrame:
@@ -147,13 +158,13 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = 2) -> DataFrame:
         for block, body in (row for b in batches for row in zip(b["block"], b["body"], strict=True)):
             runs = Runs(body, depth)
             for d in range(depth + 1):
-                yield dealt(block.as_py(), d, bits, runs.keys[d], n=runs.counts(d).astype("<u4"))
+                yield dealt(block.as_py(), d, bits, runs.keys[d], runs.counts(d)[None].astype("<u4"))
 
     def add_counts(rows: pa.Table) -> pa.Table:
         single = rows["group"][0].as_py() >> bits == 0
-        keys = joined(rows["keys"], "<u8" if single else "<u4")
+        keys = np.frombuffer(b"".join(rows["keys"].to_pylist()), "<u8" if single else "<u4")
         distinct, at = np.unique(keys, return_inverse=True)
-        totals = np.bincount(at, joined(rows["n"], "<u4"), len(distinct)).astype("<i8")
+        totals = np.bincount(at, stretched(rows["numbers"], "<u4")[0], len(distinct)).astype("<i8")
         sums = np.zeros((2, rows.num_rows), np.int64)
         sums[:, 0] = (totals.sum(), np.count_nonzero(totals)) if single else 0
         found = answered(rows, rows["group"], totals[at], keys.itemsize)
@@ -161,7 +172,7 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = 2) -> DataFrame:
 
     totals = written(
         packed.select("block", "body")
-        .mapInArrow(send_counts, "group long, block long, keys binary, n binary")
+        .mapInArrow(send_counts, "group long, block long, keys binary, numbers binary")
         .groupBy("group")
         .applyInArrow(add_counts, "block long, group long, answer binary, tokens long, kinds long"),
         "run-counts",
@@ -172,9 +183,9 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = 2) -> DataFrame:
 
     def send_gains(block: pa.Table, answers: pa.Table) -> pa.Table:
         runs = Runs(block["body"][0], depth)
-        found = [joined(level, "<i8") for level in levels(answers, bits, depth + 1)]
+        found = [stretched(level, "<i8")[0] for level in levels(answers, bits, depth + 1)]
         sent = [
-            dealt(block["block"][0].as_py(), d, bits, runs.keys[d - 1][own], **{k: v[own] for k, v in gains.items()})
+            dealt(block["block"][0].as_py(), d, bits, runs.keys[d - 1][own], gains[:, own])
             for d, gains in enumerate(context_gains(runs, found, mass), 1)
             for own in [runs.contexts(d, found)]
         ]
@@ -183,7 +194,7 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = 2) -> DataFrame:
     choices = written(
         packed.select("block", "body").groupBy("block")
         .cogroup(totals.groupBy("block"))
-        .applyInArrow(send_gains, "group long, block long, keys binary, gain binary, again binary, fresh binary")
+        .applyInArrow(send_gains, "group long, block long, keys binary, numbers binary")
         .groupBy("group")
         .applyInArrow(lambda rows: choose(rows, depth << bits), "block long, group long, answer binary"),
         "context-weights",
@@ -192,8 +203,8 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = 2) -> DataFrame:
     def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
         runs = Runs(block["body"][0], depth)
         found = levels(answers, bits, 2 * depth + 1)
-        known = [joined(level, "<i8") for level in found[: depth + 1]]
-        weights = [joined(level, "u1") for level in found[depth + 1 :]]
+        known = [stretched(level, "<i8")[0] for level in found[: depth + 1]]
+        weights = [stretched(level, "u1")[0] for level in found[depth + 1 :]]
         single = known[0][runs.run[0]]
         base = (single + 1) / mass
         n = len(runs.first)
@@ -245,12 +256,12 @@ def levels(answers: pa.Table, bits: int, number: int) -> list[pa.ChunkedArray]:
     return [answers["answer"].slice(a, b - a) for a, b in zip(ends, ends[1:], strict=False)]
 
 
-def context_gains(runs: Runs, totals: list[np.ndarray], mass: int) -> Iterator[dict[str, np.ndarray]]:
-    """For each context length, what this block's training texts say about every context.
+def context_gains(runs: Runs, totals: list[np.ndarray], mass: int) -> Iterator[np.ndarray]:
+    """For each context length, three rows of what this block's training texts say of every context.
 
-    Each token is judged by the other occurrences of its context alone. ``again`` counts tokens
-    that follow the context elsewhere too, ``fresh`` the others; ``gain`` sums, over the former,
-    how much likelier they are after it, in nats, than after the next shorter context.
+    Each token is judged by the other occurrences of its context alone. The second row counts
+    tokens that follow the context elsewhere too, the third the others. The first sums, over the
+    former, how much likelier they are after it, in nats, than after the next shorter context.
     """
     shorter = np.log((totals[0][runs.run[0]] + 1) / mass)
     for d in range(1, len(totals)):
@@ -261,11 +272,8 @@ def context_gains(runs: Runs, totals: list[np.ndarray], mass: int) -> Iterator[d
         at, own, seen = at[again], context[again], seen[again]
         own_share = np.log((seen - 1) / (totals[d - 1][own] - 1))
         n = len(runs.keys[d - 1])
-        yield {
-            "gain": np.bincount(own, own_share - shorter[at], n).astype("<f4"),
-            "again": np.bincount(own, minlength=n).astype("<u4"),
-            "fresh": np.bincount(context[~again], minlength=n).astype("<u4"),
-        }
+        gain = np.bincount(own, own_share - shorter[at], n)
+        yield np.array([gain, np.bincount(own, minlength=n), np.bincount(context[~again], minlength=n)], "<f4")
         shorter[at] = np.maximum(shorter[at], own_share)
 
 
@@ -275,9 +283,10 @@ def choose(rows: pa.Table, offset: int) -> pa.Table:
     That weight is the share of fresh tokens. Telling fresh tokens from others costs the
     entropy of that share; the divergence from the next shorter context has to pay for it.
     """
-    keys, at = np.unique(joined(rows["keys"], "<u4"), return_inverse=True)
-    kinds = {"gain": "<f4", "again": "<u4", "fresh": "<u4"}
-    gain, again, fresh = (np.bincount(at, joined(rows[k], kind), len(keys)) for k, kind in kinds.items())
+    keys = np.frombuffer(b"".join(rows["keys"].to_pylist()), "<u4")
+    keys, at = np.unique(keys, return_inverse=True)
+    numbers = stretched(rows["numbers"], "<f4", 3)
+    gain, again, fresh = (np.bincount(at, row, len(keys)) for row in numbers)
     rest = np.ceil((fresh + 1) / (again + fresh + 2) * DROPPED).clip(1, DROPPED - 1)
     gain += again * np.log1p(-rest / DROPPED) + fresh * np.log(rest / DROPPED)
     weight = np.where(gain > LEAST_GAIN, rest, DROPPED).astype("u1")
