@@ -9,6 +9,7 @@ context gains over the next shorter one, and tells every block which contexts st
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -90,8 +91,8 @@ def cut(values: np.ndarray, starts: np.ndarray) -> pa.Array:
 
 def squeezed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     """The columns of the values from each start to the next, compressed: most are small counts."""
-    compress, ends = ZstdCompressor(level=1).compress, [*starts[1:].tolist(), values.shape[1]]
-    parts = (values[:, a:b].tobytes() for a, b in zip(starts.tolist(), ends, strict=True))
+    compress, ends = ZstdCompressor(level=1).compress, np.append(starts, values.shape[1])
+    parts = (values[:, a:b].tobytes() for a, b in pairwise(ends.tolist()))
     return pa.array([compress(part) for part in parts], pa.binary())
 
 
@@ -253,7 +254,7 @@ def levels(answers: pa.Table, bits: int, number: int) -> list[pa.ChunkedArray]:
     """The answers a block got for each level, in the order of the keys it sent."""
     answers = answers.sort_by("group")
     ends = np.searchsorted(answers["group"].to_numpy() >> bits, np.arange(number + 1))
-    return [answers["answer"].slice(a, b - a) for a, b in zip(ends, ends[1:], strict=False)]
+    return [answers["answer"].slice(a, b - a) for a, b in pairwise(ends)]
 
 
 def context_gains(runs: Runs, totals: list[np.ndarray], mass: int) -> Iterator[np.ndarray]:
