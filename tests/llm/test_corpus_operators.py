@@ -246,6 +246,23 @@ def test_vector_groups_match_all_pairs(spark):
     assert all(found[i].component_id == i for i in (5, 151, 152, 153, 154))
 
 
+def test_vector_groups_find_every_large_group_of_a_label(spark):
+    """Groups with more members than a node has candidates for edges, in one label."""
+    random_numbers = np.random.default_rng(6)
+    centers = random_numbers.normal(size=(3, 32)).repeat(200, axis=0)
+    vectors = np.vstack(
+        [centers + random_numbers.normal(size=centers.shape) * 0.08, random_numbers.normal(size=(100, 32))]
+    )
+    table = spark.createDataFrame(
+        list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>"
+    ).withColumn("label", F.lit(1))
+    exact = dict(exact_link_counts(table, every=1).collect())
+    found = {r.vec_id: r for r in vector_groups(table).collect()}
+    assert sum(exact.values()) > 100_000
+    assert sum(r.n_links for r in found.values()) >= 0.99 * sum(exact.values())
+    assert [found[i].component_id for i in range(600)] == [i // 200 * 200 for i in range(600)]
+
+
 def test_secrets_and_lookalikes(spark):
     key = "aB3xK9mQ2pL7vR5tW8yZ1nC4"  # made up
     texts = [

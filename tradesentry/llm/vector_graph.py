@@ -41,9 +41,9 @@ def vector_groups(embeddings: DataFrame, threshold: float = 0.98) -> DataFrame:
 
     Equal vectors count as one node with copies. Nodes are dealt to overlapping shards around
     fitted centers; each shard builds a pruned graph, and a node's edges from all its shards
-    are united. A greedy search from each shard's medoid then finds every node's surroundings
-    and widens from there as long as nodes are within the threshold; each hit is verified in
-    double precision. ``exact_link_counts`` measures what the search misses.
+    are united. A search from every node then widens as long as nodes are within the threshold;
+    each hit is verified in double precision. ``exact_link_counts`` measures what the search
+    misses.
     """
     importable_on_workers(embeddings.sparkSession)
     rows = written(usable(embeddings), "vectors")
@@ -155,16 +155,32 @@ def fit_centers(points: np.ndarray, wanted: int) -> np.ndarray:
 
 
 def build_graph(table: pa.Table) -> pa.Table:
-    """Edges of one shard: of each node's nearest ones, those that no kept edge leads closer to."""
+    """Edges of one shard: of each node's nearest ones, those that no kept edge leads closer to.
+
+    A group of near copies can hold all the nearest ones of its nodes. So that edges also lead
+    out of it, each node gets one to a random node of those up to twice as far by rank, one of
+    those up to four times, and so on.
+    """
     points, nodes = matrix(table["vector"]), table["node"].to_numpy()
+    last, random = len(points) - 1, np.random.default_rng(len(points))
+    ranks = [min(CANDIDATES, last)]
+    while ranks[-1] < last:
+        ranks.append(min(2 * ranks[-1], last))
     near = []
     for start in range(0, len(points), 512):
         likeness = points[start : start + 512] @ points.T
         likeness[np.arange(len(likeness)), np.arange(start, start + len(likeness))] = -2
-        k = min(CANDIDATES, len(points) - 1)
-        top = np.argpartition(-likeness, k - 1, axis=1)[:, :k] if k else np.zeros((len(likeness), 0), int)
+        ranked = np.argpartition(-likeness, ranks, axis=1)
+        top = ranked[:, : ranks[0]]
         order = np.argsort(-np.take_along_axis(likeness, top, axis=1), axis=1)
-        near += [robust_prune(points, i, c) for i, c in enumerate(np.take_along_axis(top, order, axis=1), start)]
+        far = [random.integers(a, b, (len(ranked), 1)) for a, b in zip(ranks, ranks[1:], strict=False)]
+        far = np.take_along_axis(ranked, np.hstack([ranked[:, :0], *far]), axis=1)
+        near += [
+            robust_prune(points, i, c) + f
+            for i, (c, f) in enumerate(
+                zip(np.take_along_axis(top, order, axis=1), far.tolist(), strict=True), start
+            )
+        ]
     back = [list(kept) for kept in near]
     for i, kept in enumerate(near):
         for j in kept:
@@ -200,10 +216,9 @@ def search_range(table: pa.Table, threshold: float) -> pa.Table:
         np.array([place[n] for n in near if n in place], np.int64)
         for near in table["near"].to_pylist()
     ]
-    medoid = int((points @ points.mean(axis=0)).argmax())
     labels, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
     for i, query in enumerate(points):
-        hits = expand(points, edges, medoid, query, threshold)
+        hits = expand(points, edges, i, query, threshold)
         hits = hits[hits != i]
         if not len(hits):
             continue
@@ -220,14 +235,15 @@ def search_range(table: pa.Table, threshold: float) -> pa.Table:
 def expand(
     points: np.ndarray, edges: list[np.ndarray], start: int, query: np.ndarray, threshold: float
 ) -> np.ndarray:
-    """Nodes within the threshold of the query: greedy steps towards it, then outwards in range."""
+    """Nodes within the threshold of the query: from its own node outwards, through all in range."""
     seen = np.zeros(len(points), bool)
     seen[start] = True
     known, likeness = np.array([start]), points[[start]] @ query
     open_nodes = known
     while len(open_nodes):
-        new = np.unique(np.concatenate([edges[j] for j in open_nodes.tolist()]))
-        new = new[~seen[new]]
+        reached = np.zeros(len(points), bool)
+        reached[np.concatenate([edges[j] for j in open_nodes.tolist()])] = True
+        new = np.flatnonzero(reached & ~seen)
         seen[new] = True
         known = np.concatenate([known, new])
         likeness = np.concatenate([likeness, points[new] @ query])
