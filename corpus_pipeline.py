@@ -1,7 +1,8 @@
 """Turn a table of documents into packed training sequences, stage by stage.
 
 Each stage takes (spark, docs, folder) and returns a DataFrame, which is written as Parquet
-and read again as the next stage's documents.
+and read again as the next stage's documents. Ids may be null or repeated: the first stage
+numbers the rows, and the others tell them apart by that number.
 """
 
 from __future__ import annotations
@@ -16,37 +17,49 @@ from tradesentry.llm.language_id import UNKNOWN, identify, train
 from tradesentry.llm.queries import REPEATS, documents, packed_documents, source_targets
 from tradesentry.llm.simhash import simhash_groups
 
+#: The column with the row's number.
+ROW = "row_number"
+
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in which no language can be told: null texts and texts without letters."""
     found = identify(docs, train(docs))
-    return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns).withColumn(
+        ROW, F.monotonically_increasing_id()
+    )
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(written(dropped.select("doc_id"), "dropped"), "doc_id", "left_anti").select(
+    return docs.join(written(dropped.select(ROW), "dropped"), ROW, "left_anti").select(
         *docs.columns
     )
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of those with the same text."""
-    return without(docs, exact_duplicates(docs).where(~F.col("kept")))
+    return without(docs, exact_duplicates(docs, carried=(ROW,)).where(~F.col("kept")))
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return without(docs, simhash_groups(docs).where("doc_id <> component_id"))
+    """Keep the document with the smallest id (null last) of each group of near copies."""
+    groups = simhash_groups(docs.select(F.col(ROW).alias("doc_id"), "text"))
+    members = written(
+        docs.select(ROW, "doc_id").join(groups.select(F.col("doc_id").alias(ROW), "component_id"), ROW),
+        "near-copies",
+    )
+    smallest = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", ROW))
+    kept = members.groupBy("component_id").agg(smallest.alias("kept")).select(f"kept.{ROW}")
+    return without(docs, members.join(kept, ROW, "left_anti"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take documents as often as the mix of sources asks: not at all, once or twice."""
-    sized = mixing.sized_documents(docs, F.array("source"))
+    sized = mixing.sized_documents(docs, F.array("source"), carried=(ROW,))
     patterns = mixing.pattern_sizes(sized)
     targets = source_targets(mixing.source_sizes(patterns))
     taken = mixing.mix(sized, patterns, targets, REPEATS).where("repeats > 0")
     return (
-        docs.join(taken.select("doc_id", "repeats"), "doc_id")
+        docs.join(taken.select(ROW, "repeats"), ROW)
         .withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("repeats"))))
         .select(*docs.columns)
     )

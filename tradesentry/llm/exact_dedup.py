@@ -21,14 +21,17 @@ def sha256(text: Column) -> Column:
     return F.unhex(F.sha2(text.cast("binary"), 256))
 
 
-def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
+def exact_duplicates(
+    docs: DataFrame, digest: Callable[[Column], Column] = sha256, carried: tuple[str, ...] = ()
+) -> DataFrame:
     """For every document, which document stays of those with the same text.
 
     Texts are equal when identical without white space; null counts as empty. The row with
     the most code points stays, then the smallest ``doc_id`` (null last), then any one row.
 
     Returns (doc_id, keep_id, group_size, kept, digest), one row per input row, dropped
-    rows too. Other columns of ``docs`` are ignored; an empty table gives no rows.
+    rows too, and the ``carried`` columns of ``docs``. Others are ignored; an empty table
+    gives no rows.
 
     The documents' digests arrive as a stream. Its keyed state holds, per digest, the
     stable id of the row that stays, where its content lies, and the number of rows. Where
@@ -37,21 +40,23 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     """
     spark = docs.sparkSession
     inbox = scratch_table(spark, "dedup-arrivals")
-    arrivals = described(docs, digest)
+    arrivals = described(docs, digest, carried)
     arrivals.drop("body").write.parquet(inbox)
     arrivals = spark.read.schema(arrivals.drop("body").schema).parquet(inbox)
     state = keyed_state(spark, inbox, arrivals.schema)
     clashes = written(digest_clashes(docs, state, digest), "dedup-clashes")
     if clashes.isEmpty():
-        return decisions(arrivals, state, ["digest"])
-    bodies = written(described(docs, digest).join(clashes, "digest", "left_semi"), "dedup-bodies")
+        return decisions(arrivals, state, ["digest"], carried)
+    bodies = written(described(docs, digest, carried).join(clashes, "digest", "left_semi"), "dedup-bodies")
     by_body = bodies.groupBy("digest", "body").agg(best_row(), F.count("*").alias("group_size"))
-    return decisions(arrivals.join(clashes, "digest", "left_anti"), state, ["digest"]).union(
-        decisions(bodies, by_body, ["digest", "body"])
+    return decisions(arrivals.join(clashes, "digest", "left_anti"), state, ["digest"], carried).union(
+        decisions(bodies, by_body, ["digest", "body"], carried)
     )
 
 
-def described(docs: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
+def described(
+    docs: DataFrame, digest: Callable[[Column], Column], carried: tuple[str, ...] = ()
+) -> DataFrame:
     """One row per document: its digest, stable id, content locator and, as ``body``, what is compared."""
     return docs.select(
         F.length(whole_text()).alias("points"),
@@ -59,6 +64,7 @@ def described(docs: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
         F.input_file_name().alias("file"),
         F.monotonically_increasing_id().alias("row"),
         without_spaces().alias("body"),
+        *carried,
     ).withColumn("digest", digest(F.col("body")))
 
 
@@ -83,13 +89,16 @@ def digest_clashes(
     )
 
 
-def decisions(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+def decisions(
+    rows: DataFrame, groups: DataFrame, keys: list[str], carried: tuple[str, ...]
+) -> DataFrame:
     return rows.join(groups, keys).select(
         "doc_id",
         F.bitwise_not("keep.id").alias("keep_id"),
         "group_size",
         (F.col("row") == F.bitwise_not("keep.row")).alias("kept"),
         "digest",
+        *carried,
     )
 
 

@@ -20,10 +20,13 @@ def word_count(text: str = "text") -> Column:
     return F.regexp_count(whole_text(text), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
 
 
-def sized_documents(docs: DataFrame, sources: Column, seed: int = 17) -> DataFrame:
+def sized_documents(
+    docs: DataFrame, sources: Column, seed: int = 17, carried: tuple[str, ...] = ()
+) -> DataFrame:
     """(doc_id, sources, size, draw) for every document: its words and its place in a seeded order.
 
-    ``sources`` is an array column: a document may belong to several sources.
+    ``sources`` is an array column: a document may belong to several sources. The ``carried``
+    columns of ``docs`` stay.
     """
     return written(
         docs.select(
@@ -31,6 +34,7 @@ def sized_documents(docs: DataFrame, sources: Column, seed: int = 17) -> DataFra
             F.array_sort(F.array_distinct(sources)).alias("sources"),
             word_count().alias("size"),
             F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
+            *carried,
         ),
         "sizes",
     )
@@ -55,9 +59,10 @@ def mix(
     """Decide how often each document is taken so that the sources meet their quotas in words.
 
     Takes what ``sized_documents`` and ``pattern_sizes`` return. No document is taken more than
-    ``passes`` times. Returns (doc_id, sources, size, repeats), one row per input row; a
-    document without words may be taken or not, and an empty table gives no rows. The choice
-    depends on the seed and doc_id alone, so reruns agree.
+    ``passes`` times. Returns (doc_id, sources, size, repeats) and the carried columns, one row
+    per input row; a document without words may be taken or not, and an empty table gives no
+    rows. The choice depends on the seed and doc_id alone, so reruns agree; carried columns
+    decide only between rows of equal doc_id and size.
 
     Only the patterns' sizes reach the driver, where the flow is solved. A pattern's last,
     partial pass takes documents in seeded order.
@@ -67,6 +72,7 @@ def mix(
         [(list(p), *divmod(taken[p], max(size, 1))) for p, size in patterns.items()],
         "pattern array<string>, whole long, part long",
     )
+    carried = [name for name in sized.columns if name not in ("doc_id", "sources", "size", "draw")]
     dealt = sized.withColumn("bin", F.pmod("draw", F.lit(BINS)))
     order = Window.partitionBy("sources").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     bins = (
@@ -74,14 +80,14 @@ def mix(
         .agg(F.sum("size").alias("words"))
         .select("sources", "bin", F.coalesce(F.sum("words").over(order), F.lit(0)).alias("before"))
     )
-    within = Window.partitionBy("sources", "bin").orderBy("draw", "doc_id", "size")
+    within = Window.partitionBy("sources", "bin").orderBy("draw", "doc_id", "size", *carried)
     middle = F.col("before") + F.col("upto") - F.col("size") / 2
     return (
         dealt.withColumn("upto", F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)))
         .join(bins, ["sources", "bin"])
         .join(F.broadcast(needs), F.col("sources") == F.col("pattern"))
         .withColumn("repeats", F.col("whole") + (middle < F.col("part")).cast("long"))
-        .select("doc_id", "sources", "size", "repeats")
+        .select("doc_id", "sources", "size", "repeats", *carried)
     )
 
 
