@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tradesentry.llm import mixing
 from tradesentry.llm.exact_dedup import exact_duplicates
 from tradesentry.llm.helpers import written
-from tradesentry.llm.language_id import UNKNOWN, identify, train
+from tradesentry.llm.language_id import UNKNOWN, has_letter, identify, train
 from tradesentry.llm.queries import REPEATS, documents, packed_documents, source_targets
 from tradesentry.llm.simhash import simhash_groups
 
@@ -22,9 +22,16 @@ ROW = "row_number"
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and texts without letters."""
-    found = identify(docs, train(docs))
-    return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns).withColumn(
+    """Drop documents in which no language can be told: null texts and texts without letters.
+
+    Without any labelled document no language is learned, and the texts alone decide.
+    """
+    model = train(docs)
+    if model.languages:
+        known = identify(docs, model).where(F.col("lang_pred") != UNKNOWN)
+    else:
+        known = docs.where(has_letter())
+    return known.select(*docs.columns).withColumn(
         ROW, F.monotonically_increasing_id()
     )
 

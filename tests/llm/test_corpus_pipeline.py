@@ -30,3 +30,9 @@ def test_repeated_rows_and_null_ids_keep_one_of_each_text(spark):
     mixed = after_stages(docs, "source mix").select("text").collect()
     assert {" ".join(r.text.lower().split()) for r in mixed} == {" ".join(t.split()) for t in texts}
     assert len(mixed) <= 2 * len(texts)
+
+
+def test_documents_without_any_language_label_stay(spark):
+    rows = [(1, "some words", None, "web"), (2, None, None, "web"), (3, "12 !", None, "web")]
+    kept = after_stages(spark.createDataFrame(rows, SCHEMA), "language").collect()
+    assert [r.doc_id for r in kept] == [1]
