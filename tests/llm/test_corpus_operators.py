@@ -17,7 +17,7 @@ from tradesentry.llm import mixing
 from tradesentry.llm.exact_dedup import exact_duplicates
 from tradesentry.llm.helpers import connected_components
 from tradesentry.llm.language_id import identify, train
-from tradesentry.llm.main_text import extract_main_text
+from tradesentry.llm.main_text import extract_main_text, page_blocks
 from tradesentry.llm.packing import best_fit_decreasing, pack, token_pieces
 from tradesentry.llm.secret_scan import find_secrets
 from tradesentry.llm.simhash import fingerprint, simhash_groups
@@ -300,3 +300,13 @@ def test_main_text_leaves_out_site_templates(spark):
     texts = {r.page_id: r.text for r in extract_main_text(found, min_pages=6).collect()}
     assert "Follow" not in texts[3]
     assert texts[12] == "Quoted by all"
+
+
+def main_blocks(html):
+    return [text for text, _, main in page_blocks(html) if main]
+
+
+def test_elements_inside_left_out_ones_do_not_cut_the_text_around():
+    assert main_blocks("<p>See <svg><title>icon</title></svg> this</p>tail") == ["See this", "tail"]
+    choice = "<select><option>x<option>y</select>"
+    assert main_blocks(f"<p>a {choice} b <button><svg></svg>z</button> c</p>") == ["a b c"]

@@ -16,17 +16,17 @@ from tradesentry.llm.helpers import importable_on_workers, written
 #: Elements that hold no text of the page.
 SKIPPED = frozenset(
     "script style head title noscript template svg math iframe object canvas audio video select "
-    "option button textarea input label form dialog nav footer aside menu".split()
+    "option button textarea input label dialog nav footer aside menu".split()
 )
 #: Elements whose text is a block of its own.
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th caption figcaption address summary".split())
 CONTAINERS = frozenset(
     "html body div section article main header ul ol dl table thead tbody tfoot tr figure details "
-    "center fieldset hgroup search".split()
+    "center fieldset form hgroup search".split()
 )
 #: An open element of the first kind ends where one of the second kind starts.
 CLOSED_BY = {
-    "p": TEXT_BLOCKS | CONTAINERS | SKIPPED - frozenset("script style template button label select input".split()),
+    "p": TEXT_BLOCKS | CONTAINERS | frozenset("aside dialog footer menu nav".split()),
     "li": frozenset(["li"]),
     "dt": frozenset(["dt", "dd"]),
     "dd": frozenset(["dt", "dd"]),
@@ -35,6 +35,8 @@ CLOSED_BY = {
     "tr": frozenset(["tr", "tbody", "tfoot"]),
 } | {h: frozenset(["h1", "h2", "h3", "h4", "h5", "h6"]) for h in ("h1", "h2", "h3", "h4", "h5", "h6")}
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Parts of a table, which make no sense alone; in an article only whole tables can be templates.
+TABLE_PARTS = frozenset("thead tbody tfoot tr".split())
 #: Words in a container's class, id or role that mark it as no part of the article.
 FURNITURE = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promoted "
@@ -43,7 +45,11 @@ FURNITURE = frozenset(
     "comment comments reply replies disqus respond breadcrumb breadcrumbs pagination pager "
     "menu menus nav navbar navigation toolbar footer contentinfo header masthead search login copyright".split()
 )
+#: Names such as has-sidebar tell of something beside the container's own content.
+BESIDE = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
 ARTICLE = frozenset(["article", "main"])
+#: What surrounds text outside all elements; see ``Page.open``.
+TOP = ("", False, False, (), ())
 
 
 class Page(HTMLParser):
@@ -51,10 +57,13 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        #: Open elements: tag, whether it is left out, whether in an article, number of its subtree.
-        self.open: list[tuple[str, bool, bool, int | None]] = []
+        #: Open elements: tag, whether it is left out, whether in an article, and the numbers of
+        #: the subtrees and of the labelled containers that its text belongs to.
+        self.open: list[tuple[str, bool, bool, tuple[int, ...], tuple[int, ...]]] = []
         self.subtrees: list[list[str]] = []
-        self.blocks: list[tuple[str, bool, list[int]]] = []
+        self.labelled = 0
+        #: Text, whether it is a main heading, and the last three of its element.
+        self.blocks: list[tuple[str, bool, bool, tuple[int, ...], tuple[int, ...]]] = []
         self.text: list[str] = []
         self.feed(html)
         self.close()
@@ -63,74 +72,96 @@ class Page(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         self.text = []
-        if text and not (self.open and self.open[-1][1]):
-            around = [number for *_, number in self.open if number is not None]
+        if text:
+            tag, _, article, around, labels = next((e for e in reversed(self.open) if not e[1]), TOP)
             for number in around:
                 self.subtrees[number].append(text)
-            self.blocks.append((text, bool(self.open and self.open[-1][2]), around))
+            self.blocks.append((text, tag == "h1", article, around, labels))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("br", "hr", "img", "wbr") or tag in VOID:
-            self.text.append(" " if tag != "wbr" else "")
+        if tag in VOID:
+            self.handle_data(" " if tag in ("br", "hr", "img") else "")
             return
         if tag not in TEXT_BLOCKS and tag not in CONTAINERS and tag not in SKIPPED:
             return
-        inline = tag in SKIPPED and self.open and self.open[-1][0] in TEXT_BLOCKS
-        if not inline:
+        parent, left_out, *rest = self.open[-1] if self.open else TOP
+        if left_out:
+            self.open.append((tag, True, *rest))
+            return
+        if tag not in SKIPPED or parent not in TEXT_BLOCKS or tag in CLOSED_BY.get(parent, ()):
             self.end_block()
         while self.open and tag in CLOSED_BY.get(self.open[-1][0], ()):
             self.open.pop()
-        _, hidden, article, _ = self.open[-1] if self.open else ("", False, False, None)
+        _, _, article, around, labels = self.open[-1] if self.open else TOP
         values = {name: value or "" for name, value in attrs}
-        marks = re.split(r"[^a-z]+", " ".join(values.get(a, "") for a in ("class", "id", "role")).lower())
-        if tag in CONTAINERS and tag not in ("html", "body", "main"):
-            hidden = hidden or not FURNITURE.isdisjoint(marks) or "hidden" in values
-        hidden = hidden or tag in SKIPPED or tag == "header" and not article
-        number = None
-        if not hidden and tag not in ARTICLE and tag not in ("html", "body"):
-            if not article or tag in CONTAINERS and any(marks):
-                number = len(self.subtrees)
-                self.subtrees.append([f"{tag}.{'.'.join(marks)}"])
-        if inline:
-            self.text.append("\0")
-        self.open.append((tag, hidden, article or tag in ARTICLE, number))
+        container = tag in CONTAINERS and tag not in ("html", "body", "main")
+        names = " ".join(values.get(a, "") for a in ("class", "id", "role")).lower()
+        labelled = container and (tag == "form" or is_furniture(tag, names, article))
+        if tag in SKIPPED or labelled or container and "hidden" in values:
+            self.open.append((tag, True, article, around, labels))
+            return
+        if tag not in ARTICLE and tag not in ("html", "body"):
+            if not article or names and tag in CONTAINERS and tag not in TABLE_PARTS:
+                around = (*around, len(self.subtrees))
+                self.subtrees.append([f"{tag}.{'.'.join(re.split('[^a-z]+', names))}"])
+        self.open.append((tag, False, article or tag in ARTICLE, around, labels))
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, -1, -1):
             if self.open[depth][0] == tag:
-                if tag in SKIPPED and "\0" in self.text:
-                    del self.text[self.text.index("\0") :]
-                else:
+                if not self.open[depth][1]:
                     self.end_block()
                 del self.open[depth:]
                 return
 
     def handle_data(self, data: str) -> None:
-        self.text.append(data)
+        if not (self.open and self.open[-1][1]):
+            self.text.append(data)
+
 
+def is_furniture(tag: str, names: str, article: bool) -> bool:
+    """Whether a container is labelled as no part of the article; an article has a header of its own."""
+    words = {tag} if tag == "header" else set()
+    if names:
+        words.update(re.split(r"[^a-z]+", BESIDE.sub(" ", names)))
+    return not FURNITURE.isdisjoint(words - {"header"} if article else words)
 
-def page_blocks(html: str | None) -> list[tuple[str, list[int]]]:
-    """The blocks of the article, or of the whole page if it marks none, with subtree hashes."""
+
+def page_blocks(html: str | None) -> list[tuple[str, list[int], bool]]:
+    """All blocks of the page: text, hashes of the subtrees around it, whether it may be main text.
+
+    Main text is in the article, if the page marks one, and in no container labelled as
+    something else, unless that holds the main heading or half of the text.
+    """
     if not html:
         return []
     page = Page(html)
-    marked = any(article for _, article, _ in page.blocks)
+    marked = any(article for _, _, article, _, _ in page.blocks)
+    inside = [block for block in page.blocks if block[2] or not marked]
+    total = sum(len(text) for text, *_ in inside)
+    held = [0] * (page.labelled + 1)
+    for text, heading, _, _, labels in inside:
+        for label in labels:
+            held[label] += total if heading else len(text)
     hashes = [xxh64_intdigest("\n".join(parts)) - 2**63 for parts in page.subtrees]
     return [
-        (text, [hashes[i] for i in around])
-        for text, article, around in page.blocks
-        if article or not marked
+        (
+            text,
+            [hashes[i] for i in around],
+            (article or not marked) and all(2 * held[label] >= total for label in labels),
+        )
+        for text, _, article, around, labels in page.blocks
     ]
 
 
 def extract_main_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     """The main text of every page: (page_id, url, text), one row per input row.
 
-    Left out are elements that never hold the article (menus, forms, scripts, footers, ...),
-    containers whose class, id or role says so, everything outside the article if the page
-    marks one, and site templates: subtrees with equal content on ``min_pages`` or more
-    different pages of a host. Paragraphs of a marked article are never taken for a template,
-    so passages that many articles quote stay. Equal copies of a page count once.
+    Left out are elements that never hold the article (menus, scripts, footers, ...) and site
+    templates: subtrees with equal content on ``min_pages`` or more different pages of a host,
+    wherever they are. Of the rest, what ``page_blocks`` finds to be no main text is left out.
+    Single paragraphs of a marked article are never taken for a template, so passages that
+    many articles quote stay. Pages with equal main text count once.
 
     White space in a block becomes one space, blocks are joined by an empty line. A null or
     empty page, or one without an article, has an empty text. Pages whose url has no host
@@ -147,14 +178,15 @@ def extract_main_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
                     {
                         "page_id": part.column(0),
                         "url": part.column(1),
-                        "blocks": pa.array([[t for t, _ in f] for f in found], pa.list_(pa.string())),
-                        "around": pa.array([[a for _, a in f] for f in found], pa.list_(pa.list_(pa.int64()))),
+                        "blocks": pa.array([[t for t, _, _ in f] for f in found], pa.list_(pa.string())),
+                        "around": pa.array([[a for _, a, _ in f] for f in found], pa.list_(pa.list_(pa.int64()))),
+                        "main": pa.array([[m for _, _, m in f] for f in found], pa.list_(pa.bool_())),
                     }
                 )
 
     kind = pages.schema["page_id"].dataType.simpleString()
     parsed = pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("string")).mapInArrow(
-        parse, f"page_id {kind}, url string, blocks array<string>, around array<array<long>>"
+        parse, f"page_id {kind}, url string, blocks array<string>, around array<array<long>>, main array<boolean>"
     )
     parsed = written(
         parsed.withColumn("row", F.monotonically_increasing_id())
@@ -163,8 +195,9 @@ def extract_main_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
         "parsed-pages",
     )
     in_subtrees = F.size("inside") > 0
+    main_blocks = F.filter("blocks", lambda _, i: F.col("main")[i])
     subtrees = parsed.where(in_subtrees & F.col("host").isNotNull()).select(
-        "row", "host", F.xxhash64("blocks").alias("content"), F.explode("inside").alias("subtree")
+        "row", "host", F.xxhash64(main_blocks).alias("content"), F.explode("inside").alias("subtree")
     )
     templates = (
         subtrees.select("host", "subtree", "content")
@@ -181,15 +214,15 @@ def extract_main_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     )
     kept = F.transform(
         F.filter(
-            F.arrays_zip("blocks", "around"),
-            lambda b: ~F.coalesce(F.arrays_overlap(b["around"], "recurring"), F.lit(False)),
+            F.arrays_zip("blocks", "around", "main"),
+            lambda b: b["main"] & ~F.coalesce(F.arrays_overlap(b["around"], "recurring"), F.lit(False)),
         ),
         lambda b: b["blocks"],
     )
     with_subtrees = parsed.where(in_subtrees).join(recurring, "row", "left")
     return (
         parsed.where(~in_subtrees)
-        .select("page_id", "url", "blocks")
+        .select("page_id", "url", main_blocks.alias("blocks"))
         .union(with_subtrees.select("page_id", "url", kept))
         .select("page_id", "url", F.array_join("blocks", "\n\n").alias("text"))
     )
