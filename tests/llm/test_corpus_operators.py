@@ -310,3 +310,11 @@ def test_elements_inside_left_out_ones_do_not_cut_the_text_around():
     assert main_blocks("<p>See <svg><title>icon</title></svg> this</p>tail") == ["See this", "tail"]
     choice = "<select><option>x<option>y</select>"
     assert main_blocks(f"<p>a {choice} b <button><svg></svg>z</button> c</p>") == ["a b c"]
+
+
+def test_labelled_containers_that_hold_the_article_stay():
+    article = "<article><header class='article-header'><h1>Title</h1></header><p>Text of it</article>"
+    for name in ("content has-sidebar", "no-sidebar", "with-comments", "sidebar"):
+        assert main_blocks(f"<div class='{name}'>{article}</div>") == ["Title", "Text of it"]
+    assert main_blocks("<form><div><p>Body text</div><input></form>") == ["Body text"]
+    assert main_blocks("<article><p>A longer text<div class=ad>Buy</div></article>") == ["A longer text"]

@@ -95,11 +95,13 @@ class Page(HTMLParser):
         _, _, article, around, labels = self.open[-1] if self.open else TOP
         values = {name: value or "" for name, value in attrs}
         container = tag in CONTAINERS and tag not in ("html", "body", "main")
-        names = " ".join(values.get(a, "") for a in ("class", "id", "role")).lower()
-        labelled = container and (tag == "form" or is_furniture(tag, names, article))
-        if tag in SKIPPED or labelled or container and "hidden" in values:
+        if tag in SKIPPED or container and "hidden" in values:
             self.open.append((tag, True, article, around, labels))
             return
+        names = " ".join(values.get(a, "") for a in ("class", "id", "role")).lower()
+        if container and (tag == "form" or is_furniture(tag, names, article)):
+            self.labelled += 1
+            around, labels = (), (*labels, self.labelled)
         if tag not in ARTICLE and tag not in ("html", "body"):
             if not article or names and tag in CONTAINERS and tag not in TABLE_PARTS:
                 around = (*around, len(self.subtrees))
