@@ -318,3 +318,14 @@ def test_labelled_containers_that_hold_the_article_stay():
         assert main_blocks(f"<div class='{name}'>{article}</div>") == ["Title", "Text of it"]
     assert main_blocks("<form><div><p>Body text</div><input></form>") == ["Body text"]
     assert main_blocks("<article><p>A longer text<div class=ad>Buy</div></article>") == ["A longer text"]
+
+
+def test_templates_in_plain_containers_of_an_article_are_left_out(spark):
+    def page(i):
+        links = "<ul><li>Follow us<li>Write to us</ul><div>All rights reserved</div>"
+        return f"<article><p>Story {i}</p><p>Quoted by all</p>{links}</article>"
+
+    rows = [(i, "http://a.example/x", page(i)) for i in range(5)]
+    found = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = {r.page_id: r.text for r in extract_main_text(found).collect()}
+    assert texts == {i: f"Story {i}\n\nQuoted by all" for i in range(5)}

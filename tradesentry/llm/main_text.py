@@ -103,7 +103,7 @@ class Page(HTMLParser):
             self.labelled += 1
             around, labels = (), (*labels, self.labelled)
         if tag not in ARTICLE and tag not in ("html", "body"):
-            if not article or names and tag in CONTAINERS and tag not in TABLE_PARTS:
+            if not article or tag in CONTAINERS and tag not in TABLE_PARTS:
                 around = (*around, len(self.subtrees))
                 self.subtrees.append([f"{tag}.{'.'.join(re.split('[^a-z]+', names))}"])
         self.open.append((tag, False, article or tag in ARTICLE, around, labels))
@@ -193,16 +193,15 @@ def extract_main_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     parsed = written(
         parsed.withColumn("row", F.monotonically_increasing_id())
         .withColumn("host", F.lower(F.try_parse_url("url", F.lit("HOST"))))
-        .withColumn("inside", F.array_distinct(F.flatten("around"))),
+        .withColumn("inside", F.array_distinct(F.flatten("around")))
+        .withColumn("in_main", F.array_distinct(F.flatten(F.filter("around", lambda _, i: F.col("main")[i])))),
         "parsed-pages",
     )
-    in_subtrees = F.size("inside") > 0
+    in_subtrees = F.size("in_main") > 0
     main_blocks = F.filter("blocks", lambda _, i: F.col("main")[i])
-    subtrees = parsed.where(in_subtrees & F.col("host").isNotNull()).select(
-        "row", "host", F.xxhash64(main_blocks).alias("content"), F.explode("inside").alias("subtree")
-    )
+    hosted = parsed.where(F.col("host").isNotNull())
     templates = (
-        subtrees.select("host", "subtree", "content")
+        hosted.select("host", F.xxhash64(main_blocks).alias("content"), F.explode("inside").alias("subtree"))
         .distinct()
         .groupBy("host", "subtree")
         .count()
@@ -210,7 +209,8 @@ def extract_main_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
         .drop("count")
     )
     recurring = (
-        subtrees.join(templates, ["host", "subtree"])
+        hosted.select("row", "host", F.explode("in_main").alias("subtree"))
+        .join(templates, ["host", "subtree"])
         .groupBy("row")
         .agg(F.collect_set("subtree").alias("recurring"))
     )
