@@ -1,9 +1,15 @@
 """The corpus stages on rows whose ids are null or repeated. All texts are made up for the tests."""
 
 import random
+from collections import defaultdict
+
+import numpy as np
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tradesentry.llm.helpers import written
+from tradesentry.llm.words import tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 
@@ -36,3 +42,31 @@ def test_documents_without_any_language_label_stay(spark):
     rows = [(1, "some words", None, "web"), (2, None, None, "web"), (3, "12 !", None, "web")]
     kept = after_stages(spark.createDataFrame(rows, SCHEMA), "language").collect()
     assert [r.doc_id for r in kept] == [1]
+
+
+def test_packed_ids_give_back_every_kept_text(spark):
+    random.seed(3)
+    texts = ["".join(random.choices("abcdefghij é.", k=900 + 3_000 * (i == 2))) for i in range(6)]
+    rows = [(i if i % 2 else None, text, "en", "web" if i < 3 else None) for i, text in enumerate([*texts, texts[0]])]
+    docs = spark.createDataFrame(rows, SCHEMA).select(
+        "*", *(F.lit(7).alias(name) for name in ("repeats", "pass", "base", "rank", "score", "copy", "length", "ids"))
+    )
+    mixed = after_stages(docs, "source mix")
+    assert set(docs.columns) <= set(mixed.columns)
+    kept = {(r.row_number, r.copy): r.text for r in mixed.collect()}
+    pieces, ends = defaultdict(list), defaultdict(int)
+    for r in after_stages(docs, "packing").orderBy("sequence_id", "offset").collect():
+        assert r.offset == ends[r.sequence_id]
+        ends[r.sequence_id] += r.length
+        pieces[r.row_number, r.copy].append((r.piece, np.frombuffer(r.ids, "<u4").tolist()))
+    assert max(ends.values()) <= 2048
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    assert pieces.keys() == kept.keys()
+    for key, text in kept.items():
+        ids = [i for _, part in sorted(pieces[key]) for i in part]
+        assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+
+
+def test_an_empty_table_gives_no_sequences(spark, tmp_path):
+    spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

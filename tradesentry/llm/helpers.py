@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tradesentry.session import scratch_table
 
 #: Makes Spark delete a query's shuffle files when it ends.
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+FILTER_BITS = 2**26
 #: The characters that separate words.
 SPACES = " \t\n\x0b\f\r"
 
@@ -51,6 +53,35 @@ def crc_mod(key: str, divisor: int) -> Column:
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % divisor
 
 
+def key_filter(rows: DataFrame, key: str) -> Callable[[np.ndarray], np.ndarray]:
+    """A test for Python workers that tells which 64-bit keys may be among ``rows``.
+
+    It holds one bit for each of 2**26 residues, 8 MB at most however many rows there are, so
+    with very many keys it lets more pass. What it rejects is not among the rows.
+    """
+    number = F.pmod(key, F.lit(FILTER_BITS)) + 1
+    found = (
+        rows.groupBy(F.bitmap_bucket_number(number).alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits"))
+        .orderBy("bucket")
+        .collect()
+    )
+    buckets = np.array([row.bucket - 1 for row in found], np.int64)
+    bits = np.frombuffer(b"".join(row.bits for row in found), np.uint8).reshape(len(found), -1)
+    held = rows.sparkSession.sparkContext.broadcast((buckets, bits))
+
+    def possible(keys: np.ndarray) -> np.ndarray:
+        buckets, bits = held.value
+        if not len(buckets):
+            return np.zeros(len(keys), bool)
+        bucket, bit = np.divmod(keys % FILTER_BITS, 8 * bits.shape[1])
+        slot = np.minimum(np.searchsorted(buckets, bucket), len(buckets) - 1)
+        byte = bits[slot, bit // 8] >> (bit % 8).astype(np.uint8)
+        return (buckets[slot] == bucket) & (byte & 1).astype(bool)
+
+    return possible
+
+
 def pairwise_groups(rows: DataFrame, key: str, identity: str, limit: int) -> DataFrame:
     """Deal the rows of each key to groups of about ``limit`` rows in which every pair still meets.
 
@@ -112,8 +143,6 @@ def map_runs(
 
 def run_starts(columns: list[pa.Array]) -> list[int]:
     """Row numbers at which any of the sorted, null-free integer columns changes, 0 included."""
-    import numpy as np
-
     changed = np.zeros(len(columns[0]), dtype=bool)
     changed[0] = True
     for column in columns:

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tradesentry.llm.helpers import importable_on_workers
 from tradesentry.llm.words import blocks, split_words
@@ -19,6 +20,8 @@ from tradesentry.llm.words import blocks, split_words
 FEATURES = 2**15
 LENGTHS = (1, 2, 3, 4)
 UNKNOWN = "und"
+#: The columns that ``identify`` adds.
+RESULTS = ("lang_pred", "score", "ambiguous")
 #: A document is ambiguous when its second-best language is this likely against the best.
 AMBIGUOUS = 0.2
 
@@ -129,8 +132,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     result is replaced.
     """
     importable_on_workers(docs.sparkSession)
-    results = ("lang_pred", "score", "ambiguous")
-    docs = docs.drop(*results).withColumn("lettered", has_letter())
+    docs = docs.drop(*RESULTS)
+    rows = docs.select(*docs.columns, has_letter())
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (part for batch in batches for part in blocks(batch, "text")):
@@ -146,11 +149,12 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     pa.array(np.where(known, score, 0.0)),
                     pa.array(known & unsure),
                 ],
-                names=[*block.schema.names[:-1], *results],
+                names=[*block.schema.names[:-1], *RESULTS],
             )
 
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema[:-1])
-    return docs.mapInArrow(predict, f"{kinds}, lang_pred string, score double, ambiguous boolean")
+    schema = StructType([*docs.schema.fields])
+    schema = schema.add("lang_pred", "string").add("score", "double").add("ambiguous", "boolean")
+    return rows.mapInArrow(predict, schema)
 
 
 def decode(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

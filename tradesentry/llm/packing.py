@@ -10,19 +10,24 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tradesentry.llm.helpers import importable_on_workers, written
 from tradesentry.llm.words import blocks, ragged, tokenizer_file, word_ids
 
 
 def token_pieces(
-    docs: DataFrame, size: int, end_id: int, tokenizer_folder: str | None = None
+    docs: DataFrame,
+    size: int,
+    end_id: int,
+    tokenizer_folder: str | None = None,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """Token ids of every whole text, ended by ``end_id``, in pieces of at most ``size`` ids.
 
-    Returns (doc_id, piece, start, length, ids): ``start`` counts the document's ids before
-    the piece, ``ids`` holds little-endian unsigned 32-bit numbers. A null or empty text is
-    one piece with the end id alone.
+    Returns (doc_id, piece, start, length, ids) and the ``carried`` columns of ``docs``:
+    ``start`` counts the document's ids before the piece, ``ids`` holds little-endian unsigned
+    32-bit numbers. A null or empty text is one piece with the end id alone.
     """
     importable_on_workers(docs.sparkSession)
     file = tokenizer_file(tokenizer_folder)
@@ -38,9 +43,10 @@ def token_pieces(
             number = ragged(np.zeros_like(pieces), pieces)
             lengths = np.minimum(size, totals[document] - number * size)
             ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32) * 4
+            of_documents = block.drop_columns("text").take(pa.array(document))
             yield pa.record_batch(
                 {
-                    "doc_id": block.column(0).take(pa.array(document)),
+                    **dict(zip(of_documents.schema.names, of_documents.columns, strict=True)),
                     "piece": pa.array(number, pa.int32()),
                     "start": pa.array(number * size, pa.int64()),
                     "length": pa.array(lengths, pa.int64()),
@@ -50,47 +56,46 @@ def token_pieces(
                 }
             )
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, piece int, start long, length long, ids binary"
-    return docs.select("doc_id", "text").mapInArrow(cut, schema)
+    rows = docs.select("doc_id", "text", *carried)
+    schema = StructType([f for f in rows.schema if f.name != "text"])
+    schema = schema.add("piece", "integer").add("start", "long").add("length", "long").add("ids", "binary")
+    return rows.mapInArrow(cut, schema)
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Place pieces into sequences of at most ``capacity`` by best-fit decreasing.
 
     ``pieces`` has an integer ``length`` from 1 to ``capacity`` and any other columns, which
-    stay. Adds ``sequence_id`` and ``offset``, the place in the sequence, without gaps. Rows
-    may repeat; an empty table gives no rows.
+    stay. Adds ``sequence_id`` and ``offset``, the place in the sequence, without gaps, in place
+    of columns of these names. Rows may repeat; an empty table gives no rows.
 
     Pieces of equal length are interchangeable, so the plan needs only how many there are of
     each length: at most ``capacity`` counts reach the driver, whatever the table's size. The
     plan says which ranks of a length go to which sequences, and Spark ranks the pieces.
     """
     importable_on_workers(pieces.sparkSession)
-    names = [name for name in pieces.columns if name not in ("packing_task", "packing_nth")]
-    pieces = pieces.select(*names)
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    ranked = written(
-        pieces.mapInArrow(count_by_length, f"{kinds}, packing_task int, packing_nth long"), "pieces"
-    )
-    here = ranked.groupBy("length", "packing_task").count()
-    before = Window.partitionBy("length").orderBy("packing_task").rowsBetween(Window.unboundedPreceding, -1)
+    own = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
+    rows = pieces.select(F.col("length").cast("long"), F.struct(*own).alias("row"))
+    schema = StructType([*rows.schema.fields]).add("task", "integer").add("nth", "long")
+    ranked = written(rows.mapInArrow(count_by_length, schema), "pieces")
+    here = ranked.groupBy("length", "task").count()
+    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     bases = here.select(
-        "length", "packing_task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base")
+        "length", "task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base")
     )
     counts = {row[0]: row[1] for row in here.groupBy("length").sum("count").collect()}
     plan = pieces.sparkSession.createDataFrame(
         best_fit_decreasing(counts, capacity),
         "of long, first long, last long, bin long, per_bin long, place long",
     )
-    rank = F.col("base") + F.col("packing_nth")
+    rank = F.col("base") + F.col("nth")
     nth = F.col("rank") - F.col("first")
     return (
-        ranked.join(bases, ["length", "packing_task"])
+        ranked.join(bases, ["length", "task"])
         .withColumn("rank", rank)
         .join(F.broadcast(plan), F.expr("length = of and rank >= first and rank < last"))
         .select(
-            *(ranked[name] for name in names),
+            "row.*",
             (F.col("bin") + F.floor(nth / F.col("per_bin"))).alias("sequence_id"),
             (F.col("place") + nth % F.col("per_bin") * F.col("length")).alias("offset"),
         )
@@ -101,7 +106,7 @@ def count_by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """Add the task's number and, for each row, how many rows of its length came before it."""
     task, seen = TaskContext.get().partitionId(), defaultdict(int)
     for batch in batches:
-        lengths = batch.column(batch.schema.get_field_index("length")).to_numpy()
+        lengths = batch.column(0).to_numpy()
         order = np.argsort(lengths, kind="stable")
         values, counts = np.unique(lengths, return_counts=True)
         nth = np.empty(len(lengths), np.int64)
@@ -109,8 +114,8 @@ def count_by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for value, count in zip(values.tolist(), counts.tolist(), strict=True):
             seen[value] += count
         yield batch.append_column(
-            "packing_task", pa.array(np.full(len(nth), task), pa.int32())
-        ).append_column("packing_nth", pa.array(nth))
+            "task", pa.array(np.full(len(nth), task), pa.int32())
+        ).append_column("nth", pa.array(nth))
 
 
 class OpenRoom:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradesentry.llm import mixing
+from tradesentry.llm.decontamination import benchmark_overlap
 from tradesentry.llm.exact_dedup import exact_duplicates
 from tradesentry.llm.helpers import crc_mod
 from tradesentry.llm.language_id import identify, train
@@ -14,7 +15,7 @@ from tradesentry.llm.packing import pack, token_pieces
 from tradesentry.llm.secret_scan import BASE_KINDS, find_secrets
 from tradesentry.llm.simhash import simhash_groups
 from tradesentry.llm.suffix_tree import score_texts
-from tradesentry.llm.token_codes import read_token_ids, with_global_starts, write_token_ids
+from tradesentry.llm.token_codes import read_token_ids, write_token_ids
 from tradesentry.llm.vector_graph import exact_link_counts, vector_groups
 from tradesentry.session import scratch_table
 
@@ -50,22 +51,17 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_texts(documents(spark, folder), held_out=crc_mod("doc_id", 7) == 2)
 
 
-def packed_documents(docs: DataFrame) -> DataFrame:
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of a fixed size."""
-    pieces = token_pieces(docs, SEQUENCE, end_id=0)
+    pieces = token_pieces(documents(spark, folder), SEQUENCE, end_id=0)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE)
 
 
-def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    return packed_documents(documents(spark, folder))
-
-
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all token ids to files and list, from these, where each document's ids are."""
     files = scratch_table(spark, "token-ids")
     write_token_ids(documents(spark, folder), files, end_id=1)
-    rows = read_token_ids(spark, files).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return with_global_starts(rows).select("doc_id", "start", "n_tokens", "ids_crc32")
+    return read_token_ids(spark, files).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,3 +139,16 @@ def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(fixed).cast("binary"), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in benchmark passages, and a digest of whose."""
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return benchmark_overlap(documents(spark, folder), benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -72,11 +74,11 @@ def secrets(text: str | None) -> list[tuple[str, int, int]]:
         spans += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = list(spans)
+    known = sorted((start, stop) for _, start, stop in spans)
+    furthest = list(accumulate((stop for _, stop in known), max, initial=0))
     for match in CANDIDATE.finditer(text):
-        if not ALLOWED.fullmatch(match[0]) and not any(
-            start < match.end() and match.start() < stop for _, start, stop in known
-        ):
+        started = bisect_left(known, (match.end(),))
+        if furthest[started] <= match.start() and not ALLOWED.fullmatch(match[0]):
             spans += [
                 ("entropy", match.start() + start, match.start() + stop)
                 for start, stop in random_stretches(match[0])

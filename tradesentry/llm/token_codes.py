@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradesentry.llm.helpers import importable_on_workers
@@ -25,6 +25,8 @@ from tradesentry.llm.words import blocks, tokenizer_file, word_ids
 
 MAGIC = b"DACIDS1\n"
 STRIDE = 512
+#: Segments in a file. Spark reads a file whole, so files must stay far below 2 GiB.
+SEGMENTS = 64
 #: Stands for a null doc_id, which sorts first.
 NO_ID = -(2**63)
 
@@ -119,11 +121,21 @@ def write_token_ids(
         .sortWithinPartitions("id")
         .mapInArrow(encode, "segment binary")
         .select(F.col("segment").cast("string"))
-        .write.text(folder)
+        .write.option("maxRecordsPerFile", SEGMENTS)
+        .text(folder)
     )
 
 
-def read_token_ids(spark, folder: str) -> DataFrame:
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    return (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "part-*")
+        .load(folder)
+        .select("path", "content")
+    )
+
+
+def read_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Read files of ``write_token_ids`` back: (doc_id, start, n_tokens, ids).
 
     ``start`` counts the ids of all documents before, over all files; ``ids`` holds
@@ -132,36 +144,44 @@ def read_token_ids(spark, folder: str) -> DataFrame:
     importable_on_workers(spark)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path, content in (
-            row for batch in batches for row in zip(batch.column(0), batch.column(1), strict=True)
-        ):
+        for path, segment, before in segments(batches):
+            ends = pa.py_buffer((segment.starts * 4).astype(np.int32))
+            n = len(segment.doc_ids)
+            yield pa.record_batch(
+                {
+                    "file": pa.array([path] * n, pa.string()),
+                    "doc_id": pa.array(segment.doc_ids, mask=segment.doc_ids == NO_ID),
+                    "here": pa.array(segment.starts[:-1] + before),
+                    "n_tokens": pa.array(np.diff(segment.starts)),
+                    "ids": pa.Array.from_buffers(
+                        pa.binary(), n, [None, ends, pa.py_buffer(segment.ids())]
+                    ),
+                }
+            )
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, segment, _ in segments(batches):
+            yield pa.record_batch({"file": pa.array([path]), "total": pa.array([segment.n_ids])})
+
+    files = token_id_files(spark, folder)
+    rows = files.mapInArrow(
+        decode, "file string, doc_id long, here long, n_tokens long, ids binary"
+    )
+    # The heads of the segments say how many ids a file holds; one small row per file is sorted.
+    order = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    totals = files.mapInArrow(count, "file string, total long").groupBy("file").agg(F.sum("total").alias("total"))
+    bases = totals.select("file", F.coalesce(F.sum("total").over(order), F.lit(0)).alias("base"))
+    return rows.join(bases, "file").select(
+        "doc_id", (F.col("here") + F.col("base")).alias("start"), "n_tokens", "ids"
+    )
+
+
+def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Segment, int]]:
+    """Each file's segments in order, with the path and the number of ids before in that file."""
+    for batch in batches:
+        for path, content in zip(batch.column(0), batch.column(1), strict=True):
             data, at, before = memoryview(content.as_buffer()), 0, 0
             while at < len(data):
                 segment = Segment(data, at)
-                ends = pa.py_buffer((segment.starts * 4).astype(np.int32))
-                n = len(segment.doc_ids)
-                yield pa.record_batch(
-                    {
-                        "file": pa.array([path.as_py()] * n, pa.string()),
-                        "doc_id": pa.array(segment.doc_ids, mask=segment.doc_ids == NO_ID),
-                        "start": pa.array(segment.starts[:-1] + before),
-                        "n_tokens": pa.array(np.diff(segment.starts)),
-                        "ids": pa.Array.from_buffers(
-                            pa.binary(), n, [None, ends, pa.py_buffer(segment.ids())]
-                        ),
-                    }
-                )
+                yield path.as_py(), segment, before
                 at, before = segment.end + 1, before + segment.n_ids
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
-    rows = files.select("path", "content").mapInArrow(
-        decode, "file string, doc_id long, start long, n_tokens long, ids binary"
-    )
-    return rows
-
-
-def with_global_starts(rows: DataFrame) -> DataFrame:
-    """Count each file's ``start`` on from the files before it; one small row per file is sorted."""
-    order = Window.orderBy(F.length("file"), "file").rowsBetween(Window.unboundedPreceding, -1)
-    files = rows.groupBy("file").agg(F.sum("n_tokens").alias("total"))
-    bases = files.select("file", F.coalesce(F.sum("total").over(order), F.lit(0)).alias("base"))
-    return rows.join(bases, "file").withColumn("start", F.col("start") + F.col("base"))
