@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, folder) and returns a DataFrame, which is written as Parquet
 and read again as the next stage's documents. Ids may be null or repeated: the first stage
-numbers the rows, and the others tell them apart by that number.
+numbers the rows, and the others tell them apart by that number. Other columns stay until the
+documents are packed, whatever their names; only ``row_number`` and ``copy`` are replaced.
 """
 
 from __future__ import annotations
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 from tradesentry.llm import mixing
 from tradesentry.llm.exact_dedup import exact_duplicates
 from tradesentry.llm.helpers import written
-from tradesentry.llm.language_id import UNKNOWN, has_letter, identify, train
-from tradesentry.llm.queries import REPEATS, documents, packed_documents, source_targets
+from tradesentry.llm.language_id import RESULTS, UNKNOWN, has_letter, identify, train
+from tradesentry.llm.packing import pack, token_pieces
+from tradesentry.llm.queries import REPEATS, SEQUENCE, documents, source_targets
 from tradesentry.llm.simhash import simhash_groups
 
-#: The column with the row's number.
-ROW = "row_number"
+#: The columns with the row's number, and with the number of a document's copy in the mix.
+ROW, COPY = "row_number", "copy"
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,7 +30,9 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """
     model = train(docs)
     if model.languages:
-        known = identify(docs, model).where(F.col("lang_pred") != UNKNOWN)
+        given = {name: f"given_{name}" for name in RESULTS if name in docs.columns}
+        known = identify(docs.withColumnsRenamed(given), model).where(F.col("lang_pred") != UNKNOWN)
+        known = known.drop(*RESULTS).withColumnsRenamed({b: a for a, b in given.items()})
     else:
         known = docs.where(has_letter())
     return known.select(*docs.columns).withColumn(
@@ -65,16 +69,18 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     patterns = mixing.pattern_sizes(sized)
     targets = source_targets(mixing.source_sizes(patterns))
     taken = mixing.mix(sized, patterns, targets, REPEATS).where("repeats > 0")
-    return (
-        docs.join(taken.select(ROW, "repeats"), ROW)
-        .withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("repeats"))))
-        .select(*docs.columns)
-    )
+    copies = taken.select(ROW, F.explode(F.sequence(F.lit(1), F.col("repeats").cast("int"))).alias(COPY))
+    own = docs.drop(COPY)
+    return own.select(ROW, F.struct(*own.columns).alias("document")).join(copies, ROW).select("document.*", COPY)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place every document's token ids in sequences of a fixed size."""
-    return packed_documents(docs)
+    """Place every document's token ids in sequences of a fixed size.
+
+    A sequence is the ``ids`` (little-endian unsigned 32-bit numbers) of its pieces in order of
+    ``offset``. ``row_number`` and ``copy`` tell documents and their repeats apart.
+    """
+    return pack(token_pieces(docs, SEQUENCE, end_id=0, carried=(ROW, COPY)), SEQUENCE)
 
 
 STAGES = [
