@@ -26,6 +26,7 @@ from tradesentry.llm.token_codes import (
     Segment,
     encode_segment,
     read_token_ids,
+    with_global_starts,
     write_token_ids,
 )
 from tradesentry.llm.vector_graph import exact_link_counts, vector_groups
@@ -140,7 +141,7 @@ def test_token_files_round_trip(spark, docs, encoded, tmp_path):
     write_token_ids(docs, str(tmp_path / "ids"), 1)
     start = 0
     for row, ids in zip(
-        read_token_ids(spark, str(tmp_path / "ids")).orderBy("doc_id").collect(),
+        with_global_starts(read_token_ids(spark, str(tmp_path / "ids")), str(tmp_path / "ids")).orderBy("doc_id").collect(),
         encoded,
         strict=True,
     ):

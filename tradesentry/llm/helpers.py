@@ -67,7 +67,7 @@ def key_filter(rows: DataFrame, key: str) -> Callable[[np.ndarray], np.ndarray]:
         .collect()
     )
     buckets = np.array([row.bucket - 1 for row in found], np.int64)
-    bits = np.frombuffer(b"".join(row.bits for row in found), np.uint8).reshape(len(found), -1)
+    bits = np.frombuffer(b"".join(row.bits for row in found), np.uint8).reshape(len(found), 4096)
     held = rows.sparkSession.sparkContext.broadcast((buckets, bits))
 
     def possible(keys: np.ndarray) -> np.ndarray:

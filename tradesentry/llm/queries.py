@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradesentry.llm import mixing
+from tradesentry.llm.alignment import align_tokens
 from tradesentry.llm.decontamination import benchmark_overlap
 from tradesentry.llm.exact_dedup import exact_duplicates
 from tradesentry.llm.helpers import crc_mod
 from tradesentry.llm.language_id import identify, train
 from tradesentry.llm.main_text import extract_main_text
 from tradesentry.llm.packing import pack, token_pieces
+from tradesentry.llm.ranked_search import search
 from tradesentry.llm.secret_scan import BASE_KINDS, find_secrets
 from tradesentry.llm.simhash import simhash_groups
 from tradesentry.llm.suffix_tree import score_texts
-from tradesentry.llm.token_codes import read_token_ids, write_token_ids
+from tradesentry.llm.token_codes import read_token_ids, with_global_starts, write_token_ids
 from tradesentry.llm.vector_graph import exact_link_counts, vector_groups
 from tradesentry.session import scratch_table
 
@@ -61,7 +63,8 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all token ids to files and list, from these, where each document's ids are."""
     files = scratch_table(spark, "token-ids")
     write_token_ids(documents(spark, folder), files, end_id=1)
-    return read_token_ids(spark, files).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    rows = read_token_ids(spark, files).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return with_global_starts(rows, files).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,3 +155,24 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return search(documents(spark, folder), benchmark, k=50)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, with a digest of the groups."""
+    digest = F.sha2(F.col("groups").cast("binary"), 256)
+    return align_tokens(documents(spark, folder)).select(
+        "doc_id",
+        "n_a",
+        "n_b",
+        "n_groups",
+        "n_links",
+        "n_best",
+        "count_sum",
+        F.when(F.col("groups") == "", "").otherwise(digest).alias("groups_sha256"),
+    )

@@ -136,9 +136,9 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Read files of ``write_token_ids`` back: (doc_id, start, n_tokens, ids).
+    """Read files of ``write_token_ids`` back: (file, doc_id, start, n_tokens, ids).
 
-    ``start`` counts the ids of all documents before, over all files; ``ids`` holds
+    ``start`` counts the ids of the documents before in the same file; ``ids`` holds
     little-endian unsigned 32-bit numbers.
     """
     importable_on_workers(spark)
@@ -151,7 +151,7 @@ def read_token_ids(spark: SparkSession, folder: str) -> DataFrame:
                 {
                     "file": pa.array([path] * n, pa.string()),
                     "doc_id": pa.array(segment.doc_ids, mask=segment.doc_ids == NO_ID),
-                    "here": pa.array(segment.starts[:-1] + before),
+                    "start": pa.array(segment.starts[:-1] + before),
                     "n_tokens": pa.array(np.diff(segment.starts)),
                     "ids": pa.Array.from_buffers(
                         pa.binary(), n, [None, ends, pa.py_buffer(segment.ids())]
@@ -159,21 +159,27 @@ def read_token_ids(spark: SparkSession, folder: str) -> DataFrame:
                 }
             )
 
+    return token_id_files(spark, folder).mapInArrow(
+        decode, "file string, doc_id long, start long, n_tokens long, ids binary"
+    )
+
+
+def with_global_starts(rows: DataFrame, folder: str) -> DataFrame:
+    """Count each file's ``start`` on from the files before it.
+
+    The heads of the segments say how many ids a file holds; one small row per file is sorted.
+    Drop ``ids`` from the rows first where they are not needed, as rows may be shuffled.
+    """
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, segment, _ in segments(batches):
             yield pa.record_batch({"file": pa.array([path]), "total": pa.array([segment.n_ids])})
 
-    files = token_id_files(spark, folder)
-    rows = files.mapInArrow(
-        decode, "file string, doc_id long, here long, n_tokens long, ids binary"
-    )
-    # The heads of the segments say how many ids a file holds; one small row per file is sorted.
     order = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    totals = files.mapInArrow(count, "file string, total long").groupBy("file").agg(F.sum("total").alias("total"))
+    counts = token_id_files(rows.sparkSession, folder).mapInArrow(count, "file string, total long")
+    totals = counts.groupBy("file").agg(F.sum("total").alias("total"))
     bases = totals.select("file", F.coalesce(F.sum("total").over(order), F.lit(0)).alias("base"))
-    return rows.join(bases, "file").select(
-        "doc_id", (F.col("here") + F.col("base")).alias("start"), "n_tokens", "ids"
-    )
+    return rows.join(bases, "file").withColumn("start", F.col("start") + F.col("base")).drop("base", "file")
 
 
 def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Segment, int]]:
