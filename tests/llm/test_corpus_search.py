@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from tradesentry.llm import queries
 from tradesentry.llm.alignment import PerfectHash
+from tradesentry.llm.ranked_search import search
 
 
 def lower(text):
@@ -99,7 +100,11 @@ def test_best_documents_match_scoring_every_document(spark, tables):
     found = defaultdict(list)
     for r in queries.best_documents(spark, folder).collect():
         found[r.item_id].append((r.rank, r.doc_id, r.score))
+    shuffled = search(*(spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "benchmark")), broadcast_terms=0)
     key = str
+    assert sorted(map(tuple, shuffled.collect()), key=key) == sorted(
+        ((i, *row) for i, rows in found.items() for row in rows), key=key
+    )
     assert {i: sorted(rows, key=key) for i, rows in found.items()} == {
         i: sorted(rows, key=key) for i, rows in expected.items() if rows
     }

@@ -6,6 +6,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,10 @@ from tradesentry.llm.words import blocks, ragged
 FIRST, SECOND = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Parts of the pairs by hash, and partial sums that a task adds up at once.
 SLICES, FAN = 256, 64
+#: Distinct units whose ids a Python worker remembers before it starts afresh, and units in a line.
+REMEMBERED, LINE = 700_000, 500
+#: Characters after which white space starts a unit. Others may do so too.
+ENDS_UNIT = r"[\x21-\x7e\x{a1}-\x{167f}]$"
 #: Bytes that may start a unit, if no white space is before them.
 WHITE = np.isin(np.arange(256), list(b" \t\n\v\f"))
 
@@ -84,7 +89,7 @@ def align_tokens(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFr
     most = np.zeros(max((r.id for r in tops), default=0) + 1, np.int64)
     most[[r.id for r in tops]] = [r["count"] for r in tops]
 
-    branch = F.pmod(F.xxhash64("block"), F.lit(width)).alias("branch")
+    branch = F.pmod(F.xxhash64("block"), F.lit(width)).cast("int").alias("branch")
     wanted = parts.select("block", "slice", "pairs", branch).groupBy("slice", "branch")
     held = tables.withColumn("branch", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
     answers = wanted.cogroup(held.groupBy("slice", "branch")).applyInArrow(
@@ -275,6 +280,7 @@ class Aligner:
         ]
         self.cuts = not any(re.search(rb"[^ ][ \t\n\v\f]|.[\t\n\v\f]", piece) for piece in second)
         self.first, self.second = Pieces(first), Pieces(second)
+        self.forget()
 
     def __call__(self, texts: pa.Array) -> Aligned:
         return Aligned(self, texts)
@@ -298,18 +304,65 @@ class Aligner:
         )
         return np.searchsorted(places, offsets), units.dictionary_encode()
 
-    def encode(self, units: list[str]) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
-        """Ids of both kinds, and how many each unit has."""
-        a = [code.ids for code in self.a.encode_batch_fast(units, add_special_tokens=False)]
+    def forget(self) -> None:
+        self.known = pa.array([], pa.large_string())
+        self.ids, self.ends = [np.zeros(0, np.int64)] * 2, [np.zeros(1, np.int64)] * 2
+
+    def encode(self, units: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For both kinds, the ids of distinct units and how many each has; new units are remembered."""
+        if len(self.known) > REMEMBERED:
+            self.forget()
+        places = pc.index_in(units, value_set=self.known)
+        if places.null_count:
+            new, codes = self.encode_new(units.filter(pc.is_null(places)))
+            for kind, (ids, n) in enumerate(codes):
+                self.ids[kind] = np.concatenate([self.ids[kind], ids])
+                self.ends[kind] = np.concatenate([self.ends[kind], self.ends[kind][-1] + np.cumsum(n)])
+            self.known = pa.concat_arrays([self.known, new])
+            places = pc.index_in(units, value_set=self.known)
+        places = places.to_numpy(zero_copy_only=False)
+        found = []
+        for ids, ends in zip(self.ids, self.ends, strict=True):
+            n = np.diff(ends)[places]
+            found.append((ids[ragged(ends[places], n)], n))
+        return found
+
+    def encode_new(self, units: pa.Array) -> tuple[pa.Array, list[tuple[np.ndarray, np.ndarray]]]:
+        """The units in another order, and the ids of both kinds in that order.
+
+        Units after which the next one starts afresh are encoded in lines, which is faster. Ids are
+        dealt to a line's units by their bytes; lines that their ids do not restore are taken apart.
+        """
+        last = pc.match_substring_regex(units, ENDS_UNIT) if self.cuts else pa.array([False] * len(units))
+        together, alone = units.filter(last), units.filter(pc.invert(last))
+        sizes = np.diff(np.append(np.arange(0, len(together), LINE), len(together)))
+        listed = together.to_pylist()
+        lines = ["".join(listed[i : i + LINE]) for i in range(0, len(listed), LINE)]
+        lengths = pc.binary_length(together).to_numpy(zero_copy_only=False)
+        data = np.frombuffer("".join(lines).encode(), np.uint8)
+        line_lengths = np.add.reduceat(lengths, np.arange(0, len(listed), LINE)) if listed else lengths
+        codes = self.encode_each(lines)
+        whole = restores(self.first, *codes[0], data, line_lengths)
+        whole &= restores(self.second, *codes[1], data, line_lengths)
+        kept = np.repeat(whole, sizes)
+        alone = pa.concat_arrays([alone, together.filter(pa.array(~kept))])
+        ends = np.cumsum(lengths[kept])
+        result = []
+        rest = self.encode_each(alone.to_pylist())
+        for pieces, (ids, n), (more, more_n) in zip((self.first, self.second), codes, rest, strict=True):
+            ids = ids[np.repeat(whole, n)]
+            n = np.diff(np.searchsorted(np.cumsum(pieces.lengths[ids]), ends, side="right"), prepend=0)
+            result.append((np.concatenate([ids, more]), np.concatenate([n, more_n])))
+        return pa.concat_arrays([together.filter(pa.array(kept)), alone]), result
+
+    def encode_each(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        a = [code.ids for code in self.a.encode_batch_fast(texts, add_special_tokens=False)]
         # A line break keeps the second tokenizer from adding its own space; two ids stand for them.
-        b = [ids[2:] for ids in self.b.encode(["\n" + unit for unit in units], num_threads=1)]
-        return tuple(
-            (
-                np.fromiter((i for ids in codes for i in ids), np.int64),
-                np.fromiter(map(len, codes), np.int64, len(codes)),
-            )
+        b = [ids[2:] for ids in self.b.encode(["\n" + text for text in texts], num_threads=1)]
+        return [
+            (np.fromiter(chain.from_iterable(codes), np.int64), np.fromiter(map(len, codes), np.int64, len(codes)))
             for codes in (a, b)
-        )
+        ]
 
 
 class Aligned:
@@ -318,11 +371,10 @@ class Aligned:
     def __init__(self, tokenizers: Aligner, texts: pa.Array):
         self.tokenizers = tokenizers
         starts, units = tokenizers.units(texts)
-        listed = units.dictionary.to_pylist()
         self.uses = units.indices.to_numpy(zero_copy_only=False)
-        (a, self.n_a), (b, self.n_b) = tokenizers.encode(listed)
+        (a, self.n_a), (b, self.n_b) = tokenizers.encode(units.dictionary)
         lengths = pc.binary_length(units.dictionary).to_numpy(zero_copy_only=False)
-        data = np.frombuffer("".join(listed).encode(), np.uint8)
+        data = np.frombuffer("".join(units.dictionary.to_pylist()).encode(), np.uint8)
         restored = restores(tokenizers.first, a, self.n_a, data, lengths)
         restored &= restores(tokenizers.second, b, self.n_b, data, lengths)
         a, b = a[np.repeat(restored, self.n_a)], b[np.repeat(restored, self.n_b)]
@@ -330,7 +382,8 @@ class Aligned:
         # Every stretch between two token ends of any kind lies in one token of each kind: a link.
         self.a_ends = np.cumsum(tokenizers.first.lengths[a])
         self.b_ends = np.cumsum(tokenizers.second.lengths[b])
-        link_ends = np.union1d(self.a_ends, self.b_ends)
+        link_ends = np.sort(np.concatenate([self.a_ends, self.b_ends]), kind="stable")
+        link_ends = link_ends[np.diff(link_ends, prepend=-1) > 0]
         a_of, b_of = np.searchsorted(self.a_ends, link_ends), np.searchsorted(self.b_ends, link_ends)
         self.a, self.b, self.pairs = a, b, a[a_of] << 32 | b[b_of]
         self.unit_ends = np.cumsum(lengths * restored)

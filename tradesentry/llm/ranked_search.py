@@ -21,7 +21,9 @@ BLOCK, QUERIES = 8_000_000, 512
 WEIGHT, SHARE, REPEAT, LENGTH = 1000, 10**9, 1000, 20
 
 
-def search(docs: DataFrame, queries: DataFrame, k: int = 50) -> DataFrame:
+def search(
+    docs: DataFrame, queries: DataFrame, k: int = 50, broadcast_terms: int = 500_000
+) -> DataFrame:
     """The ``k`` best documents for every query: (item_id, rank, doc_id, score).
 
     ``docs`` has doc_id and text, ``queries`` item_id and text; other columns are ignored. Each
@@ -33,9 +35,11 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 50) -> DataFrame:
     whole numbers. Documents are indexed in blocks, which Spark deals to tasks. A block's
     posting lists have a table of range maxima, so the sum over a query's terms bounds every
     document in an interval; intervals are split at the document of the greatest impact, best
-    first, until none can hold another of the ``k`` best.
+    first, until none can hold another of the ``k`` best. Queries with up to ``broadcast_terms``
+    terms in all (some 50 bytes each) are sent to every task whole, more are shuffled.
     """
-    importable_on_workers(docs.sparkSession)
+    spark = docs.sparkSession
+    importable_on_workers(spark)
     asked = written(
         queries.select("item_id", "text").mapInArrow(
             query_terms, StructType([queries.schema["item_id"]]).add("term", "string").add("hash", "long")
@@ -46,7 +50,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 50) -> DataFrame:
     index = written(index_blocks(docs, asked), "search-index")
     totals = index.agg(F.sum("documents").alias("n"), F.sum("words").alias("words")).first()
     if not totals.words:
-        return index.sparkSession.createDataFrame([], result_schema(docs, queries))
+        return spark.createDataFrame([], result_schema(docs, queries))
     found = index.select(F.explode(F.arrays_zip("terms", "holders")).alias("t"))
     weight = F.floor(WEIGHT * F.log((2 * totals.n + 2) / (2 * F.sum("t.holders") + 1)))
     weights = found.groupBy(F.col("t.terms").alias("term")).agg(weight.alias("weight"))
@@ -77,11 +81,21 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 50) -> DataFrame:
                         }
                     )
 
+    asked_blocks = index.where(F.size("terms") > 0).withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    )
+    if asked.count() <= broadcast_terms:
+        pairs = asked_blocks.join(F.broadcast(grouped), "part")
+    else:
+        # Blocks are dealt to tasks at random, each of which gets its own copy of the queries.
+        tasks = max(spark.sparkContext.defaultParallelism, index.count())
+        pairs = (
+            asked_blocks.withColumn("task", F.pmod(F.xxhash64("lengths", "places"), F.lit(tasks)).cast("int"))
+            .repartition(tasks, "part", "task")
+            .join(grouped.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1)))), ["part", "task"])
+        )
     answers = (
-        index.where(F.size("terms") > 0)
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-        .join(grouped, "part")
-        .mapInArrow(answer, StructType().add("query", "string").add("doc_id", kind).add("score", "long"))
+        pairs.mapInArrow(answer, StructType().add("query", "string").add("doc_id", kind).add("score", "long"))
     )
     order = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
     return (
