@@ -80,7 +80,9 @@ def valid_trades(trades: DataFrame) -> DataFrame:
 
     ``trade_id`` is unique in the result.
     """
-    checked = _distinct_with_id_rows(trades)
+    # Without rows that have no id, the window's key is the id alone, as later joins want it.
+    distinct = trades.where(F.col("trade_id").isNotNull()).select(*_STORED).distinct()
+    checked = distinct.withColumn("_id_rows", F.count(F.lit(1)).over(Window.partitionBy("trade_id")))
     return checked.where(_is_valid(F.col("_id_rows"))).select(
         trade_date().alias("trade_date"), *_STORED
     )

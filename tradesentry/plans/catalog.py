@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradesentry import schema
-from tradesentry.operators import analytics, logs, pnl, rules, trade_files, validation
+from tradesentry.operators import analytics, logs, lots, pnl, pretrade, rules, trade_files, validation
 from tradesentry.plans import load, report, risk
 from tradesentry.plans.storage import CommitTable
-from tradesentry.session import scratch_table
+from tradesentry.session import scratch_table, stored
 from tradesentry.sources import tables
 
 DEFAULT_DAY = dt.date(2024, 1, 15)
@@ -28,6 +28,11 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.valid_trades(tables.read_trades(spark, data_dir))
 
 
+def _stored_valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trades for jobs that read them several times: derived once and written."""
+    return stored(_valid(spark, data_dir), "valid_trades")
+
+
 def _valid_days(spark: SparkSession, data_dir: str, first: dt.date, last: dt.date) -> DataFrame:
     """Valid trades of ``[first, last]``: reads the range and the rows sharing its ids."""
     return validation.valid_trades_in_range(tables.read_trades(spark, data_dir), first, last)
@@ -38,7 +43,7 @@ def _log_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = _valid(spark, data_dir)
+    valid = _stored_valid(spark, data_dir)
     counts = pnl.breach_counts(pnl.breach_log_by_day(tables.read_breach_log(spark, data_dir), valid))
     return pnl.daily_pnl_report(pnl.daily_pnl(valid), counts)
 
@@ -74,31 +79,31 @@ def exposure_cap_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_trade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rules.rolling_trade_counts(_valid(spark, data_dir)).drop("symbol")
+    return rules.rolling_trade_counts(_stored_valid(spark, data_dir)).drop("symbol")
 
 
 def trade_frequency_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rules.trade_frequency_breaches(_valid(spark, data_dir))
+    return rules.trade_frequency_breaches(_stored_valid(spark, data_dir))
 
 
 def peak_trade_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rules.peak_trade_frequency(_valid(spark, data_dir)).drop("peak_symbol")
+    return rules.peak_trade_frequency(_stored_valid(spark, data_dir)).drop("peak_symbol")
 
 
 def all_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rules.all_breaches(_valid(spark, data_dir))
+    return rules.all_breaches(_stored_valid(spark, data_dir))
 
 
 def breach_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rules.breach_summary(_valid(spark, data_dir))
+    return rules.breach_summary(_stored_valid(spark, data_dir))
 
 
 def multi_breach_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rules.multi_breach_trades(rules.all_breaches(_valid(spark, data_dir)))
+    return rules.multi_breach_trades(rules.all_breaches(_stored_valid(spark, data_dir)))
 
 
 def breach_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    breaches = rules.with_breach_ids(rules.all_breaches(_valid(spark, data_dir)))
+    breaches = rules.with_breach_ids(rules.all_breaches(_stored_valid(spark, data_dir)))
     return breaches.select("trade_id", "breach_type", "breach_id")
 
 
@@ -130,7 +135,7 @@ def pnl_range_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trader_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.trader_day_summary(_valid(spark, data_dir))
+    return analytics.trader_day_summary(_stored_valid(spark, data_dir))
 
 
 def symbol_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,15 +146,15 @@ def symbol_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trader_breach_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.trader_breach_history(rules.all_breaches(_valid(spark, data_dir)))
+    return analytics.trader_breach_history(rules.all_breaches(_stored_valid(spark, data_dir)))
 
 
 def repeat_offenders(spark: SparkSession, data_dir: str, min_days: int = 3) -> DataFrame:
-    return analytics.repeat_offenders(rules.all_breaches(_valid(spark, data_dir)), min_days)
+    return analytics.repeat_offenders(rules.all_breaches(_stored_valid(spark, data_dir)), min_days)
 
 
 def limit_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.limit_sensitivity(_valid(spark, data_dir))
+    return analytics.limit_sensitivity(_stored_valid(spark, data_dir))
 
 
 def position_limit_calibration(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
@@ -157,7 +162,7 @@ def position_limit_calibration(spark: SparkSession, data_dir: str, share: float
 
 
 def frequency_limit_calibration(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    return analytics.frequency_limit_calibration(_valid(spark, data_dir), share)
+    return analytics.frequency_limit_calibration(_stored_valid(spark, data_dir), share)
 
 
 def approx_trade_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +207,7 @@ def late_trade_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.day_coverage(
-        _valid(spark, data_dir), _log_by_day(spark, data_dir), tables.read_pnl_report(spark, data_dir)
+        _stored_valid(spark, data_dir), _log_by_day(spark, data_dir), tables.read_pnl_report(spark, data_dir)
     )
 
 
@@ -227,7 +232,7 @@ def trades_validated_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_run(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_table(spark, "breach_log")
-    risk.log_counts(risk.run_risk(spark, _valid(spark, data_dir), root))
+    risk.log_counts(risk.run_risk(spark, _stored_valid(spark, data_dir), root))
     return risk.read_breach_log(spark, root)
 
 
@@ -315,14 +320,49 @@ def trade_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def intraday_position_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.intraday_position_peaks(_valid(spark, data_dir))
+    return analytics.intraday_position_peaks(_stored_valid(spark, data_dir))
 
 
 def frequency_burst_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rules.frequency_burst_episodes(_valid(spark, data_dir))
+    return rules.frequency_burst_episodes(_stored_valid(spark, data_dir))
 
 
 def breach_log_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = _valid(spark, data_dir)
+    valid = _stored_valid(spark, data_dir)
     log_by_day = pnl.breach_log_by_day(tables.read_breach_log(spark, data_dir), valid)
     return logs.breach_log_drift(log_by_day, rules.all_breaches(valid))
+
+
+# Profit with lots held overnight, books at market prices, and bars of equal quantity.
+
+
+def realised_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lots.realised_pnl(_stored_valid(spark, data_dir))
+
+
+def mark_to_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    valid = _stored_valid(spark, data_dir)
+    return lots.market_report(valid, stored(lots.realised_pnl(valid), "realised_pnl"))
+
+
+def trader_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lots.trader_drawdowns(stored(mark_to_market_report(spark, data_dir), "market_report"))
+
+
+def volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lots.volume_bars(_stored_valid(spark, data_dir))
+
+
+# What enforcing the limits, or knowing of late trades, would have changed.
+
+
+def pretrade_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pretrade.pretrade_replay(_valid(spark, data_dir))
+
+
+def late_breach_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breaches of a run at the end of each trade day against those of all trades known now."""
+    trades = tables.read_trades(spark, data_dir)
+    in_time = trades.where(F.to_date("created_at") <= F.to_date("timestamp"))
+    known_then = stored(validation.valid_trades(in_time), "valid_trades_in_time")
+    return logs.late_breach_changes(rules.all_breaches(known_then), rules.all_breaches(_stored_valid(spark, data_dir)))

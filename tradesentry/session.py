@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Stream state lies on the executors' disks, without reserving room ahead, and its changes in
 #: the shared checkpoint.
@@ -84,6 +84,17 @@ def scratch_table(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tradesentry-tables/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame under the shared folder and read it back.
+
+    For results that several branches of a query read: they are computed once, and a lost
+    executor costs only its own tasks.
+    """
+    path = scratch_table(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable: point Spark at the shared folder."""
     if not spark.sparkContext.getCheckpointDir():
