@@ -47,14 +47,14 @@ def test_backfill_resumes_and_redoes_a_half_written_day(spark, scratch):
     valid = validation.valid_trades(golden.trades(spark))
     done = risk.backfill_risk(spark, valid, scratch, max_days=1)
     assert done == [golden.DAY]
-    # A run that wrote rows for the next day and stopped before its commit.
+    # A run that wrote rows for the next day and stopped before its days were marked.
     table = risk.breach_log_table(spark, scratch)
     stray = rules.with_breach_ids(rules.all_breaches(valid)).withColumn("flagged_at", F.localtimestamp())
-    table.stage(stray.withColumn("trade_date", F.lit(golden.NEXT)))
+    table.write(stray.withColumn("trade_date", F.lit(golden.NEXT)), stray.limit(0))
     done = risk.backfill_risk(spark, valid, scratch)
     assert done == [golden.NEXT]
     log = risk.read_breach_log(spark, scratch)
-    assert _keyed(log) == _keyed(risk.read_breach_log(spark, scratch))
+    assert log.count() == len(golden.EXPECTED_BREACHES)
     assert {(r.trade_id, r.breach_type) for r in log.collect()} == {
         (b[0], b[3]) for b in golden.EXPECTED_BREACHES
     }
@@ -66,10 +66,10 @@ def test_backfill_with_several_days_per_job_equals_one_run(spark, scratch):
     whole = f"{scratch}/whole"
     risk.run_risk(spark, valid, whole)
     chunked = f"{scratch}/chunked"
-    # A two-day job that wrote its rows and stopped before its commit.
+    # A two-day job that wrote its rows and stopped before its days were marked.
     table = risk.breach_log_table(spark, chunked)
     stray = rules.with_breach_ids(rules.all_breaches(valid)).withColumn("flagged_at", F.localtimestamp())
-    table.stage(stray)
+    table.write(stray, stray.limit(0))
     assert risk.read_breach_log(spark, chunked).count() == 0
     done = risk.backfill_risk(spark, valid, chunked, days_per_job=2)
     assert done == [golden.DAY, golden.NEXT]

@@ -162,13 +162,14 @@ def test_loading_twice_adds_nothing_and_quarantines_rejected_files(spark, scratc
     assert {r.source_file for r in quarantined.collect()} == {"landing/f02.csv", "landing/f04.csv", "landing/f05.csv", "landing/f07.csv"}
 
 
-def test_a_load_stopped_before_its_commit_is_redone(spark, scratch):
+def test_a_load_stopped_between_its_appends_is_finished(spark, scratch):
     drops = spark.createDataFrame(sample_lines(), schema.TRADE_DROPS)
-    table = load.loaded_table(spark, scratch)
-    table.stage(spark.createDataFrame([], load.LOADED))  # a run that died before publishing
-    result = load.load_trade_files(spark, drops, spark.createDataFrame([], "trade_id string"), scratch)
-    assert result.lines_accepted > 0
-    assert load.read_loaded_trades(spark, scratch).count() == result.lines_accepted
+    stored = spark.createDataFrame([("STORED1",)], "trade_id string")
+    load.load_trade_files(spark, drops, stored, f"{scratch}/whole")
+    # Only the rejected lines were appended before the stop.
+    load.read_quarantine(spark, f"{scratch}/whole").write.parquet(f"{scratch}/stopped/quarantine")
+    result = load.load_trade_files(spark, drops, stored, f"{scratch}/stopped")
+    assert (result.lines_accepted, result.lines_rejected) == (5, 0)
 
 
 def test_landed_csv_files_are_read_with_line_numbers(spark, scratch):

@@ -33,7 +33,7 @@ from tradesentry.sources.landed import read_landed_files
 
 def _valid(spark: SparkSession, path: str) -> DataFrame:
     """Valid trades from a validated table folder, else from a stored trades table."""
-    if path_exists(spark, f"{path}/valid/commit_log"):
+    if path_exists(spark, f"{path}/valid"):
         return load.read_validated_trades(spark, path)
     return validation.valid_trades(spark.read.schema(schema.TRADES).parquet(path))
 
@@ -82,8 +82,8 @@ def parser() -> argparse.ArgumentParser:
     r.add_argument("--exposure-cap", type=Decimal, default=schema.DEFAULT_LIMITS.exposure_cap)
     r.add_argument("--frequency-limit", type=int, default=schema.DEFAULT_LIMITS.frequency_limit)
     r.add_argument("--window-minutes", type=float, default=60.0)
-    r.add_argument("--day-by-day", action="store_true", help="commit one day at a time and resume")
-    r.add_argument("--days-per-job", type=int, default=1, help="with --day-by-day: days per job and commit")
+    r.add_argument("--day-by-day", action="store_true", help="write one day at a time and resume")
+    r.add_argument("--days-per-job", type=int, default=1, help="with --day-by-day: days per job")
     dates(r)
 
     rep = sub.add_parser("report", help="build, store and export the daily PnL report")

@@ -14,10 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradesentry import schema
 from tradesentry.operators import analytics, logs, lots, pnl, pretrade, rules, trade_files, validation
 from tradesentry.plans import load, report, risk
-from tradesentry.plans.storage import CommitTable
 from tradesentry.session import scratch_table, stored
 from tradesentry.sources import tables
 
@@ -218,10 +216,8 @@ FEBRUARY = (dt.date(2024, 2, 1), dt.date(2024, 2, 29))
 
 
 def breach_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the stored breach log without rerun copies, as a new table version."""
-    table = CommitTable(spark, scratch_table(spark, "breach_log_dedup"), schema.BREACH_LOG)
-    table.commit(logs.breach_log_dedup(tables.read_breach_log(spark, data_dir)))
-    return table.read()
+    """Rebuild the stored breach log without rerun copies, as a new table."""
+    return stored(logs.breach_log_dedup(tables.read_breach_log(spark, data_dir)), "breach_log_dedup")
 
 
 def trades_validated_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,7 +239,7 @@ def risk_run_day(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_DAY)
 
 
 def risk_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill a week of trade days per commit, stopping after a few days, then resume to the end."""
+    """Backfill a week of trade days per job, stopping after a few days, then resume to the end."""
     root = scratch_table(spark, "backfill")
     load.write_validated_trades(spark, tables.read_trades(spark, data_dir), f"{root}/trades")
     valid = load.read_validated_trades(spark, f"{root}/trades")

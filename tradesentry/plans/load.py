@@ -3,17 +3,17 @@
 ``write_validated_trades`` rewrites stored trades as a table partitioned by
 trade day that holds only valid trades, and sets the others aside with their
 reasons. ``load_trade_files`` checks landed files, appends the accepted
-files' trades to a trades table partitioned by trade day, quarantines the
-rejected files' lines, and records every decided file so that a restart
+files' trades to a trades table partitioned by trade day and quarantines the
+rejected files' lines. The stored lines name their files, so a restart
 neither reloads nor rejects a file twice.
 """
 
 from __future__ import annotations
 
 import logging
+import time
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -21,12 +21,13 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from tradesentry import schema
 from tradesentry.functions.columns import trade_date
 from tradesentry.operators import trade_files, validation
-from tradesentry.plans.storage import CommitTable
+from tradesentry.plans.storage import RUN, DayTable, read_or_empty
+from tradesentry.session import stored
 
 log = logging.getLogger(__name__)
 
 VALIDATED = StructType([StructField("trade_date", schema.DateType())] + list(schema.TRADES.fields))
-SET_ASIDE = StructType(list(schema.TRADES.fields) + [StructField("reasons", ArrayType(StringType()))])
+SET_ASIDE = StructType([*VALIDATED.fields, StructField("reasons", ArrayType(StringType()))])
 
 LOADED = StructType(
     [
@@ -51,15 +52,14 @@ LOADED_COLUMNS = (
     "trade_date",
 )
 QUARANTINE = StructType(list(schema.TRADE_DROPS.fields) + [StructField("reasons", ArrayType(StringType()))])
-FILE_RECORD = StructType([StructField("source_file", StringType()), StructField("status", StringType())])
 
 
-def validated_table(spark: SparkSession, root: str) -> CommitTable:
-    return CommitTable(spark, f"{root}/valid", VALIDATED, key="trade_date")
+def validated_table(spark: SparkSession, root: str) -> DayTable:
+    return DayTable(spark, f"{root}/valid", VALIDATED)
 
 
-def set_aside_table(spark: SparkSession, root: str) -> CommitTable:
-    return CommitTable(spark, f"{root}/set_aside", SET_ASIDE)
+def set_aside_table(spark: SparkSession, root: str) -> DayTable:
+    return DayTable(spark, f"{root}/set_aside", SET_ASIDE)
 
 
 @dataclass
@@ -71,94 +71,80 @@ class WriteCounts:
 def write_validated_trades(spark: SparkSession, trades: DataFrame, root: str) -> WriteCounts:
     """Write valid trades by trade day under ``root/valid`` and the rest under ``root/set_aside``.
 
-    The checked rows are computed once and kept (memory, then disk) for both
-    writes; the valid table's commit covers every day it writes, and the
-    set-aside table is a new whole version.
+    The checked rows are computed once and written, then dealt to both tables. Both are
+    replaced for every day that occurs in ``trades``.
     """
-    checked = validation.checked_trades(trades).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        seen_valid, seen_aside = Observation("valid"), Observation("set_aside")
-        valid = checked.where(F.size("reasons") == 0).select(
-            trade_date().alias("trade_date"), *[f.name for f in schema.TRADES.fields]
-        )
-        valid = valid.observe(seen_valid, F.count(F.lit(1)).alias("rows"))
-        table = validated_table(spark, root)
-        commit_id = table.stage(valid)
-        days = table.data().where(F.col("commit_id") == commit_id).select("trade_date").distinct()
-        table.publish(commit_id, days)
-        aside = checked.where(F.size("reasons") > 0).select(*[f.name for f in SET_ASIDE.fields])
-        aside = aside.observe(seen_aside, F.count(F.lit(1)).alias("rows"))
-        set_aside_table(spark, root).commit(aside)
-        counts = WriteCounts(seen_valid.get["rows"], seen_aside.get["rows"])
-        log.info("validated trades: %d written, %d set aside", counts.valid_rows, counts.set_aside_rows)
-        return counts
-    finally:
-        checked.unpersist()
+    dated = validation.checked_trades(trades).withColumn("trade_date", trade_date())
+    checked = stored(dated, "checked_trades")
+    days = checked.select("trade_date")
+    seen_valid, seen_aside = Observation("valid"), Observation("set_aside")
+    count = F.count(F.lit(1)).alias("rows")
+    validated_table(spark, root).write(checked.where(F.size("reasons") == 0).observe(seen_valid, count), days)
+    set_aside_table(spark, root).write(checked.where(F.size("reasons") > 0).observe(seen_aside, count), days)
+    counts = WriteCounts(seen_valid.get["rows"], seen_aside.get["rows"])
+    log.info("validated trades: %d written, %d set aside", counts.valid_rows, counts.set_aside_rows)
+    return counts
 
 
 def read_validated_trades(spark: SparkSession, root: str) -> DataFrame:
     return validated_table(spark, root).read()
 
 
-def loaded_table(spark: SparkSession, root: str) -> CommitTable:
-    return CommitTable(spark, f"{root}/trades", LOADED, key="trade_date", mode="append", record_fields=FILE_RECORD)
-
-
-def quarantine_table(spark: SparkSession, root: str) -> CommitTable:
-    """Lines of rejected files; staged under the commit id of the load that rejected them."""
-    return CommitTable(spark, f"{root}/quarantine", QUARANTINE, mode="append")
-
-
 @dataclass
 class LoadResult:
-    commit_id: str | None
+    files_accepted: int
+    files_rejected: int
     lines_read: int
     lines_accepted: int
     lines_rejected: int
-    decided: DataFrame | None
+
+
+def loaded_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded trades with the time of their load, in ``run``."""
+    return read_or_empty(spark, f"{root}/trades", StructType([*LOADED.fields]).add(RUN, "long"))
+
+
+def read_loaded_trades(spark: SparkSession, root: str) -> DataFrame:
+    return loaded_trades(spark, root).drop(RUN)
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """All lines of rejected files, with their reasons."""
+    return read_or_empty(spark, f"{root}/quarantine", QUARANTINE)
 
 
 def decided_files(spark: SparkSession, root: str) -> DataFrame:
-    """Files some published load already accepted or rejected."""
-    return loaded_table(spark, root).commits().select("source_file", "status").distinct()
+    """Files that a load has accepted or rejected: those whose lines are stored."""
+    accepted, rejected = read_loaded_trades(spark, root), read_quarantine(spark, root)
+    return accepted.select("source_file").union(rejected.select("source_file")).distinct()
 
 
 def load_trade_files(spark: SparkSession, drops: DataFrame, stored_trades: DataFrame, root: str) -> LoadResult:
     """Check and load landed files not decided before; append accepted trades under ``root/trades``.
 
-    ``stored_trades`` are the trades already stored elsewhere; ids loaded by
-    earlier runs into ``root/trades`` count as stored too. Rejected files'
-    lines go to ``root/quarantine`` with their reasons. The decided files are
-    recorded in the same commit as the appended rows, so a stop before the
-    commit leaves nothing visible and the files are simply checked again.
+    ``stored_trades`` are the trades already stored elsewhere; ids loaded by earlier runs into
+    ``root/trades`` count as stored too. Rejected files' lines are appended to
+    ``root/quarantine`` with their reasons. The stored lines say which files are decided, so a
+    rerun takes each file once. After a stop between the two appends, the files left over are
+    checked again, with the same outcome.
     """
-    table = loaded_table(spark, root)
-    pending = drops.join(decided_files(spark, root).select("source_file"), "source_file", "left_anti")
+    pending = drops.join(decided_files(spark, root), "source_file", "left_anti")
     lines = trade_files.parsed_lines(pending)
-    known_ids = stored_trades.select("trade_id").unionByName(table.read().select("trade_id"))
-    decided = trade_files.decide_files(lines, known_ids)
+    known_ids = stored_trades.select("trade_id").unionByName(read_loaded_trades(spark, root).select("trade_id"))
+    decided = stored(trade_files.decide_files(lines, known_ids), "decided_lines")
+    accepted, rejected = (F.col("status") == status for status in ("accepted", "rejected"))
     counts = decided.agg(
-        F.count(F.lit(1)).alias("read"),
-        F.count_if(F.col("status") == "accepted").alias("accepted"),
-        F.count_if(F.col("status") == "rejected").alias("rejected"),
+        F.count_distinct(F.when(accepted, F.col("source_file"))),
+        F.count_distinct(F.when(rejected, F.col("source_file"))),
+        F.count(F.lit(1)),
+        F.count_if(accepted),
+        F.count_if(rejected),
     ).first()
-    if counts["read"] == 0:
-        return LoadResult(None, 0, 0, 0, decided)
-    accepted = trade_files.accepted_trades(decided)
-    commit_id = table.stage(accepted)
-    # Quarantined lines share the load's commit id and become visible with it.
-    quarantine_table(spark, root).stage(trade_files.rejected_lines(decided), commit_id)
-    table.publish(commit_id, decided.select("source_file", "status").distinct())
-    log.info("load %s: %d lines read, %d accepted, %d rejected", commit_id, counts["read"], counts["accepted"], counts["rejected"])
-    return LoadResult(commit_id, counts["read"], counts["accepted"], counts["rejected"], decided)
-
-
-def read_loaded_trades(spark: SparkSession, root: str) -> DataFrame:
-    return loaded_table(spark, root).read()
-
-
-def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantined lines of published loads."""
-    q = quarantine_table(spark, root)
-    published = loaded_table(spark, root).visible_commits()
-    return q.data().join(published, "commit_id", "left_semi").select(*[f.name for f in QUARANTINE.fields])
+    result = LoadResult(*counts)
+    if result.lines_rejected:
+        trade_files.rejected_lines(decided).write.mode("append").parquet(f"{root}/quarantine")
+    if result.lines_accepted:
+        fresh = trade_files.accepted_trades(decided).withColumn(RUN, F.lit(time.time_ns()))
+        fresh.hint("rebalance", "trade_date").write.mode("append").partitionBy("trade_date", RUN).parquet(f"{root}/trades")
+    log.info("load: %s", result)
+    return result

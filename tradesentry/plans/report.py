@@ -1,7 +1,7 @@
 """Report runs: build the daily PnL report, store it by day, export CSV, show the top rows.
 
 The report reads breach counts from the stored log and does not rerun the
-rules. The report table is a ``CommitTable`` replaced by report day, so a
+rules. The report table is a ``DayTable`` replaced by report day, so a
 rerun leaves each (report_date, trader_id, symbol) once.
 """
 
@@ -19,7 +19,7 @@ import logging
 from tradesentry import schema
 from tradesentry.operators import pnl
 from tradesentry.plans.risk import covered_days, in_range
-from tradesentry.plans.storage import CommitTable, written_at
+from tradesentry.plans.storage import DayTable, written_at
 from tradesentry.schema import CSV_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -46,12 +46,12 @@ SERIAL_REPORT = schema.StructType(
 )
 
 
-def report_table(spark: SparkSession, root: str) -> CommitTable:
-    return CommitTable(spark, root, STORED_REPORT, key="report_date")
+def report_table(spark: SparkSession, root: str) -> DayTable:
+    return DayTable(spark, root, STORED_REPORT, "report_date")
 
 
-def serial_report_table(spark: SparkSession, root: str) -> CommitTable:
-    return CommitTable(spark, root, SERIAL_REPORT, key="report_date")
+def serial_report_table(spark: SparkSession, root: str) -> DayTable:
+    return DayTable(spark, root, SERIAL_REPORT, "report_date")
 
 
 def report_id() -> F.Column:
@@ -70,7 +70,7 @@ def build_report(valid: DataFrame, log: DataFrame, first=None, last=None) -> Dat
 
 @dataclass
 class ReportRun:
-    commit_id: str
+    run: int
     written: DataFrame
     top: DataFrame
     csv_dir: str | None
@@ -93,11 +93,11 @@ def run_report(
     rows = build_report(valid, log, first, last).select(
         *schema.REPORT_COLUMNS, report_id().alias("report_id"), written_at(generated_at).alias("generated_at")
     )
-    days = covered_days(spark, valid, first, last, column="report_date")
-    commit_id = table.commit(rows, days)
-    written = table.data().where(F.col("commit_id") == F.lit(commit_id)).select(*STORED_REPORT.fieldNames())
+    days = covered_days(spark, valid, first, last, "report_date")
+    run = table.write(rows, days)
+    written = table.read_run(run)
     csv_dir = export_csv(written, csv_root) if csv_root else None
-    return ReportRun(commit_id, written, pnl.top_pnl(written, top_k), csv_dir)
+    return ReportRun(run, written, pnl.top_pnl(written, top_k), csv_dir)
 
 
 def log_top(run: ReportRun) -> list[tuple]:
@@ -154,13 +154,13 @@ def read_csv_export(spark: SparkSession, export_dir: str) -> DataFrame:
     return rows.select(*CSV_COLUMNS)
 
 
-def import_stored_report(spark: SparkSession, stored: DataFrame, report_root: str) -> str:
-    """Bring a report in the stored layout under commit control, keyed by report day."""
+def import_stored_report(spark: SparkSession, stored: DataFrame, report_root: str) -> int:
+    """Bring a report in the stored layout into a day table."""
     table = serial_report_table(spark, report_root)
     rows = stored.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in SERIAL_REPORT.fields]
     )
-    return table.commit(rows, stored.select("report_date").distinct())
+    return table.write(rows, stored.select("report_date").distinct())
 
 
 def rerun_report(
@@ -171,7 +171,7 @@ def rerun_report(
     first: dt.date,
     last: dt.date,
     generated_at: dt.datetime | None = None,
-) -> str:
+) -> int:
     """Replace the days ``[first, last]`` of a report kept in the stored layout.
 
     New rows get ids above every stored id; days of the range without valid
@@ -185,4 +185,4 @@ def rerun_report(
         written_at(generated_at).alias("generated_at"),
     )
     days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("report_date"))
-    return table.commit(fresh, days)
+    return table.write(fresh, days)

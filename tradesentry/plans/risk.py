@@ -1,8 +1,8 @@
 """Risk runs: apply the three rules and keep the breach log, safe to rerun.
 
-The breach log is a ``CommitTable`` partitioned and replaced by trade day.
-A run covers a set of trade days: every day with valid trades in its range,
-plus every day of an explicit range. Its commit replaces exactly those days,
+The breach log is a ``DayTable``, replaced by trade day.
+A run covers a set of trade days: every day of a closed range, else the range's
+days with valid trades. It replaces exactly those days,
 so a rerun never duplicates breaches, a rerun that finds none empties its
 days, and days outside the run are untouched. Breach ids are hashes of
 (trade_id, breach_type), equal in every run.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tradesentry import schema
 from tradesentry.operators import pnl, rules
-from tradesentry.plans.storage import CommitTable, written_at
+from tradesentry.plans.storage import DayTable, written_at
 from tradesentry.schema import DEFAULT_LIMITS, RiskLimits
 
 log = logging.getLogger(__name__)
@@ -30,12 +30,12 @@ DATED_LOG = schema.StructType(
 )
 
 
-def breach_log_table(spark: SparkSession, root: str) -> CommitTable:
-    return CommitTable(spark, root, schema.RISK_LOG, key="trade_date")
+def breach_log_table(spark: SparkSession, root: str) -> DayTable:
+    return DayTable(spark, root, schema.RISK_LOG)
 
 
-def dated_log_table(spark: SparkSession, root: str) -> CommitTable:
-    return CommitTable(spark, root, DATED_LOG, key="trade_date")
+def dated_log_table(spark: SparkSession, root: str) -> DayTable:
+    return DayTable(spark, root, DATED_LOG)
 
 
 def in_range(df: DataFrame, first: dt.date | None, last: dt.date | None, column: str = "trade_date") -> DataFrame:
@@ -61,7 +61,7 @@ def covered_days(
 
 @dataclass
 class RunSummary:
-    commit_id: str
+    run: int
     counts: DataFrame
     """Per covered day: breaches per rule and in total, from the written rows."""
 
@@ -88,10 +88,14 @@ def run_risk(
     """Run the rules over the valid trades of ``[first, last]`` (all days when open) and
     replace those days in the breach log at ``log_root``. ``flagged_at`` fixes the
     write time (default: now)."""
-    summary = _commit_run(
-        spark, in_range(valid, first, last), covered_days(spark, valid, first, last), log_root, limits, flagged_at
+    summary = _write_run(
+        in_range(valid, first, last),
+        covered_days(spark, valid, first, last),
+        breach_log_table(spark, log_root),
+        limits,
+        flagged_at,
     )
-    log.info("risk run %s committed days %s..%s", summary.commit_id, first, last)
+    log.info("risk run %s wrote days %s..%s", summary.run, first, last)
     return summary
 
 
@@ -110,26 +114,23 @@ def run_risk_days(
     """
     scoped = valid.where(F.col("trade_date").isin(*days))
     covered = spark.createDataFrame([(d,) for d in days], "trade_date date")
-    summary = _commit_run(spark, scoped, covered, log_root, limits, flagged_at)
-    log.info("risk run %s committed %d days from %s to %s", summary.commit_id, len(days), min(days), max(days))
+    summary = _write_run(scoped, covered, breach_log_table(spark, log_root), limits, flagged_at)
+    log.info("risk run %s wrote %d days from %s to %s", summary.run, len(days), min(days), max(days))
     return summary
 
 
-def _commit_run(
-    spark: SparkSession,
+def _write_run(
     scoped: DataFrame,
     days: DataFrame,
-    log_root: str,
+    table: DayTable,
     limits: RiskLimits,
     flagged_at: dt.datetime | None,
 ) -> RunSummary:
-    table = breach_log_table(spark, log_root)
     breaches = rules.with_breach_ids(rules.all_breaches(scoped, limits)).withColumn(
         "flagged_at", written_at(flagged_at)
     )
-    commit_id = table.commit(breaches, days)
-    written = table.data().where(F.col("commit_id") == F.lit(commit_id))
-    return RunSummary(commit_id, _daily_counts(written, days))
+    run = table.write(breaches, days)
+    return RunSummary(run, _daily_counts(table.read_run(run), days))
 
 
 def log_counts(summary: RunSummary) -> list[tuple]:
@@ -150,7 +151,7 @@ def read_breach_log(spark: SparkSession, log_root: str) -> DataFrame:
 
 
 def finished_days(spark: SparkSession, log_root: str) -> DataFrame:
-    return breach_log_table(spark, log_root).covered_keys()
+    return breach_log_table(spark, log_root).runs().select("trade_date")
 
 
 def backfill_risk(
@@ -166,9 +167,8 @@ def backfill_risk(
     """Run the rules over the unfinished trade days in ascending order, skipping finished days.
 
     Pending days are taken ``days_per_job`` at a time: each group is one
-    Spark job and one commit. A day is finished when the commit that covers
-    it is published, which happens only after all the group's rows are
-    written; a group interrupted before that is redone from scratch on the
+    Spark job. A day is finished when that job has ended, which makes its rows
+    visible; a group interrupted before that is redone from scratch on the
     next call. One day per job keeps the redone work after a stop smallest
     and already fills a large cluster at full volume; more days per job
     spread fixed job costs when days are small. ``max_days`` bounds the days
@@ -197,7 +197,7 @@ def rerun_breach_log(
     last: dt.date,
     limits: RiskLimits = DEFAULT_LIMITS,
     flagged_at: dt.datetime | None = None,
-) -> str:
+) -> int:
     """Replace the days ``[first, last]`` of a log kept in the stored layout (serial ids).
 
     New breaches get ids above every id in the log, so they never collide
@@ -219,12 +219,12 @@ def rerun_breach_log(
         written_at(flagged_at).alias("flagged_at"),
     )
     days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("trade_date"))
-    return table.commit(fresh, days)
+    return table.write(fresh, days)
 
 
-def import_stored_log(spark: SparkSession, stored_log: DataFrame, valid: DataFrame, log_root: str) -> str:
-    """Bring a breach log in the stored layout under commit control, dated by its trades."""
+def import_stored_log(spark: SparkSession, stored_log: DataFrame, valid: DataFrame, log_root: str) -> int:
+    """Bring a breach log in the stored layout into a day table, dated by its trades."""
     table = dated_log_table(spark, log_root)
     dated = pnl.breach_log_by_day(stored_log, valid)
     days = dated.select("trade_date").distinct()
-    return table.commit(dated, days)
+    return table.write(dated, days)

@@ -1,41 +1,23 @@
-"""Tables whose writes become visible all at once and never delete anything.
-
-Plain Parquet overwrites are not atomic and a failed job can leave half a
-day behind. A ``CommitTable`` therefore writes every run's rows into a
-folder of their own (``data/commit_id=<id>/...``, optionally partitioned
-further by a day column) and only then publishes a small commit record under
-``commit_log``. Readers see committed rows only:
-
-* ``replace`` tables (breach log, report, validated trades) show, for every
-  key value such as a trade day, the rows of the latest commit that covered
-  that key. A commit may cover keys for which it wrote no rows, which empties
-  them.
-* ``append`` tables (loaded trades, quarantine) show the rows of every
-  commit.
-
-A run that stops before publishing leaves only unreferenced files, so a
-restart simply writes again under a new commit id. Old commits stay on disk
-as history; nothing is removed by the library.
-
-Commit records are written from the driver (one small JSON file per commit).
-A read resolves the visible commits once; their number is bounded by the
-table's key values (one per trade day) for replace tables.
+"""Day tables: a run appends the rows of the days it covers, and readers see each day's latest run.
+
+Rows lie in one folder per day and run. A run also writes one mark for every day it covers, so a
+day on which nothing was found replaces an earlier day with rows. Spark makes the files of an
+append visible when its job ends, marks and rows together. Nothing is ever deleted; folders of
+earlier runs may be removed when they are no longer wanted.
 """
 
 from __future__ import annotations
 
-import json
 import time
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-COMMIT = "commit_id"
+RUN, MARK = "run", "is_mark"
 
 
-def written_at(at=None) -> F.Column:
+def written_at(at=None) -> Column:
     """Audit time of a write: ``at`` when given (a ``datetime``), else the time of the query.
 
     ``localtimestamp()`` is evaluated once per query, so all rows of one
@@ -46,11 +28,6 @@ def written_at(at=None) -> F.Column:
     return F.lit(at).cast("timestamp_ntz")
 
 
-def new_commit_id() -> str:
-    """Ids sort in time order (nanoseconds first), with a random tail for uniqueness."""
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -58,161 +35,40 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def _write_atomically(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Write ``text`` to ``folder/name`` through a hidden temporary file and a rename."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    Path = jvm.org.apache.hadoop.fs.Path
-    final = Path(f"{folder}/{name}")
-    fs = final.getFileSystem(conf)
-    fs.mkdirs(Path(folder))
-    temp = Path(f"{folder}/.{name}.{uuid.uuid4().hex}.tmp")
-    stream = fs.create(temp, False)
-    try:
-        stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
-    if not fs.rename(temp, final):
-        raise OSError(f"could not publish {final}")
-
-
-class CommitTable:
-    """A Parquet table of ``schema`` under ``root`` with atomic commits.
-
-    ``key`` names the column whose values a ``replace`` commit replaces (it is
-    also a partition column of the data); ``None`` with ``mode="replace"``
-    makes every commit replace the whole table (a new table version).
-    """
+def read_or_empty(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(root)
+
+
+class DayTable:
+    """A Parquet table of ``schema`` whose days, in the column ``day``, are replaced run by run."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, day: str = "trade_date"):
+        self.spark, self.root, self.schema, self.day = spark, root.rstrip("/"), schema, day
+        self.stored = StructType([*schema.fields]).add(MARK, "boolean").add(RUN, "long")
+
+    def write(self, rows: DataFrame, days: DataFrame) -> int:
+        """Append ``rows`` as the new content of ``days``; returns the run's number, which grows with time."""
+        run = time.time_ns()
+        marks = days.select(self.day).distinct().withColumn(MARK, F.lit(True))
+        out = rows.select(*self.schema.fieldNames(), F.lit(False).alias(MARK)).unionByName(marks, allowMissingColumns=True)
+        # One task per day, several for a large one, instead of a file per task and day.
+        out = out.withColumn(RUN, F.lit(run)).hint("rebalance", self.day)
+        out.write.mode("append").partitionBy(self.day, RUN).parquet(self.root)
+        return run
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schema: StructType,
-        key: str | None = None,
-        mode: str = "replace",
-        record_fields: StructType | None = None,
-    ) -> None:
-        if mode not in ("replace", "append"):
-            raise ValueError("mode is replace or append")
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.key = key
-        self.mode = mode
-        extra = list(record_fields.fields) if record_fields else []
-        key_field = [schema[key]] if key else []
-        self.record_schema = StructType(key_field + extra + [StructField(COMMIT, StringType())])
-
-    @property
-    def data_path(self) -> str:
-        return f"{self.root}/data"
-
-    @property
-    def commits_path(self) -> str:
-        return f"{self.root}/commit_log"
-
-    # Writing.
-
-    def stage(self, rows: DataFrame, commit_id: str | None = None) -> str:
-        """Write rows under a new commit id without publishing them; returns the id."""
-        commit_id = commit_id or new_commit_id()
-        columns = [f.name for f in self.schema.fields]
-        out = rows.select(*columns).withColumn(COMMIT, F.lit(commit_id))
-        partitions = [COMMIT] + ([self.key] if self.key else [])
-        if self.key:
-            # One task per day, several for a large one, instead of a file per task and day.
-            out = out.hint("rebalance", self.key)
-        out.write.mode("append").partitionBy(*partitions).parquet(self.data_path)
-        return commit_id
-
-    def publish(self, commit_id: str, records: DataFrame | None = None) -> None:
-        """Make a staged commit visible.
-
-        ``records`` lists the key values the commit covers (and any extra
-        record fields); for whole-table commits it may be omitted. The record
-        is metadata (one line per trade day or landed file): it is collected
-        and written from the driver as one JSON-lines file, first under a
-        hidden name and then renamed into place, so it appears whole or not
-        at all.
-        """
-        if records is None:
-            records = self.spark.range(1).select()
-        given = set(records.columns)
-        out = records.withColumn(COMMIT, F.lit(commit_id)).select(
-            *[
-                (F.col(f.name) if f.name in given or f.name == COMMIT else F.lit(None)).cast(f.dataType).alias(f.name)
-                for f in self.record_schema.fields
-            ]
-        )
-        lines = [json.dumps(r.asDict(), default=str) for r in out.collect()]
-        _write_atomically(self.spark, self.commits_path, f"{commit_id}.json", "\n".join(lines) + "\n")
-
-    def commit(self, rows: DataFrame, records: DataFrame | None = None) -> str:
-        commit_id = self.stage(rows)
-        self.publish(commit_id, records)
-        return commit_id
-
-    # Reading.
-
-    def exists(self) -> bool:
-        return path_exists(self.spark, self.commits_path)
-
-    def commits(self) -> DataFrame:
-        if not self.exists():
-            return self.spark.createDataFrame([], self.record_schema)
-        return self.spark.read.schema(self.record_schema).json(self.commits_path)
-
-    def data(self) -> DataFrame:
-        """Every staged row with its ``commit_id``, published or not."""
-        return self._data()
-
-    def _data(self) -> DataFrame:
-        stored = StructType(list(self.schema.fields) + [StructField(COMMIT, StringType())])
-        if not path_exists(self.spark, self.data_path):
-            return self.spark.createDataFrame([], stored)
-        return self.spark.read.schema(stored).parquet(self.data_path)
-
-    def visible_commits(self) -> DataFrame:
-        """(key, commit_id) pairs whose rows are visible, one per key for replace tables."""
-        commits = self.commits()
-        if self.mode == "append":
-            return commits.select(COMMIT).distinct()
-        if self.key is None:
-            return commits.agg(F.max(COMMIT).alias(COMMIT)).where(F.col(COMMIT).isNotNull())
-        return commits.groupBy(self.key).agg(F.max(COMMIT).alias(COMMIT))
+    def runs(self) -> DataFrame:
+        """The latest run of every covered day: one small row per day."""
+        marks = read_or_empty(self.spark, self.root, self.stored).where(MARK)
+        return marks.groupBy(self.day).agg(F.max(RUN).alias(RUN))
 
     def read(self) -> DataFrame:
-        """The committed rows as of now, in ``schema``'s columns.
-
-        The visible commits are resolved when ``read`` is called (a snapshot):
-        commits published later do not change the returned DataFrame. The
-        resolved set has one entry per key value (trade day) or per commit and
-        becomes a partition filter.
-        """
-        keep = self._partition_filter(self.visible_commits().collect())
-        data = self._data()
-        rows = data.where(keep) if keep is not None else data.limit(0)
-        return rows.select(*[f.name for f in self.schema.fields])
-
-    def _partition_filter(self, entries) -> F.Column | None:
-        if not entries:
-            return None
-        if self.mode == "append" or self.key is None:
-            return F.col(COMMIT).isin([e[COMMIT] for e in entries])
-        by_commit: dict[str, list] = {}
-        for e in entries:
-            by_commit.setdefault(e[COMMIT], []).append(e[self.key])
-        test = None
-        for commit_id, keys in by_commit.items():
-            values = [k for k in keys if k is not None]
-            on_key = F.col(self.key).isin(values) if values else F.lit(False)
-            if len(values) < len(keys):
-                on_key = on_key | F.col(self.key).isNull()
-            part = (F.col(COMMIT) == F.lit(commit_id)) & on_key
-            test = part if test is None else test | part
-        return test
-
-    def covered_keys(self) -> DataFrame:
-        """Key values that some published commit covers."""
-        return self.commits().select(self.key).distinct()
+        latest = self.runs().toDF("_day", "_run")
+        rows = read_or_empty(self.spark, self.root, self.stored).where(~F.col(MARK))
+        current = F.col(self.day).eqNullSafe(F.col("_day")) & (F.col(RUN) == F.col("_run"))
+        return rows.join(F.broadcast(latest), current, "left_semi").select(*self.schema.fieldNames())
+
+    def read_run(self, run: int) -> DataFrame:
+        rows = read_or_empty(self.spark, self.root, self.stored)
+        return rows.where((F.col(RUN) == run) & ~F.col(MARK)).select(*self.schema.fieldNames())
