@@ -181,7 +181,7 @@ def test_landed_csv_files_are_read_with_line_numbers(spark, scratch):
         f.write('X2,"A,B",TR000001,SELL,5,1.00,5.00,2024-01-05 10:00:01\n')
     got = sorted(read_landed_files(spark, folder).collect(), key=lambda r: r.line_no)
     assert [r.line_no for r in got] == [2, 3]
-    assert got[0].symbol == " AAA " and got[0].trade_value is None
+    assert got[0].symbol == " AAA " and got[0].trade_value == ""
     assert got[1].symbol == "A,B" and got[1].source_file.endswith("desk-01.csv")
 
 

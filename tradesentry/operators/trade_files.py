@@ -67,7 +67,8 @@ def parsed_lines(drops: DataFrame) -> DataFrame:
 
     An empty ``trade_value`` is derived as price times quantity; a derived
     value too large for the column is a ``bad_value`` like a given one.
-    Faults that need other lines (repeated ids) are added by ``decide_files``.
+    Faults that need other lines (repeated ids) are added by ``decide_files``. Where
+    ``drops`` marks records as ``broken``, that is their one fault.
     """
     c = F.col
     value_missing = ~_present("trade_value")
@@ -97,6 +98,8 @@ def parsed_lines(drops: DataFrame) -> DataFrame:
             "too_long",
         ),
     )
+    if "broken" in drops.columns:
+        reasons = F.when(c("broken"), F.array(F.lit("broken_record"))).otherwise(reasons)
     return typed.withColumn("reasons", reasons).withColumn("_order", F.struct(c("received_at"), c("source_file")))
 
 

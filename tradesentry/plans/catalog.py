@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradesentry.operators import analytics, logs, lots, pnl, pretrade, rules, trade_files, validation
-from tradesentry.plans import load, report, risk
+from tradesentry.plans import end_of_day, load, report, risk
 from tradesentry.session import scratch_table, stored
-from tradesentry.sources import tables
+from tradesentry.sources import landed, tables
 
 DEFAULT_DAY = dt.date(2024, 1, 15)
 
@@ -312,6 +312,21 @@ def trade_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.read_loaded_trades(spark, root).select(*load.LOADED_COLUMNS)
 
 
+def landed_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load raw landed files: split, check, accept or reject each whole, append accepted trades."""
+    root = scratch_table(spark, "landed_load")
+    records = landed.split_records(tables.read_landed_files(spark, data_dir))
+    load.load_trade_files(spark, records, tables.read_trades(spark, data_dir), root)
+    return load.read_loaded_trades(spark, root).select(*load.LOADED_COLUMNS)
+
+
+def end_of_day_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in landed files and bring breaches and report of the days they touch up to date."""
+    records = landed.split_records(tables.read_landed_files(spark, data_dir))
+    trades = tables.read_trades(spark, data_dir)
+    return end_of_day.run_end_of_day(spark, records, trades, scratch_table(spark, "end_of_day"))
+
+
 # Further reviews of positions and of the stored log.
 
 

@@ -83,6 +83,15 @@ TRADE_DROPS = StructType(
     ]
 )
 
+# Landed trade files as raw text, one row per file.
+LANDED_FILES = StructType(
+    [
+        StructField("source_file", StringType()),
+        StructField("received_at", TimestampNTZType()),
+        StructField("content", StringType()),
+    ]
+)
+
 BREACH_LOG = StructType(
     [
         StructField("breach_id", LongType()),

@@ -34,6 +34,11 @@ def read_pnl_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "pnl_report"), schema.PNL_REPORT)
 
 
+def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed trade files as raw text, one row per file."""
+    return read_table(spark, table_path(data_dir, "landed_files"), schema.LANDED_FILES)
+
+
 def read_trade_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of landed trade files, all fields as text."""
     return read_table(spark, table_path(data_dir, "trade_drops"), schema.TRADE_DROPS)
