@@ -329,3 +329,39 @@ def test_templates_in_plain_containers_of_an_article_are_left_out(spark):
     found = spark.createDataFrame(rows, "page_id long, url string, html string")
     texts = {r.page_id: r.text for r in extract_main_text(found).collect()}
     assert texts == {i: f"Story {i}\n\nQuoted by all" for i in range(5)}
+
+
+def test_sections_named_after_their_headings_stay():
+    for name in ("related-work", "search-and-login", "comments-on-the-method"):
+        assert main_blocks(f"<article><p>A longer text<section id={name}><p>Part</section></article>")[1:] == ["Part"]
+    for name in ("related", "related-posts", "share-buttons", "x cookie-banner"):
+        assert main_blocks(f"<article><p>A longer text<div class='{name}'>Part</div></article>")[1:] == []
+
+
+def test_formulas_keep_their_text():
+    formula = "<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math>"
+    assert main_blocks(f"<p>Where {formula} holds</p>") == ["Where x=2 holds"]
+
+
+def test_recurring_headings_and_rare_tables_stay(spark):
+    def page(i):
+        table = "<table><tr><td>Units</table>" if i < 5 else ""
+        return f"<body><div>Terms of use</div><h2>Summary</h2><p>Story {i}</p>{table}</body>"
+
+    rows = [(i, "http://a.example/x", page(i)) for i in range(60)]
+    found = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = {r.page_id: r.text for r in extract_main_text(found).collect()}
+    assert texts == {i: f"Summary\n\nStory {i}" + "\n\nUnits" * (i < 5) for i in range(60)}
+
+
+def test_deeply_nested_pages_take_memory_in_step_with_their_depth():
+    import tracemalloc
+
+    def peak(depth):
+        tracemalloc.start()
+        assert len(page_blocks("<div>a" * depth)) == depth
+        used = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return used
+
+    assert peak(8_000) < 3 * peak(4_000)

@@ -15,8 +15,8 @@ from tradesentry.llm.helpers import importable_on_workers, written
 
 #: Elements that hold no text of the page.
 SKIPPED = frozenset(
-    "script style head title noscript template svg math iframe object canvas audio video select "
-    "option button textarea input label dialog nav footer aside menu".split()
+    "script style head title noscript template svg annotation annotation-xml iframe object canvas audio video "
+    "select option button textarea input label dialog nav footer aside menu".split()
 )
 #: Elements whose text is a block of its own.
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th caption figcaption address summary".split())
@@ -37,7 +37,9 @@ CLOSED_BY = {
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Parts of a table, which make no sense alone; in an article only whole tables can be templates.
 TABLE_PARTS = frozenset("thead tbody tfoot tr".split())
-#: Words in a container's class, id or role that mark it as no part of the article.
+#: Containers inside each other that can be templates of their own; deeper ones are part of theirs.
+DEPTH = 100
+#: Names of a container's class, id or role that mark it as no part of the article.
 FURNITURE = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promoted "
     "cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe signup "
@@ -45,6 +47,11 @@ FURNITURE = frozenset(
     "comment comments reply replies disqus respond breadcrumb breadcrumbs pagination pager "
     "menu menus nav navbar navigation toolbar footer contentinfo header masthead search login copyright".split()
 )
+#: What such names may be joined with: share-buttons, but not related-work.
+LAYOUT = frozenset(
+    "area articles bar block bottom box button buttons container inner left links list outer panel "
+    "posts right section top wrap wrapper".split()
+)
 #: Names such as has-sidebar tell of something beside the container's own content.
 BESIDE = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
 ARTICLE = frozenset(["article", "main"])
@@ -99,13 +106,13 @@ class Page(HTMLParser):
             self.open.append((tag, True, article, around, labels))
             return
         names = " ".join(values.get(a, "") for a in ("class", "id", "role")).lower()
-        if container and (tag == "form" or is_furniture(tag, names, article)):
+        if container and len(labels) < DEPTH and (tag == "form" or is_furniture(tag, names, article)):
             self.labelled += 1
             around, labels = (), (*labels, self.labelled)
-        if tag not in ARTICLE and tag not in ("html", "body"):
-            if not article or tag in CONTAINERS and tag not in TABLE_PARTS:
-                around = (*around, len(self.subtrees))
-                self.subtrees.append([f"{tag}.{'.'.join(re.split('[^a-z]+', names))}"])
+        subtree = tag in CONTAINERS and tag not in (*ARTICLE, *TABLE_PARTS, "html", "body")
+        if subtree and len(around) < DEPTH:
+            around = (*around, len(self.subtrees))
+            self.subtrees.append([f"{tag}.{'.'.join(re.split('[^a-z]+', names))}"])
         self.open.append((tag, False, article or tag in ARTICLE, around, labels))
 
     def handle_endtag(self, tag: str) -> None:
@@ -123,10 +130,14 @@ class Page(HTMLParser):
 
 def is_furniture(tag: str, names: str, article: bool) -> bool:
     """Whether a container is labelled as no part of the article; an article has a header of its own."""
-    words = {tag} if tag == "header" else set()
-    if names:
-        words.update(re.split(r"[^a-z]+", BESIDE.sub(" ", names)))
-    return not FURNITURE.isdisjoint(words - {"header"} if article else words)
+    if tag == "header" and not article:
+        return True
+    furniture = FURNITURE - {"header"} if article else FURNITURE
+    for name in BESIDE.sub(" ", names).split():
+        words = set(re.split(r"[^a-z]+", name)) - {""}
+        if not words.isdisjoint(furniture) and words <= furniture | LAYOUT:
+            return True
+    return False
 
 
 def page_blocks(html: str | None) -> list[tuple[str, list[int], bool]]:
@@ -156,14 +167,14 @@ def page_blocks(html: str | None) -> list[tuple[str, list[int], bool]]:
     ]
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1) -> DataFrame:
     """The main text of every page: (page_id, url, text), one row per input row.
 
     Left out are elements that never hold the article (menus, scripts, footers, ...) and site
-    templates: subtrees with equal content on ``min_pages`` or more different pages of a host,
-    wherever they are. Of the rest, what ``page_blocks`` finds to be no main text is left out.
-    Single paragraphs of a marked article are never taken for a template, so passages that
-    many articles quote stay. Pages with equal main text count once.
+    templates: containers with equal content on ``min_pages`` or more different pages of a host,
+    and on at least ``min_share`` of them. Of the rest, what ``page_blocks`` finds to be no main
+    text is left out. Single headings and paragraphs are never taken for a template, so passages
+    that many articles quote stay. Pages with equal main text count once.
 
     White space in a block becomes one space, blocks are joined by an empty line. A null or
     empty page, or one without an article, has an empty text. Pages whose url has no host
@@ -200,13 +211,17 @@ def extract_main_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     in_subtrees = F.size("in_main") > 0
     main_blocks = F.filter("blocks", lambda _, i: F.col("main")[i])
     hosted = parsed.where(F.col("host").isNotNull())
+    content = F.xxhash64(main_blocks).alias("content")
+    sizes = hosted.select("host", content).distinct().groupBy("host").agg(F.count("*").alias("pages"))
     templates = (
-        hosted.select("host", F.xxhash64(main_blocks).alias("content"), F.explode("inside").alias("subtree"))
+        hosted.select("host", content, F.explode("inside").alias("subtree"))
         .distinct()
         .groupBy("host", "subtree")
         .count()
         .where(F.col("count") >= min_pages)
-        .drop("count")
+        .join(sizes, "host")
+        .where(F.col("count") >= F.col("pages") * min_share)
+        .select("host", "subtree")
     )
     recurring = (
         hosted.select("row", "host", F.explode("in_main").alias("subtree"))
