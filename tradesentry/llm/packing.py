@@ -7,7 +7,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -73,12 +72,13 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     each length: at most ``capacity`` counts reach the driver, whatever the table's size. The
     plan says which ranks of a length go to which sequences, and Spark ranks the pieces.
     """
-    importable_on_workers(pieces.sparkSession)
     own = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
-    rows = pieces.select(F.col("length").cast("long"), F.struct(*own).alias("row"))
-    schema = StructType([*rows.schema.fields]).add("task", "integer").add("nth", "long")
-    ranked = written(rows.mapInArrow(count_by_length, schema), "pieces")
-    here = ranked.groupBy("length", "task").count()
+    number = F.monotonically_increasing_id()
+    numbered = written(
+        pieces.select(F.col("length").cast("long"), F.struct(*own).alias("row"), number.alias("number")), "pieces"
+    )
+    task = F.shiftright("number", 33).alias("task")
+    here = numbered.groupBy("length", task).count()
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     bases = here.select(
         "length", "task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base")
@@ -88,11 +88,13 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         best_fit_decreasing(counts, capacity),
         "of long, first long, last long, bin long, per_bin long, place long",
     )
-    rank = F.col("base") + F.col("nth")
+    in_task = Window.partitionBy("length", "task").orderBy("number")
     nth = F.col("rank") - F.col("first")
     return (
-        ranked.join(bases, ["length", "task"])
-        .withColumn("rank", rank)
+        numbered.withColumn("task", task)
+        .withColumn("nth", F.row_number().over(in_task) - 1)
+        .join(bases, ["length", "task"])
+        .withColumn("rank", F.col("base") + F.col("nth"))
         .join(F.broadcast(plan), F.expr("length = of and rank >= first and rank < last"))
         .select(
             "row.*",
@@ -102,22 +104,6 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
 
-def count_by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the task's number and, for each row, how many rows of its length came before it."""
-    task, seen = TaskContext.get().partitionId(), defaultdict(int)
-    for batch in batches:
-        lengths = batch.column(0).to_numpy()
-        order = np.argsort(lengths, kind="stable")
-        values, counts = np.unique(lengths, return_counts=True)
-        nth = np.empty(len(lengths), np.int64)
-        nth[order] = ragged(np.array([seen[v] for v in values.tolist()], np.int64), counts)
-        for value, count in zip(values.tolist(), counts.tolist(), strict=True):
-            seen[value] += count
-        yield batch.append_column(
-            "task", pa.array(np.full(len(nth), task), pa.int32())
-        ).append_column("nth", pa.array(nth))
-
-
 class OpenRoom:
     """A segment tree over remaining capacities that finds the tightest one in use."""
 
