@@ -10,7 +10,10 @@ are cut at fixed share numbers. So no task holds the whole history of a busy tra
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradesentry.functions.columns import signed_quantity
@@ -118,6 +121,11 @@ def realised_pnl(valid: DataFrame, span: int = SPAN) -> DataFrame:
     )
 
 
+def last_price() -> Column:
+    """The price of a group's latest trade."""
+    return F.max(F.struct("timestamp", "trade_id", "price"))["price"]
+
+
 def market_report(valid: DataFrame, realised: DataFrame) -> DataFrame:
     """Every trader's book at each trade day's last known prices, from the trader's first day on.
 
@@ -134,8 +142,8 @@ def market_report(valid: DataFrame, realised: DataFrame) -> DataFrame:
         held = rows.withColumn("_until", until).withColumn("trade_date", F.explode(F.sequence("trade_date", "_until")))
         return held.drop("_until").join(days, "trade_date")
 
-    last_price = F.max(F.struct("timestamp", "trade_id", "price"))["price"].alias("mark")
-    marks = held_until_next(valid.groupBy("symbol", "trade_date").agg(last_price), "symbol")
+    last_prices = valid.groupBy("symbol", "trade_date").agg(last_price().alias("mark"))
+    marks = held_until_next(last_prices, "symbol")
     books = held_until_next(realised.select("trade_date", *BOOK, "open_quantity", "open_cost"), *BOOK)
     value = F.col("mark") * F.col("open_quantity").cast("decimal(19,0)")
     open_books = (
@@ -237,3 +245,61 @@ def volume_bars(valid: DataFrame, size: int = BAR_SIZE) -> DataFrame:
         "traded_value",
         "trade_count",
     )
+
+
+def value_at_risk(valid: DataFrame, day: dt.date | None = None, tail: Decimal = Decimal("0.05")) -> DataFrame:
+    """What each trader's open positions could lose in one day, by replaying past price changes.
+
+    The book is that at the end of ``day`` (the latest trade day by default), at its last known
+    prices. Every trade day up to it but the first is a scenario: prices move as they did then; a
+    symbol without an earlier price above zero does not move. ``value_at_risk`` is the smallest of
+    the worst losses, one more than the ``tail`` share of the scenarios holds, and
+    ``expected_shortfall`` their mean. Both are null without a scenario.
+
+    A price only changes on days when its symbol trades, so books meet those days alone; a trader's
+    other scenarios lose nothing. The losses sorted per trader are at most one number per trade day.
+    """
+    if day is not None:
+        valid = valid.where(F.col("trade_date") <= F.lit(day))
+    last_day, days = valid.agg(F.max("trade_date"), F.count_distinct("trade_date")).first()
+    scenarios = max(days - 1, 0)
+    worst = min(int(scenarios * tail) + 1, scenarios)
+    marks = valid.groupBy("symbol", "trade_date").agg(last_price().alias("mark"))
+    previous = F.lag("mark").over(Window.partitionBy("symbol").orderBy("trade_date"))
+    moves = (
+        marks.withColumn("previous", previous)
+        .where("previous > 0 and mark <> previous")
+        .select("symbol", "trade_date", (1 - F.col("mark").cast("double") / F.col("previous")).alias("fall"))
+    )
+    books = (
+        valid.groupBy(*BOOK)
+        .agg(F.sum(signed_quantity()).alias("held"))
+        .where("held <> 0")
+        .join(marks.groupBy("symbol").agg(F.max_by("mark", "trade_date").alias("mark")), "symbol")
+        .select(*BOOK, (F.col("mark") * F.col("held").cast("decimal(19,0)")).alias("value"))
+    )
+    losses = (
+        books.join(moves, "symbol")
+        .groupBy("trader_id", "trade_date")
+        .agg(F.sum(F.col("value").cast("double") * F.col("fall")).alias("loss"))
+        .groupBy("trader_id")
+        .agg(F.collect_list("loss").alias("losses"))
+    )
+    moved = F.coalesce("losses", F.array().cast("array<double>"))
+    unmoved = F.array_repeat(F.lit(0.0), F.lit(scenarios) - F.size(moved))
+    greatest = F.slice(F.sort_array(F.concat(moved, unmoved), asc=False), 1, worst)
+    total = F.aggregate("greatest", F.lit(0.0), lambda a, b: a + b)
+    return (
+        books.groupBy("trader_id")
+        .agg(F.sum(F.abs("value")).cast(AMOUNT).alias("gross_value"))
+        .join(losses, "trader_id", "left")
+        .withColumn("greatest", greatest)
+        .select(
+            F.lit(day or last_day).cast("date").alias("valuation_date"),
+            "trader_id",
+            "gross_value",
+            F.lit(scenarios).cast("bigint").alias("scenarios"),
+            F.get("greatest", F.lit(worst - 1)).alias("value_at_risk"),
+            F.when(F.lit(worst > 0), total / F.lit(max(worst, 1))).alias("expected_shortfall"),
+        )
+    )

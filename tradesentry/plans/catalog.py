@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradesentry.operators import analytics, logs, lots, pnl, pretrade, rules, trade_files, validation
+from tradesentry.operators import activity, analytics, evidence, logs, lots, pnl, pretrade, rules, trade_files, validation
 from tradesentry.plans import end_of_day, load, report, risk
 from tradesentry.session import scratch_table, stored
 from tradesentry.sources import landed, tables
@@ -364,6 +364,27 @@ def volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return lots.volume_bars(_stored_valid(spark, data_dir))
 
 
+def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lots.value_at_risk(_stored_valid(spark, data_dir))
+
+
+# The trades behind breaches, and how much and by whom symbols are traded.
+
+
+def breach_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    parts = evidence.contributions(_stored_valid(spark, data_dir))
+    return evidence.breach_evidence(stored(parts, "breach_parts"))
+
+
+def unusual_volume_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.unusual_volume_days(_valid(spark, data_dir))
+
+
+def active_traders_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a summary per symbol and trade day, and answer 30-day ranges from the summaries."""
+    return activity.active_traders_by_range(stored(activity.daily_traders(_valid(spark, data_dir)), "daily_traders"))
+
+
 # What enforcing the limits, or knowing of late trades, would have changed.
 
 
