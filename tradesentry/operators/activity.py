@@ -21,7 +21,7 @@ SKETCH_BITS = 12
 
 def median(values: Column) -> Column:
     """The middle of an array's values, or the mean of the middle two."""
-    ordered, last = F.array_sort(values), F.size(values) - 1
+    ordered, last = F.sort_array(values), F.size(values) - 1
     low, high = (F.get(ordered, side(last / 2).cast("int")) for side in (F.floor, F.ceil))
     return (low + high) / F.lit(2.0)
 
@@ -45,7 +45,13 @@ def unusual_volume_days(valid: DataFrame, days: int = BASELINE_DAYS, spreads: fl
         by_day.withColumn("earlier", F.collect_list("volume").over(before))
         .where(F.size("earlier") == days)
         .withColumn("median_volume", median(F.col("earlier")))
-        .withColumn("spread", median(F.transform("earlier", lambda v: F.abs(v - F.col("median_volume")))))
+        # The median goes in as an argument, so that it is not computed anew for every earlier day.
+        .withColumn(
+            "spread",
+            F.transform(
+                F.array("median_volume"), lambda m: median(F.transform("earlier", lambda v: F.abs(v - m)))
+            )[0],
+        )
     )
     return judged.where(F.col("volume") > F.col("median_volume") + F.lit(float(spreads)) * F.col("spread")).select(
         "trade_date",
