@@ -185,6 +185,26 @@ def test_mix_meets_quotas_within_the_repeat_limit(docs):
     assert all(r.repeats == 2 for r in rows if r["size"])
 
 
+def test_a_partial_pass_comes_near_its_quota_and_is_reported(spark):
+    rows = [(i, "word " * (i % 40), "ab"[i % 3 == 0], ["en", "de", None][i % 5 % 3]) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    sized = mixing.sized_documents(docs, F.array("source"), carried=("lang",))
+    patterns = mixing.pattern_sizes(sized)
+    sizes = mixing.source_sizes(patterns)
+    quotas = {"a": 1.3 * sizes["a"], "b": 0.4 * sizes["b"]}
+    mixed = mixing.mix(sized, patterns, quotas)
+    source = {i: s for i, _, s, _ in rows}
+    taken, report = defaultdict(int), defaultdict(lambda: [0] * 5)
+    for r in mixed.collect():
+        taken[source[r.doc_id]] += r["size"] * r.repeats
+        counts = (1, r["size"], r.repeats == 0, r["size"] * r.repeats, r["size"] * (r.repeats == 2))
+        line = source[r.doc_id], r.lang
+        report[line] = [a + b for a, b in zip(report[line], counts, strict=True)]
+    assert {s: abs(taken[s] - quotas[s]) <= 40 for s in quotas} == {"a": True, "b": True}
+    found = mixing.mix_report(mixed, F.col("sources")[0].alias("source"), "lang").collect()
+    assert {tuple(r[:2]): list(r[2:]) for r in found} == report
+
+
 def test_flow_serves_overlapping_sources():
     """What both sources could use goes to the one that has nothing else."""
     sizes = {("a",): 10, ("a", "b"): 10}
@@ -246,6 +266,15 @@ def test_vector_groups_match_all_pairs(spark):
     assert all(found[i].component_id == i for i in (5, 151, 152, 153, 154))
 
 
+def test_very_small_and_very_large_vectors_link_by_their_angle(spark):
+    vectors = [[1e-200, 2e-200], [2.0, 1.0], [1e300, 2e300], [1.0, 2.0], [5e-324, 1e-323]]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    found = vector_groups(table.withColumn("label", F.lit(1))).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {
+        0: (3, 0), 1: (0, 1), 2: (3, 0), 3: (3, 0), 4: (3, 0)
+    }
+
+
 def test_vector_groups_find_every_large_group_of_a_label(spark):
     """Groups with more members than a node has candidates for edges, in one label."""
     random_numbers = np.random.default_rng(6)

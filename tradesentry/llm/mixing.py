@@ -91,6 +91,23 @@ def mix(
     )
 
 
+def mix_report(mixed: DataFrame, *keys: str | Column) -> DataFrame:
+    """What a mix holds by ``keys``, to review it before it is packed.
+
+    Takes what ``mix`` returns. Returns per key (nulls count as one) the documents and their
+    words, the documents left out, the words taken with repeats, and those of them that repeat
+    earlier ones. An empty table gives no rows.
+    """
+    again = F.greatest(F.col("repeats") - 1, F.lit(0))
+    return mixed.groupBy(*keys).agg(
+        F.count("*").alias("documents"),
+        F.sum("size").alias("words"),
+        F.count_if(F.col("repeats") == 0).alias("documents_left_out"),
+        F.sum(F.col("size") * F.col("repeats")).alias("words_taken"),
+        F.sum(F.col("size") * again).alias("words_repeated"),
+    )
+
+
 def capped_shares(
     sizes: dict[Source, int], weights: dict[Source, float], total: float, most: float
 ) -> dict[Source, float]:

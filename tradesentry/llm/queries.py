@@ -104,6 +104,14 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def corpus_mix_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Words taken and repeated per source and language when the documents are mixed."""
+    sized = mixing.sized_documents(documents(spark, folder), F.array("source"), carried=("lang",))
+    patterns = mixing.pattern_sizes(sized)
+    mixed = mixing.mix(sized, patterns, source_targets(mixing.source_sizes(patterns)), REPEATS)
+    return mixing.mix_report(mixed, F.col("sources")[0].alias("source"), "lang")
+
+
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every text, by a model that has not seen a third of them."""
     docs = documents(spark, folder)

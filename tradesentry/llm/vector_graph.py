@@ -98,6 +98,9 @@ def usable(embeddings: DataFrame) -> DataFrame:
             for values, label in zip(batch.column(1), batch.column(2), strict=True):
                 vector = np.array(values.as_py() or [], np.float64) + 0.0
                 good = label.is_valid and np.isfinite(vector).all() and vector.any()
+                if good:
+                    # A power of two changes no digit, but keeps squares from vanishing or overflowing.
+                    vector = np.ldexp(vector, -np.frexp(np.abs(vector).max())[1])
                 spaces.append(f"{label.as_py()}/{len(vector)}" if good else None)
                 vectors.append(vector.tobytes() if good else None)
             yield pa.record_batch(
