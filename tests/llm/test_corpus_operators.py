@@ -20,7 +20,7 @@ from tradesentry.llm.language_id import identify, train
 from tradesentry.llm.main_text import extract_main_text, page_blocks
 from tradesentry.llm.packing import best_fit_decreasing, pack, token_pieces
 from tradesentry.llm.secret_scan import find_secrets
-from tradesentry.llm.simhash import fingerprint, simhash_groups
+from tradesentry.llm.simhash import block_pairs, fingerprint, simhash_groups
 from tradesentry.llm.suffix_tree import score_texts
 from tradesentry.llm.token_codes import (
     Segment,
@@ -79,10 +79,11 @@ def normal(text):
     return re.sub(r"[\x20\x09-\x0D]", "", text or "")
 
 
-@pytest.mark.parametrize("digest", ["sha256", "weak"])
+@pytest.mark.parametrize("digest", ["sha256", "weak", "some"])
 def test_exact_duplicates_match_grouping_by_text(docs, digest):
     """A digest that clashes on purpose must give the same groups: full texts decide."""
-    weak = {"digest": lambda text: F.lit(b"x")} if digest == "weak" else {}
+    clashing = {"weak": lambda text: F.lit(b"x"), "some": lambda text: F.substring(text, 1, 1).cast("binary")}
+    weak = {"digest": clashing[digest]} if digest in clashing else {}
     groups = defaultdict(list)
     for i, text in enumerate(TEXTS):
         groups[normal(text)].append((-len(text or ""), i))
@@ -170,6 +171,14 @@ def test_simhash_groups_match_all_pairs(spark):
     assert [found[i] for i in range(len(texts))] == labels
 
 
+@pytest.mark.parametrize("radius", [1, 3, 5])
+def test_marks_within_the_radius_share_a_pair_of_blocks(radius):
+    random.seed(6)
+    for _ in range(300):
+        flips = sum(1 << bit for bit in random.sample(range(64), radius))
+        assert any(mask & flips == 0 for mask in block_pairs(radius + 2))
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80)], "a long, b long")
     found = dict(connected_components(links).collect())

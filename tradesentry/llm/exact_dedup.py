@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from tradesentry.llm.helpers import SPACES, whole_text, written
 from tradesentry.session import STATE_CONF, scratch_table
 
+#: Bits of the map that tells which digests were met more than once.
+HIT_BITS = 2**28
+
 
 def without_spaces() -> Column:
     """What two texts must share to be equal: the text without white space."""
@@ -73,15 +76,22 @@ def digest_clashes(
 ) -> DataFrame:
     """Digests that texts with different bytes share: the full check of every hit.
 
-    Texts without a hit are left out before the shuffle by a filter of at most 2**20 digest
-    buckets, and copies combine before it.
+    Texts without a hit are left out before the shuffle by a bitmap of the digests with one,
+    32 MB at most however many there are, and copies combine before it.
     """
-    bucket = (F.crc32("digest") % 2**20).alias("bucket")
-    hits = state.where("group_size > 1").select(bucket).distinct()
+    number = F.pmod(F.xxhash64("digest"), F.lit(HIT_BITS)) + 1
+    place = F.bitmap_bit_position(number)
+    hits = (
+        state.where("group_size > 1")
+        .groupBy(F.bitmap_bucket_number(number).alias("bucket"))
+        .agg(F.bitmap_construct_agg(place).alias("bits"))
+    )
+    byte = F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))
+    is_hit = F.bit_get(F.conv(F.hex(byte), 16, 10).cast("int"), (place % 8).cast("int")) == 1
     return (
         described(docs, digest)
-        .select("digest", "body", bucket)
-        .join(F.broadcast(hits), "bucket", "left_semi")
+        .select("digest", "body")
+        .join(F.broadcast(hits), (F.bitmap_bucket_number(number) == F.col("bucket")) & is_hit, "left_semi")
         .groupBy("digest")
         .agg(F.min("body").alias("first"), F.max("body").alias("last"))
         .where("first <> last")

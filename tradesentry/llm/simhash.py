@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -51,8 +52,9 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFr
     other. A document with a null doc_id joins a group, but never names it.
 
     Documents with equal fingerprints are linked by grouping. Different fingerprints within
-    the radius agree in one of ``radius + 1`` bit blocks, so only those of a bucket (a block
-    and its value) are compared: all of them, in tiles. No pair within the radius is missed.
+    the radius agree in two of ``radius + 2`` bit blocks, so only those of a bucket (two blocks
+    and their values) are compared: all of them, in tiles. No pair within the radius is missed.
+    Two blocks hold 24 bits or more at a radius of 3, so buckets stay small in a large corpus.
     """
     importable_on_workers(docs.sparkSession)
 
@@ -82,13 +84,11 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFr
 
 def close_fingerprints(distinct: DataFrame, radius: int) -> DataFrame:
     """Links (a, b) that join all fingerprints within the radius of each other into components."""
-    width = 64 // (radius + 1)
     bucket = F.explode(
         F.array(
             *(
-                F.lit(k * 2**width)
-                + F.shiftrightunsigned("fingerprint", k * width).bitwiseAND(2**width - 1)
-                for k in range(radius + 1)
+                F.xxhash64(F.lit(number), F.col("fingerprint").bitwiseAND(F.lit(mask)))
+                for number, mask in enumerate(block_pairs(radius + 2))
             )
         )
     )
@@ -105,6 +105,13 @@ def close_fingerprints(distinct: DataFrame, radius: int) -> DataFrame:
     return map_runs(dealt, ["bucket", "low", "high"], compare, "a long, b long")
 
 
+def block_pairs(blocks: int) -> list[int]:
+    """Masks, as signed 64-bit numbers, of each two of the blocks that 64 bits are cut into."""
+    edges = [64 * k // blocks for k in range(blocks + 1)]
+    masks = [2**end - 2**start for start, end in zip(edges, edges[1:], strict=False)]
+    return [(a | b) - ((a | b) >> 63 << 64) for a, b in combinations(masks, 2)]
+
+
 def spanning_links(marks: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Links enough to connect all marks that chains of pairs within the radius connect.
 

@@ -41,8 +41,8 @@ def vector_groups(embeddings: DataFrame, threshold: float = 0.98) -> DataFrame:
 
     Equal vectors count as one node with copies. Nodes are dealt to overlapping shards around
     fitted centers; each shard builds a pruned graph, and a node's edges from all its shards
-    are united. A search from every node then widens as long as nodes are within the threshold;
-    each hit is verified in double precision. ``exact_link_counts`` measures what the search
+    are united. A search for every node starts at its shard's medoid, moves to the nearest nodes
+    and then widens as long as nodes are within the threshold; each hit is verified in double precision. ``exact_link_counts`` measures what the search
     misses.
     """
     importable_on_workers(embeddings.sparkSession)
@@ -220,8 +220,9 @@ def search_range(table: pa.Table, threshold: float) -> pa.Table:
         for near in table["near"].to_pylist()
     ]
     labels, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
+    medoid = int((points @ points.mean(axis=0)).argmax())
     for i, query in enumerate(points):
-        hits = expand(points, edges, i, query, threshold)
+        hits = expand(points, edges, medoid, query, threshold)
         hits = hits[hits != i]
         if not len(hits):
             continue
@@ -238,7 +239,7 @@ def search_range(table: pa.Table, threshold: float) -> pa.Table:
 def expand(
     points: np.ndarray, edges: list[np.ndarray], start: int, query: np.ndarray, threshold: float
 ) -> np.ndarray:
-    """Nodes within the threshold of the query: from its own node outwards, through all in range."""
+    """Nodes within the threshold of the query: from ``start`` to the nearest, then through all in range."""
     seen = np.zeros(len(points), bool)
     seen[start] = True
     known, likeness = np.array([start]), points[[start]] @ query
