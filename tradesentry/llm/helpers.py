@@ -14,6 +14,8 @@ from tradesentry.session import scratch_table
 
 #: Makes Spark delete a query's shuffle files when it ends.
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: The setting for how many bytes of rows a Python worker gets at once, and its value for written frames.
+BATCH, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 FILTER_BITS = 2**26
 #: The characters that separate words.
 SPACES = " \t\n\x0b\f\r"
@@ -30,16 +32,19 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
     Cuts the lineage: what follows reads files that outlive lost executors, and
     several readers do not compute the frame again. The shuffle files behind the
-    frame are of no more use then, so Spark frees the executors' disks of them.
+    frame are of no more use then, so Spark frees the executors' disks of them. Python
+    workers get whole texts in small batches, as each batch is held on both sides.
     """
     spark = df.sparkSession
     path = scratch_table(spark, name)
-    before = spark.conf.get(CLEANUP)
+    before = {name: spark.conf.get(name) for name in (CLEANUP, BATCH)}
     spark.conf.set(CLEANUP, "true")
+    spark.conf.set(BATCH, BATCH_BYTES)
     try:
         df.write.option("compression", "zstd").parquet(path)
     finally:
-        spark.conf.set(CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(df.schema).parquet(path)
 
 
