@@ -15,13 +15,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 #: Stream state lies on the executors' disks, without reserving room ahead, and its changes in
-#: the shared checkpoint.
+#: the shared checkpoint. All stores of an executor share a bounded memory.
 STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "128",
 }
 
 RECOMMENDED_CONF = STATE_CONF | {
