@@ -27,7 +27,10 @@ def tokenizer_file(folder: str | None = None) -> str:
 
 
 def blocks(batch: pa.RecordBatch, column: str, characters: int = 4_000_000):
-    """Slices of a batch whose texts hold about so many bytes; a longer text has its own slice."""
+    """Slices of a batch whose texts hold about so many bytes; a longer text has its own slice.
+
+    After the last one, Arrow returns the memory it no longer uses: workers outlive their tasks.
+    """
     texts = batch.column(batch.schema.get_field_index(column))
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
     start = 0
@@ -36,6 +39,7 @@ def blocks(batch: pa.RecordBatch, column: str, characters: int = 4_000_000):
         end = max(start + 1, int(np.searchsorted(ends, before + characters, side="right")))
         yield batch.slice(start, end - start)
         start = end
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
