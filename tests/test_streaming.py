@@ -1,4 +1,5 @@
 import datetime as dt
+import pathlib
 from decimal import Decimal
 
 import golden
@@ -77,3 +78,14 @@ def test_ids_with_rows_that_differ_are_repeated(spark):
     ids = incremental.rows_by_id(spark.createDataFrame([a, a, b, b[:5] + (Decimal("2.00"),) + b[6:]], schema.TRADES))
     assert [tuple(r) for r in incremental.single_rows(ids).drop("trade_date").collect()] == [a]
     assert [r.trade_id for r in incremental.repeated_ids(ids).collect()] == ["b"]
+
+
+def test_stream_state_lies_on_disk_whatever_the_session_says(spark, scratch):
+    plain = spark.newSession()
+    package = "org.apache.spark.sql.execution.streaming.state"
+    plain.conf.set("spark.sql.streaming.stateStore.providerClass", f"{package}.HDFSBackedStateStoreProvider")
+    landing = _land(spark, f"{scratch}/landing", _arrivals()[0][:1])
+    for name, job in (("pos", jobs.position_monitor), ("freq", jobs.frequency_alerts), ("pnl", jobs.daily_pnl)):
+        job(plain, landing, f"{scratch}/{name}")
+        state = pathlib.Path(scratch, name, "checkpoint", "state")
+        assert list(state.rglob("*.changelog")) and not list(state.rglob("*.delta"))
