@@ -95,3 +95,10 @@ def test_raising_a_limit_never_adds_a_breach(spark):
         if last is not None:
             assert found <= last
         last = found
+
+
+def test_a_trade_that_leaves_the_window_carries_only_its_time(spark):
+    valid = validation.valid_trades(spark.createDataFrame(golden.rows(), schema.TRADES))
+    left = rules.window_changes(valid).where("_change = -1")
+    assert left.count() == valid.count()
+    assert left.where("trade_id IS NOT NULL OR symbol IS NOT NULL OR timestamp IS NOT NULL").isEmpty()
