@@ -89,3 +89,11 @@ def test_stream_state_lies_on_disk_whatever_the_session_says(spark, scratch):
         job(plain, landing, f"{scratch}/{name}")
         state = pathlib.Path(scratch, name, "checkpoint", "state")
         assert list(state.rglob("*.changelog")) and not list(state.rglob("*.delta"))
+
+
+def test_trades_without_repeated_ids_count_once(spark):
+    trades = spark.createDataFrame(golden.rows() * 2, schema.TRADES)
+    repeated = validation.trade_violations(trades).where("reason = 'duplicate_id'").select("trade_id")
+    got = validation.valid_trades_excluding(trades, repeated)
+    want = validation.valid_trades(trades)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
