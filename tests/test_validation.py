@@ -3,7 +3,6 @@ import os
 from decimal import Decimal
 
 import pytest
-
 from tradesentry import schema
 from tradesentry.operators import validation
 from tradesentry.sources import tables
@@ -92,3 +91,8 @@ def test_range_scoped_valid_trades_on_the_tables(spark, data_root, folder):
 
 def _keyed(df):
     return sorted(tuple(r) for r in df.collect())
+
+
+def test_valid_trades_take_one_shuffle(spark):
+    valid = validation.valid_trades(spark.createDataFrame([trade("a"), trade("b")], schema.TRADES))
+    assert valid._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
