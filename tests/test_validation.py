@@ -3,6 +3,8 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
+
 from tradesentry import schema
 from tradesentry.operators import validation
 from tradesentry.sources import tables
@@ -96,3 +98,18 @@ def _keyed(df):
 def test_valid_trades_take_one_shuffle(spark):
     valid = validation.valid_trades(spark.createDataFrame([trade("a"), trade("b")], schema.TRADES))
     assert valid._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_trades_valid_then_and_now_equal_the_valid_trades_of_both_sets(spark):
+    later = dt.datetime(2024, 1, 9, 9, 0)
+    # Made up: an id sent again with another row, an exact copy, a trade known only later, a faulty one.
+    rows = [trade("again"), trade("again", created=later), trade("copied"), trade("copied")]
+    rows += [trade("late", created=later), trade("faulty", side="HOLD"), trade("plain")]
+    trades = spark.createDataFrame(rows, schema.TRADES)
+    known = F.col("created_at") < F.lit(later)
+    both = validation.valid_trades_then_and_now(trades, known)
+    for mark, of in (("valid_now", trades), ("valid_then", trades.where(known))):
+        want = validation.valid_trades(of)
+        got = both.where(mark).select(*want.columns)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert both.where("valid_then AND NOT valid_now").select("trade_id").collect() == [("again",)]
