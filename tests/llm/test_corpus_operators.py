@@ -9,6 +9,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,7 +22,7 @@ from tradesentry.llm.main_text import extract_main_text, page_blocks
 from tradesentry.llm.packing import best_fit_decreasing, pack, token_pieces
 from tradesentry.llm.secret_scan import find_secrets
 from tradesentry.llm.simhash import block_pairs, fingerprint, simhash_groups
-from tradesentry.llm.suffix_tree import score_texts
+from tradesentry.llm.suffix_tree import score_texts, squeezed, stretched
 from tradesentry.llm.token_codes import (
     Segment,
     encode_segment,
@@ -256,6 +257,13 @@ def test_scores_count_tokens_and_beat_single_words_on_a_held_out_text(docs):
     assert rows[2].score > rows[2].base_score
 
 
+def test_small_counts_travel_in_few_bytes():
+    counts = np.random.default_rng(5).geometric(0.5, (1, 100_000)).astype("<i8")
+    sent = squeezed(counts, np.arange(0, counts.size, 1000))
+    assert (stretched(pa.chunked_array([sent]), "<i8") == counts).all()
+    assert sum(len(part) for part in sent.to_pylist()) < 0.4 * counts.size
+
+
 def test_vector_groups_match_all_pairs(spark):
     random_numbers = np.random.default_rng(4)
     centers = random_numbers.normal(size=(12, 16))

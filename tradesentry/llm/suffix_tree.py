@@ -90,17 +90,24 @@ def cut(values: np.ndarray, starts: np.ndarray) -> pa.Array:
 
 
 def squeezed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
-    """The columns of the values from each start to the next, compressed: most are small counts."""
-    compress, ends = ZstdCompressor(level=1).compress, np.append(starts, values.shape[1])
-    parts = (values[:, a:b].tobytes() for a, b in pairwise(ends.tolist()))
-    return pa.array([compress(part) for part in parts], pa.binary())
+    """The columns of the values from each start to the next, compressed: most are small counts.
+
+    The first bytes of a row's values lie together, then the second ones, and so on: the high
+    bytes of counts are zero and take almost no room.
+    """
+    rows, size = values.shape
+    planes = np.ascontiguousarray(values).view("u1").reshape(rows, size, -1).transpose(0, 2, 1)
+    planes = planes.reshape(rows * values.itemsize, size)
+    compress, ends = ZstdCompressor(level=1).compress, np.append(starts, size)
+    return pa.array([compress(planes[:, a:b].tobytes()) for a, b in pairwise(ends.tolist())], pa.binary())
 
 
 def stretched(column: pa.ChunkedArray, kind: str, rows: int = 1) -> np.ndarray:
     """The values of all parts side by side."""
-    decompress = ZstdDecompressor().decompress
-    parts = [np.frombuffer(decompress(part), kind).reshape(rows, -1) for part in column.to_pylist()]
-    return np.concatenate([np.zeros((rows, 0), kind), *parts], axis=1)
+    decompress, width = ZstdDecompressor().decompress, np.dtype(kind).itemsize
+    parts = [np.frombuffer(decompress(part), "u1").reshape(rows * width, -1) for part in column.to_pylist()]
+    planes = np.concatenate([np.zeros((rows * width, 0), "u1"), *parts], axis=1).reshape(rows, width, -1)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(kind)[:, :, 0]
 
 
 def dealt(block: int, level: int, bits: int, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
