@@ -64,14 +64,26 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take documents as often as the mix of sources asks: not at all, once or twice."""
+    """Take documents as often as the mix of sources asks: not at all, once or twice.
+
+    Where each source's last pass ends says that for every document, so no text is shuffled.
+    """
     sized = mixing.sized_documents(docs, F.array("source"), carried=(ROW,))
     patterns = mixing.pattern_sizes(sized)
     targets = source_targets(mixing.source_sizes(patterns))
-    taken = mixing.mix(sized, patterns, targets, REPEATS).where("repeats > 0")
-    copies = taken.select(ROW, F.explode(F.sequence(F.lit(1), F.col("repeats").cast("int"))).alias(COPY))
-    own = docs.drop(COPY)
-    return own.select(ROW, F.struct(*own.columns).alias("document")).join(copies, ROW).select("document.*", COPY)
+    ends = F.broadcast(mixing.last_places(mixing.mix(sized, patterns, targets, REPEATS), ROW))
+    placed = docs.drop(COPY).select(
+        F.struct(*[name for name in docs.columns if name != COPY]).alias("document"),
+        F.array("source").alias("own"),
+        mixing.place(mixing.word_count(), ROW).alias("place"),
+    )
+    repeats = F.when(F.col("place") <= F.col("last"), F.col("most")).otherwise(F.col("least")).cast("int")
+    return (
+        placed.join(ends, F.col("own") == F.col("sources"))
+        .select("document", repeats.alias("repeats"))
+        .where("repeats > 0")
+        .select("document.*", F.explode(F.sequence(F.lit(1), F.col("repeats"))).alias(COPY))
+    )
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

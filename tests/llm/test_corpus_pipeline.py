@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tradesentry.llm import mixing
 from tradesentry.llm.helpers import written
+from tradesentry.llm.queries import source_targets
 from tradesentry.llm.words import tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -70,3 +72,18 @@ def test_packed_ids_give_back_every_kept_text(spark):
 def test_an_empty_table_gives_no_sequences(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_the_mix_repeats_documents_as_computed_without_joining_texts(spark, tmp_path):
+    # Made-up texts of one to seven words; ids repeat or are null.
+    docs = spark.range(300).selectExpr(
+        "IF(id % 50 = 0, null, id div 2) AS doc_id", "repeat('word ', 1 + id % 7) AS text",
+        "element_at(array('a', 'b', null), CAST(1 + id % 3 AS INT)) AS source", "id AS row_number",
+    )
+    sized = mixing.sized_documents(docs, F.array("source"), carried=("row_number",))
+    patterns = mixing.pattern_sizes(sized)
+    wanted = mixing.mix(sized, patterns, source_targets(mixing.source_sizes(patterns)), 2)
+    mixed = corpus_pipeline.mixed(spark, docs, str(tmp_path))
+    found = {r.row_number: r["count"] for r in mixed.groupBy("row_number").count().collect()}
+    assert found == {r.row_number: r.repeats for r in wanted.collect() if r.repeats}
+    assert "Join [row_number" not in mixed._jdf.queryExecution().executedPlan().toString()

@@ -14,14 +14,36 @@ Pattern = tuple[Source, ...]
 
 #: Parts of a pattern's seeded order, so that no task has to sort a whole source.
 BINS = 65_536
+SEED = 17
 
 
 def word_count(text: str = "text") -> Column:
     return F.regexp_count(whole_text(text), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
 
 
+def place(size: str | Column, *carried: str, seed: int = SEED) -> Column:
+    """A document's place in the seeded order in which ``mix`` takes documents."""
+    draw = F.xxhash64(F.lit(seed), "doc_id")
+    parts = [F.pmod(draw, F.lit(BINS)).alias("bin"), draw.alias("draw"), "doc_id"]
+    return F.struct(*parts, (F.col(size) if isinstance(size, str) else size).alias("size"), *carried)
+
+
+def last_places(mixed: DataFrame, *carried: str, seed: int = SEED) -> DataFrame:
+    """Where the last pass over each pattern ends: (sources, least, most, last).
+
+    Takes what ``mix`` returns. Documents up to the place ``last`` are taken ``most`` times, those
+    after it ``least`` times.
+    """
+    own = place("size", *carried, seed=seed)
+    return mixed.groupBy("sources").agg(
+        F.min("repeats").alias("least"),
+        F.max("repeats").alias("most"),
+        F.max(F.struct("repeats", own.alias("place"))).alias("end"),
+    ).select("sources", "least", "most", F.col("end.place").alias("last"))
+
+
 def sized_documents(
-    docs: DataFrame, sources: Column, seed: int = 17, carried: tuple[str, ...] = ()
+    docs: DataFrame, sources: Column, seed: int = SEED, carried: tuple[str, ...] = ()
 ) -> DataFrame:
     """(doc_id, sources, size, draw) for every document: its words and its place in a seeded order.
 
