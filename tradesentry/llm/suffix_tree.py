@@ -96,7 +96,7 @@ def squeezed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     bytes of counts are zero and take almost no room.
     """
     rows, size = values.shape
-    planes = np.ascontiguousarray(values).view("u1").reshape(rows, size, -1).transpose(0, 2, 1)
+    planes = np.ascontiguousarray(values).view("u1").reshape(rows, size, values.itemsize).transpose(0, 2, 1)
     planes = planes.reshape(rows * values.itemsize, size)
     compress, ends = ZstdCompressor(level=1).compress, np.append(starts, size)
     return pa.array([compress(planes[:, a:b].tobytes()) for a, b in pairwise(ends.tolist())], pa.binary())
