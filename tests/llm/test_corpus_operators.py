@@ -6,10 +6,12 @@ All texts, pages and credentials here are made up for the tests.
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,7 +19,7 @@ from tokenizers import Tokenizer
 from tradesentry.llm import mixing
 from tradesentry.llm.exact_dedup import exact_duplicates
 from tradesentry.llm.helpers import connected_components
-from tradesentry.llm.language_id import identify, train
+from tradesentry.llm.language_id import identify, ngram_counts, train
 from tradesentry.llm.main_text import extract_main_text, page_blocks
 from tradesentry.llm.packing import best_fit_decreasing, pack, token_pieces
 from tradesentry.llm.secret_scan import find_secrets
@@ -215,6 +217,14 @@ def test_a_partial_pass_comes_near_its_quota_and_is_reported(spark):
     assert {tuple(r[:2]): list(r[2:]) for r in found} == report
 
 
+def test_plans_of_mixing_and_packing_start_no_python_workers(spark, capsys):
+    sized = mixing.sized_documents(spark.range(9).selectExpr("id AS doc_id", "'a word' AS text", "'web' AS source"), F.array("source"))
+    mixing.mix(sized, mixing.pattern_sizes(sized), {"web": 20.0}).explain()
+    pack(spark.range(9).selectExpr("id AS doc_id", "id + 1 AS length"), 16).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("LocalTableScan") == 2 and "ExistingRDD" not in plans
+
+
 def test_flow_serves_overlapping_sources():
     """What both sources could use goes to the one that has nothing else."""
     sizes = {("a",): 10, ("a", "b"): 10}
@@ -238,6 +248,22 @@ def test_language_is_told_on_unseen_texts(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_ngrams_of_a_large_batch_are_counted_in_parts():
+    random.seed(3)
+    words = ["".join(random.choices("abcdefghijklmnop", k=9)) for _ in range(400_000)]
+    texts = [" ".join(words[i : i + 1000]) for i in range(0, len(words), 1000)]
+    batch = pa.record_batch({"text": texts, "lang": ["en", "de"] * 200})
+    tracemalloc.start()
+    try:
+        found = pa.Table.from_batches(ngram_counts([batch]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    # Each word has 9, 10, 9 and 8 n-grams of one to four bytes.
+    assert pc.sum(found["n"]).as_py() == 36 * len(words)
+    assert peak < 250e6
+
+
 def test_scores_count_tokens_and_beat_single_words_on_a_held_out_text(docs):
     rows = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") == 2).collect()}
     words = [(t or "").lower().split() for t in TEXTS]

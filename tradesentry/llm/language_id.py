@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradesentry.llm.helpers import importable_on_workers
+from tradesentry.llm.helpers import importable_on_workers, written
 from tradesentry.llm.words import blocks, split_words
 
 #: Hashed features: byte n-grams of up to 4 bytes within a word and the spaces around it.
 FEATURES = 2**15
 LENGTHS = (1, 2, 3, 4)
+#: Bytes of text that a worker looks at together; their n-grams take over a hundred times as much memory.
+BLOCK = 1_000_000
 UNKNOWN = "und"
 #: The columns that ``identify`` adds.
 RESULTS = ("lang_pred", "score", "ambiguous")
@@ -43,7 +45,7 @@ def word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(feature, word number) of every n-gram of the given distinct words."""
     text = np.frombuffer((" " + " ".join(words.to_pylist()) + " ").encode(), np.uint8)
     space = text == 0x20
-    word = np.cumsum(space) - 1
+    word = np.cumsum(space, dtype=np.int32) - 1
     features, owners = [], []
     gram = np.zeros(len(text), np.uint64)
     inner = np.zeros(len(text), bool)
@@ -53,7 +55,7 @@ def word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             inner = inner[: len(gram)] | space[n - 2 : len(text) - 1]
         usable = ~inner[: len(gram)] if n > 2 else ~(space[: len(gram)] & space[n - 1 :])
         key = (gram[usable] + np.uint64(n << 40)) * np.uint64(0x9E3779B97F4A7C15)
-        features.append((key >> np.uint64(49)).astype(np.int64))
+        features.append((key >> np.uint64(49)).astype(np.int32))
         owners.append(word[: len(gram)][usable])
         gram = np.append(gram, np.zeros(n - 1, np.uint64))[: len(text)]
     return np.concatenate(features), np.concatenate(owners)
@@ -70,6 +72,29 @@ def code(classes: int) -> np.ndarray:
     return np.where(bits, 1.0, -1.0)
 
 
+def ngram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each language's texts hold every n-gram, from batches of (text, lang)."""
+    totals: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(FEATURES))
+    for block in (part for batch in batches for part in blocks(batch, "text", BLOCK)):
+        starts, words = split_words(pc.utf8_lower(block.column(0)))
+        features, owners = word_features(words.dictionary)
+        index = words.indices.to_numpy(zero_copy_only=False)
+        languages = block.column(1).dictionary_encode()
+        by_word = np.repeat(languages.indices.to_numpy(), np.diff(starts))
+        for number, language in enumerate(languages.dictionary.to_pylist()):
+            uses = np.bincount(index[by_word == number], minlength=len(words.dictionary))
+            totals[language] += np.bincount(features, uses[owners], FEATURES)
+    for language, found in totals.items():
+        used = np.flatnonzero(found)
+        yield pa.record_batch(
+            {
+                "lang": pa.array([language] * len(used), pa.string()),
+                "feature": pa.array(used, pa.int32()),
+                "n": pa.array(found[used]),
+            }
+        )
+
+
 def train(labelled: DataFrame) -> LanguageModel:
     """Learn from all whole texts of (text, lang); rows with a null lang or no letter are left out.
 
@@ -78,35 +103,14 @@ def train(labelled: DataFrame) -> LanguageModel:
     """
     importable_on_workers(labelled.sparkSession)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(FEATURES))
-        for block in (part for batch in batches for part in blocks(batch, "text")):
-            starts, words = split_words(pc.utf8_lower(block.column(0)))
-            features, owners = word_features(words.dictionary)
-            index = words.indices.to_numpy(zero_copy_only=False)
-            languages = np.array(block.column(1).to_pylist())
-            by_word = np.repeat(languages, np.diff(starts))
-            for language in np.unique(languages):
-                uses = np.bincount(index[by_word == language], minlength=len(words.dictionary))
-                totals[str(language)] += np.bincount(features, uses[owners], FEATURES)
-        for language, found in totals.items():
-            used = np.flatnonzero(found)
-            yield pa.record_batch(
-                {
-                    "lang": pa.array([language] * len(used), pa.string()),
-                    "feature": pa.array(used, pa.int32()),
-                    "n": pa.array(found[used]),
-                }
-            )
-
-    counts = (
+    found = (
         labelled.where(F.col("lang").isNotNull() & has_letter())
         .select("text", "lang")
-        .mapInArrow(count, "lang string, feature int, n double")
+        .mapInArrow(ngram_counts, "lang string, feature int, n double")
         .groupBy("lang", "feature")
         .agg(F.sum("n").alias("n"))
-        .toPandas()
     )
+    counts = written(found, "ngram-counts").toPandas()
     languages = sorted(counts["lang"].unique())
     table = np.full((len(languages), FEATURES), 0.5)
     rows = np.searchsorted(languages, counts["lang"]) if languages else []
@@ -136,7 +140,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rows = docs.select(*docs.columns, has_letter())
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (part for batch in batches for part in blocks(batch, "text")):
+        for block in (part for batch in batches for part in blocks(batch, "text", BLOCK)):
             texts = block.column(block.schema.get_field_index("text"))
             known = block.column(block.num_columns - 1).to_numpy(zero_copy_only=False)
             best, score, unsure = decode(texts, model)

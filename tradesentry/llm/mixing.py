@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict, deque
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,9 +91,16 @@ def mix(
     partial pass takes documents in seeded order.
     """
     taken = route(patterns, {s: round(q) for s, q in quotas.items()}, passes)
+    passed = [divmod(taken[p], max(size, 1)) for p, size in patterns.items()]
+    # From an Arrow table, as Spark starts Python workers, which stay, for a list of rows.
     needs = sized.sparkSession.createDataFrame(
-        [(list(p), *divmod(taken[p], max(size, 1))) for p, size in patterns.items()],
-        "pattern array<string>, whole long, part long",
+        pa.table(
+            {
+                "pattern": pa.array(map(list, patterns), pa.list_(pa.string())),
+                "whole": pa.array([whole for whole, _ in passed], pa.int64()),
+                "part": pa.array([part for _, part in passed], pa.int64()),
+            }
+        )
     )
     carried = [name for name in sized.columns if name not in ("doc_id", "sources", "size", "draw")]
     dealt = sized.withColumn("bin", F.pmod("draw", F.lit(BINS)))

@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 from tradesentry.llm.helpers import importable_on_workers, written
 from tradesentry.llm.words import blocks, ragged, tokenizer_file, word_ids
 
+#: Bytes of text that a worker encodes together.
+BLOCK = 2_000_000
+
 
 def token_pieces(
     docs: DataFrame,
@@ -33,7 +36,7 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_ids(file).encode
-        for block in (part for batch in batches for part in blocks(batch, "text")):
+        for block in (part for batch in batches for part in blocks(batch, "text", BLOCK)):
             ids, starts = encode(block.column(1))
             ids = np.insert(ids, starts[1:], end_id).astype("<u4")
             totals = np.diff(starts) + 1
@@ -84,10 +87,10 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         "length", "task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base")
     )
     counts = {row[0]: row[1] for row in here.groupBy("length").sum("count").collect()}
-    plan = pieces.sparkSession.createDataFrame(
-        best_fit_decreasing(counts, capacity),
-        "of long, first long, last long, bin long, per_bin long, place long",
-    )
+    names = ["of", "first", "last", "bin", "per_bin", "place"]
+    columns = np.array(best_fit_decreasing(counts, capacity), np.int64).reshape(-1, len(names)).T
+    # From an Arrow table, as Spark starts Python workers, which stay, for a list of rows.
+    plan = pieces.sparkSession.createDataFrame(pa.table([pa.array(c) for c in columns], names))
     in_task = Window.partitionBy("length", "task").orderBy("number")
     nth = F.col("rank") - F.col("first")
     return (
