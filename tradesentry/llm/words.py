@@ -12,8 +12,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 TOKENIZER = "word_bpe_49k.json"
-#: Distinct word pieces whose ids a Python worker remembers before it starts afresh.
-REMEMBERED = 700_000
+#: Distinct word pieces whose ids a Python worker remembers before it starts afresh. Looking up
+#: pieces takes memory and time for all that are remembered, so more do not make it faster.
+REMEMBERED = 100_000
 
 #: What each byte is for ``alphanumeric_words``: itself, its lower case or a space.
 WORD_BYTES = np.array(
@@ -104,15 +105,16 @@ class WordIds:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(file)
-        settings = json.loads(self.tokenizer.to_str())
-        self.pattern = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        # Only these settings, as all of them as text hold every merge too.
+        settings = json.loads(self.tokenizer.pre_tokenizer.__getstate__())
+        self.pattern = settings["pretokenizers"][0]["pattern"]["Regex"]
         self.merger = Tokenizer(self.tokenizer.model)
         self.merger.pre_tokenizer = Sequence(
             [WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)]
         )
-        vocabulary = settings["model"]["vocab"]
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         self.ends_piece = np.zeros(max(vocabulary.values()) + 1, bool)
-        suffix = settings["model"]["end_of_word_suffix"]
+        suffix = self.tokenizer.model.end_of_word_suffix
         self.ends_piece[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.forget()
 
