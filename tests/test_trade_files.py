@@ -172,6 +172,20 @@ def test_a_load_stopped_between_its_appends_is_finished(spark, scratch):
     assert (result.lines_accepted, result.lines_rejected) == (5, 0)
 
 
+def test_a_load_takes_few_spark_jobs(spark, scratch):
+    # A stream runs one load per micro-batch, so a small load's time is that of its jobs.
+    drops = spark.createDataFrame([line(1, 2, "T1"), line(1, 3, "T2"), line(2, 2, "T2"), line(3, 2, "T3")], schema.TRADE_DROPS)
+    stored = spark.createDataFrame([("STORED1",)], "trade_id string")
+    spark.sparkContext.setJobGroup(scratch, "one load")
+    try:
+        result = load.load_trade_files(spark, drops, stored, scratch)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert (result.files_accepted, result.files_rejected) == (2, 1)
+    assert (result.lines_read, result.lines_accepted, result.lines_rejected) == (4, 3, 1)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(scratch)) <= 45
+
+
 def test_landed_csv_files_are_read_with_line_numbers(spark, scratch):
     folder = os.path.join(scratch, "landing")
     os.makedirs(folder)

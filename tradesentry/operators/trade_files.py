@@ -8,14 +8,15 @@ its file, in any stored trade, or in an earlier *accepted* file.
 
 That last rule chains files together: whether a file is accepted can
 depend on whether an earlier file sharing a trade id was. It is resolved in
-rounds of joins and aggregates instead of one file at a time. In each
-round, per trade id, the earliest accepted and earliest undecided file are
-found (partial aggregates, so a hot id is combined map-side); an undecided
-file is rejected as soon as one of its ids has an earlier accepted file, and
-accepted once none of its ids has an earlier accepted or undecided file.
-The earliest undecided file is always decidable, so every round makes
-progress; chains of files sharing ids are short in practice, so few rounds
-run.
+rounds of joins and aggregates instead of one file at a time, over the ids
+that occur more than once only. In each round, per trade id, the earliest
+file not rejected is found (partial aggregates, so a hot id is combined
+map-side). Once no open file has an id with such an earlier file, all open
+files are accepted. Until then an open file is rejected as soon as one of its
+ids has an earlier accepted file, and accepted if none of its ids has an
+earlier file that is not rejected. The earliest open file is always
+decidable, so every round makes progress; chains of files sharing ids are
+short in practice, and mostly no round is needed.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tradesentry import schema
 from tradesentry.functions.columns import reasons_array
-from tradesentry.session import ensure_checkpoint_dir
+from tradesentry.session import stored
 
 # Text forms accepted for the numeric and time fields; \z, as $ also matches before a last line break.
 QUANTITY_FORM = r"^-?[0-9]+\z"
@@ -47,19 +48,7 @@ def _amount(c: str) -> Column:
 
 def parse_timestamp(c: str = "timestamp") -> Column:
     """``yyyy-MM-dd HH:mm:ss[.f{1,6}]`` to ``TIMESTAMP_NTZ``; null when not a real time."""
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(F.col(c), TIMESTAMP_FORM, i)
-
-    parsed = F.try_make_timestamp_ntz(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        part(6).cast("decimal(8,6)"),
-    )
-    return F.when(F.col(c).rlike(TIMESTAMP_FORM), parsed)
+    return F.when(F.col(c).rlike(TIMESTAMP_FORM), F.expr(f"try_cast(`{c}` AS TIMESTAMP_NTZ)"))
 
 
 def parsed_lines(drops: DataFrame) -> DataFrame:
@@ -100,88 +89,87 @@ def parsed_lines(drops: DataFrame) -> DataFrame:
     )
     if "broken" in drops.columns:
         reasons = F.when(c("broken"), F.array(F.lit("broken_record"))).otherwise(reasons)
-    return typed.withColumn("reasons", reasons).withColumn("_order", F.struct(c("received_at"), c("source_file")))
+    return typed.withColumn("reasons", reasons)
 
 
-def _with_id_reasons(lines: DataFrame, stored_ids: DataFrame) -> DataFrame:
-    """Add ``duplicate_id`` for ids repeated within a file or already stored."""
-    has_id = _present("trade_id")
-    per_file = (
-        lines.where(has_id)
-        .groupBy("source_file", "trade_id")
-        .agg(F.count(F.lit(1)).alias("_in_file"))
-    )
+def _repeated_ids(lines: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """Ids on more than one line or stored already: a row per file and id.
+
+    ``_taken`` tells that the file repeats the id or that it is stored.
+    """
+    with_id = lines.where(_present("trade_id"))
+    line_ids = with_id.select("trade_id")
     # Only stored ids that occur on a line matter: the lines' ids are few, so
     # the stored side is scanned and filtered, never shuffled whole.
-    line_ids = lines.where(has_id).select("trade_id").distinct()
-    stored = (
-        stored_ids.select("trade_id")
-        .join(line_ids, "trade_id", "left_semi")
-        .distinct()
-        .withColumn("_stored", F.lit(True))
+    met = stored_ids.select("trade_id").join(line_ids, "trade_id", "left_semi")
+    uses = line_ids.withColumn("_stored", F.lit(False)).unionByName(met.withColumn("_stored", F.lit(True)))
+    repeated = uses.groupBy("trade_id").agg(F.count(F.lit(1)).alias("_uses"), F.max("_stored").alias("_stored"))
+    return (
+        with_id.join(repeated.where(F.col("_uses") > 1), "trade_id")
+        .groupBy("source_file", "trade_id")
+        .agg((F.max("_stored") | (F.count(F.lit(1)) > 1)).alias("_taken"))
     )
-    marked = lines.join(per_file, ["source_file", "trade_id"], "left").join(stored, "trade_id", "left")
-    dup = has_id & ((F.col("_in_file") > 1) | F.col("_stored").isNotNull())
-    return marked.withColumn(
-        "reasons", F.when(dup, F.array_union("reasons", F.array(F.lit("duplicate_id")))).otherwise(F.col("reasons"))
-    ).drop("_in_file", "_stored")
 
 
-def decide_files(lines: DataFrame, stored_ids: DataFrame) -> DataFrame:
-    """Every line with its file's ``status`` (accepted or rejected) and all its ``reasons``.
+def file_decisions(lines: DataFrame, stored_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each file's ``status`` (accepted or rejected) and number of ``lines``, and the duplicate ids by file.
 
-    ``stored_ids`` holds the ``trade_id`` of every stored trade.
+    ``lines`` are read several times, so they should be stored.
     """
-    spark = lines.sparkSession
-    ensure_checkpoint_dir(spark)
-    checked = _with_id_reasons(lines, stored_ids).checkpoint(eager=True)
-    files = checked.groupBy("source_file").agg(
-        F.min("_order").alias("_order"), F.max(F.size("reasons")).alias("_faults")
+    ids = stored(_repeated_ids(lines, stored_ids), "repeated_ids")
+    faults = lines.select("source_file", "received_at", "line_no", (F.size("reasons") > 0).alias("_faulty")).unionByName(
+        ids.where("_taken").select("source_file", F.col("_taken").alias("_faulty")), allowMissingColumns=True
     )
-    status = files.select(
-        "source_file",
-        "_order",
-        F.when(F.col("_faults") > 0, F.lit("rejected")).otherwise(F.lit("undecided")).alias("status"),
-    ).checkpoint(eager=True)
-    ids = (
-        checked.where(_present("trade_id")).select("trade_id", "source_file", "_order").distinct()
-    ).checkpoint(eager=True)
-    # Each round decides at least the earliest open file.
-    while not status.where(F.col("status") == "undecided").isEmpty():
-        s = ids.join(status.select("source_file", "status"), "source_file")
-        per_id = s.groupBy("trade_id").agg(
-            F.min(F.when(F.col("status") == "accepted", F.col("_order"))).alias("_acc"),
-            F.min(F.when(F.col("status") == "undecided", F.col("_order"))).alias("_und"),
-        )
-        flags = (
-            s.join(per_id, "trade_id")
-            .groupBy("source_file")
-            .agg(
-                F.max(F.coalesce(F.col("_acc") < F.col("_order"), F.lit(False))).alias("_blocked"),
-                F.max(F.coalesce(F.col("_und") < F.col("_order"), F.lit(False))).alias("_waiting"),
-            )
-        )
-        nxt = status.join(flags, "source_file", "left").select(
+    files = faults.groupBy("source_file").agg(
+        F.min("received_at").alias("received_at"), F.max("_faulty").alias("_faulty"), F.count("line_no").alias("lines")
+    )
+    status = stored(
+        files.select(
             "source_file",
-            "_order",
-            F.when(F.col("status") != "undecided", F.col("status"))
-            .when(F.coalesce("_blocked", F.lit(False)), F.lit("rejected"))
-            .when(~F.coalesce("_waiting", F.lit(False)), F.lit("accepted"))
-            .otherwise(F.lit("undecided"))
-            .alias("status"),
-        )
-        status = nxt.checkpoint(eager=True)
-    # Lines whose id also sits in an earlier accepted file.
-    accepted_ids = ids.join(status.where(F.col("status") == "accepted").select("source_file"), "source_file")
-    first_accepted = accepted_ids.groupBy("trade_id").agg(F.min("_order").alias("_first_acc"))
-    out = checked.join(status.select("source_file", "status"), "source_file").join(
-        first_accepted, "trade_id", "left"
+            "lines",
+            F.struct("received_at", "source_file").alias("_order"),
+            F.when(F.col("_faulty"), F.lit("rejected")).otherwise(F.lit("open")).alias("status"),
+        ),
+        "file_status",
     )
-    cross_dup = _present("trade_id") & F.coalesce(F.col("_first_acc") < F.col("_order"), F.lit(False))
-    return out.withColumn(
-        "reasons",
-        F.when(cross_dup, F.array_union("reasons", F.array(F.lit("duplicate_id")))).otherwise(F.col("reasons")),
-    ).drop("_first_acc")
+    is_open, has_earlier = F.col("status") == "open", F.coalesce(F.col("_first") < F.col("_order"), F.lit(False))
+    while True:
+        held = ids.join(status, "source_file")
+        firsts = held.groupBy("trade_id").agg(
+            F.min(F.when(F.col("status") != "rejected", F.col("_order"))).alias("_first"),
+            F.min(F.when(F.col("status") == "accepted", F.col("_order"))).alias("_first_accepted"),
+        )
+        held = stored(held.join(firsts, "trade_id"), "held_ids")
+        if held.where(is_open & has_earlier).isEmpty():
+            break
+        # Each round decides at least the earliest open file.
+        blocked = F.coalesce(F.col("_first_accepted") < F.col("_order"), F.lit(False))
+        verdicts = held.where(is_open).groupBy("source_file").agg(
+            F.when(F.max(blocked), F.lit("rejected")).when(~F.max(has_earlier), F.lit("accepted")).alias("_verdict")
+        )
+        decided = status.join(verdicts, "source_file", "left")
+        status = stored(decided.withColumn("status", F.coalesce("_verdict", "status")).drop("_verdict"), "file_status")
+    # Lines whose id is repeated in the file, stored already or also in an earlier accepted file.
+    duplicates = held.where(F.col("_taken") | has_earlier).select("source_file", "trade_id", F.lit(True).alias("_duplicate"))
+    files = status.select("source_file", "lines", F.when(is_open, F.lit("accepted")).otherwise(F.col("status")).alias("status"))
+    return files, duplicates
+
+
+def decided_lines(lines: DataFrame, files: DataFrame, duplicates: DataFrame) -> DataFrame:
+    """Every line with its file's ``status`` and all its ``reasons``, given the ``file_decisions``."""
+    marked = lines.join(files.select("source_file", "status"), "source_file")
+    marked = marked.join(duplicates, ["source_file", "trade_id"], "left")
+    reasons = F.when(F.col("_duplicate"), F.array_union("reasons", F.array(F.lit("duplicate_id"))))
+    return marked.withColumn("reasons", F.coalesce(reasons, F.col("reasons"))).drop("_duplicate")
+
+
+def decide_files(lines: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """Every line with its file's ``status`` (accepted or rejected) and all its ``reasons``.
+
+    ``stored_ids`` holds the ``trade_id`` of every stored trade.
+    """
+    lines = stored(lines, "parsed_lines")
+    return decided_lines(lines, *file_decisions(lines, stored_ids))
 
 
 def file_violations(decided: DataFrame) -> DataFrame:

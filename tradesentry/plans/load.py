@@ -113,10 +113,9 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return read_or_empty(spark, f"{root}/quarantine", QUARANTINE)
 
 
-def decided_files(spark: SparkSession, root: str) -> DataFrame:
+def decided_files(loaded: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Files that a load has accepted or rejected: those whose lines are stored."""
-    accepted, rejected = read_loaded_trades(spark, root), read_quarantine(spark, root)
-    return accepted.select("source_file").union(rejected.select("source_file")).distinct()
+    return loaded.select("source_file").union(quarantine.select("source_file")).distinct()
 
 
 def load_trade_files(spark: SparkSession, drops: DataFrame, stored_trades: DataFrame, root: str) -> LoadResult:
@@ -128,23 +127,23 @@ def load_trade_files(spark: SparkSession, drops: DataFrame, stored_trades: DataF
     rerun takes each file once. After a stop between the two appends, the files left over are
     checked again, with the same outcome.
     """
-    pending = drops.join(decided_files(spark, root), "source_file", "left_anti")
-    lines = trade_files.parsed_lines(pending)
-    known_ids = stored_trades.select("trade_id").unionByName(read_loaded_trades(spark, root).select("trade_id"))
-    decided = stored(trade_files.decide_files(lines, known_ids), "decided_lines")
+    loaded = read_loaded_trades(spark, root)
+    pending = drops.join(decided_files(loaded, read_quarantine(spark, root)), "source_file", "left_anti")
+    lines = stored(trade_files.parsed_lines(pending), "parsed_lines")
+    known_ids = stored_trades.select("trade_id").unionByName(loaded.select("trade_id"))
+    files, duplicates = trade_files.file_decisions(lines, known_ids)
     accepted, rejected = (F.col("status") == status for status in ("accepted", "rejected"))
-    counts = decided.agg(
-        F.count_distinct(F.when(accepted, F.col("source_file"))),
-        F.count_distinct(F.when(rejected, F.col("source_file"))),
-        F.count(F.lit(1)),
+    counts = files.agg(
         F.count_if(accepted),
         F.count_if(rejected),
+        *[F.coalesce(F.sum(n), F.lit(0)) for n in (F.col("lines"), F.when(accepted, F.col("lines")), F.when(rejected, F.col("lines")))],
     ).first()
     result = LoadResult(*counts)
     if result.lines_rejected:
+        decided = trade_files.decided_lines(lines, files, duplicates)
         trade_files.rejected_lines(decided).write.mode("append").parquet(f"{root}/quarantine")
     if result.lines_accepted:
-        fresh = trade_files.accepted_trades(decided).withColumn(RUN, F.lit(time.time_ns()))
+        fresh = trade_files.accepted_trades(lines.join(files, "source_file")).withColumn(RUN, F.lit(time.time_ns()))
         fresh.hint("rebalance", "trade_date").write.mode("append").partitionBy("trade_date", RUN).parquet(f"{root}/trades")
     log.info("load: %s", result)
     return result
